@@ -8,6 +8,8 @@ folded back into range.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ _TWO_64 = 2**64
 _TWO_63 = 2**63
 
 
+def _dec(value: int, precision: int = 20) -> Column:
+    return F.lit(Decimal(value)).cast(f"decimal({precision},0)")
+
+
 def exact_sum_int32(a: Column, b: Column) -> Column:
     """The true sum of two 32-bit integers, as BIGINT."""
     return a.cast("bigint") + b.cast("bigint")
@@ -36,10 +42,10 @@ def exact_sum_int64(a: Column, b: Column) -> Column:
 def sum_int64(a: Column, b: Column) -> Column:
     """``a + b`` wrapped to signed 64 bits."""
     exact = exact_sum_int64(a, b)
-    big = F.lit(_TWO_64).cast("decimal(21,0)")
+    big = _dec(_TWO_64, 21)
     wrapped = (
-        F.when(exact > F.lit(_TWO_63 - 1).cast("decimal(20,0)"), exact - big)
-        .when(exact < F.lit(-_TWO_63).cast("decimal(20,0)"), exact + big)
+        F.when(exact > _dec(_TWO_63 - 1), exact - big)
+        .when(exact < _dec(-_TWO_63), exact + big)
         .otherwise(exact)
     )
     return wrapped.cast("bigint")
@@ -52,4 +58,4 @@ def overflows_int32(a: Column, b: Column) -> Column:
 
 def overflows_int64(a: Column, b: Column) -> Column:
     exact = exact_sum_int64(a, b)
-    return (exact < F.lit(-_TWO_63).cast("decimal(20,0)")) | (exact > F.lit(_TWO_63 - 1).cast("decimal(20,0)"))
+    return (exact < _dec(-_TWO_63)) | (exact > _dec(_TWO_63 - 1))
