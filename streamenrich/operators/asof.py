@@ -102,7 +102,7 @@ def lookup_latest(
     null_req = F.lit(None).cast(requests.select(req_struct.alias("r")).schema["r"].dataType)
 
     def frame(df, key, seq, upd, by, req):
-        cols = [F.col(key).cast("bigint").alias("_key"), seq.alias("_seq"), upd.alias("_upd"), req.alias("_req")]
+        cols = [F.col(key).alias("_key"), seq.alias("_seq"), upd.alias("_upd"), req.alias("_req")]
         if tl.by:
             cols.append(by.alias("_by"))
         return df.select(*cols)

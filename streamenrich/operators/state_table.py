@@ -1,0 +1,94 @@
+"""A stored key-state table: one row per key with its value and when it was set.
+
+The table lives in a folder on shared storage as numbered versions
+(``version=1``, ``version=2``, ...). A merge reads the current version,
+applies updates last-write-wins per key and writes the next version in one
+job; the new version becomes current only once it is complete, so an
+interrupted merge leaves the table as it was, and a re-run writes the same
+content again. Nothing ever expires or is deleted.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from streamenrich import schemas
+
+SEQUENCE = ["arrived_at", "kafka_partition", "kafka_offset"]
+
+
+def latest_per_key(updates: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """Last update per key by ``order``: ``number, guid, updated_at, updates``.
+
+    Partial aggregation runs on the map side, so a hot key costs one row
+    per task before the shuffle.
+    """
+    seq = F.struct(*[F.col(c) for c in (order or SEQUENCE)])
+    return (
+        updates.groupBy("number")
+        .agg(F.max_by(F.struct("guid", "arrived_at"), seq).alias("_last"), F.count(F.lit(1)).alias("updates"))
+        .select("number", F.col("_last.guid").alias("guid"), F.col("_last.arrived_at").alias("updated_at"), "updates")
+    )
+
+
+def merge(state: DataFrame, latest: DataFrame) -> DataFrame:
+    """Overwrite keys present in ``latest`` (null guid included), keep the others, insert new ones."""
+    incoming = latest.select("number", F.lit(True).alias("_new"), F.col("guid").alias("_guid"), F.col("updated_at").alias("_at"))
+    joined = state.select("number", "guid", "updated_at").join(incoming, "number", "full")
+    return joined.select(
+        "number",
+        F.when(F.col("_new"), F.col("_guid")).otherwise(F.col("guid")).alias("guid"),
+        F.when(F.col("_new"), F.col("_at")).otherwise(F.col("updated_at")).alias("updated_at"),
+    )
+
+
+class StateTable:
+    """Versioned key-state table under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def versions(self) -> list[int]:
+        fs, path = self._fs()
+        if not fs.exists(path):
+            return []
+        out = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("version=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def current_version(self) -> int:
+        versions = self.versions()
+        return versions[-1] if versions else 0
+
+    def read(self, version: int | None = None) -> DataFrame:
+        version = self.current_version() if version is None else version
+        if version == 0:
+            return self.spark.createDataFrame([], schemas.STATE)
+        return self.spark.read.schema(schemas.STATE).parquet(os.path.join(self.root, f"version={version}"))
+
+    def write_version(self, df: DataFrame) -> int:
+        version = self.current_version() + 1
+        df.select("number", "guid", "updated_at").write.mode("overwrite").parquet(
+            os.path.join(self.root, f"version={version}")
+        )
+        return version
+
+    def initialize(self, df: DataFrame) -> int:
+        """Start the table from rows ``number, guid, updated_at`` (such as a saved snapshot)."""
+        return self.write_version(df)
+
+    def merge_updates(self, updates: DataFrame) -> int:
+        """Merge typed updates (``number, guid, arrived_at`` and sequence columns)."""
+        return self.write_version(merge(self.read(), latest_per_key(updates)))

@@ -138,3 +138,145 @@ def answers_for(spark: SparkSession, tables_dir: str, name: str, **kwargs) -> Da
     """Ingest into a fresh work folder and return the looked-up requests."""
     inputs = load_inputs(spark, tables_dir, session.work_dir(spark, name))
     return answer(inputs.updates, inputs.requests, **kwargs)
+
+
+# Fail-fast mode -------------------------------------------------------------
+
+MESSAGE_ORDER = ["arrived_at", "side", "kafka_partition", "kafka_offset", "delivery_id"]
+
+
+def _all_messages(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Every distinct topic record and every request delivery, with its error, in one ordering."""
+
+    def null(t):
+        return F.lit(None).cast(t)
+
+    updates = spark.read.parquet(inputs.updates_path).select(
+        "arrived_at", F.lit(0).alias("side"), "kafka_partition", "kafka_offset", null("bigint").alias("delivery_id"), "error"
+    )
+    requests = spark.read.parquet(inputs.requests_path).select(
+        "arrived_at", F.lit(1).alias("side"), null("int").alias("kafka_partition"), null("bigint").alias("kafka_offset"),
+        "delivery_id", "error",
+    )
+    return updates.unionByName(requests)
+
+
+def run_fail_fast(spark: SparkSession, tables_dir: str, work: str) -> str:
+    """Answer requests until the first invalid update or request, then stop.
+
+    Requests before the failing message are answered with the state built
+    from the valid updates before it. Raises
+    :class:`~streamenrich.plans.failfast.JobStopped` naming the message after
+    writing those replies; returns the reply folder when nothing is invalid.
+    """
+    from streamenrich.plans import failfast
+
+    inputs = load_inputs(spark, tables_dir, work)
+    stop = failfast.first_invalid(_all_messages(spark, inputs), MESSAGE_ORDER, [])
+    if stop is None:
+        return write_replies(answer(inputs.updates, inputs.requests), work)
+    updates = inputs.updates.withColumn("side", F.lit(0)).withColumn("delivery_id", F.lit(None).cast("bigint"))
+    requests = inputs.requests.withColumn("side", F.lit(1))
+    requests = requests.withColumn("kafka_partition", F.lit(None).cast("int")).withColumn(
+        "kafka_offset", F.lit(None).cast("bigint")
+    )
+    updates = updates.where(failfast.before(MESSAGE_ORDER, stop)).select(*UPDATE_COLUMNS)
+    requests = requests.where(failfast.before(MESSAGE_ORDER, stop)).select(*REQUEST_COLUMNS)
+    out = write_replies(answer(updates, requests), work)
+    kind = "update" if stop["side"] == 0 else "request"
+    raise failfast.JobStopped(kind, stop, out)
+
+
+def enrich_job_fail_fast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The replies the enrich service publishes before it stops at the first invalid message."""
+    from streamenrich.plans import failfast
+
+    try:
+        out = run_fail_fast(spark, tables_dir, session.work_dir(spark, "enrich_job_fail_fast"))
+    except failfast.JobStopped as stopped:
+        out = stopped.replies_path
+    return spark.read.parquet(out)
+
+
+# Daily incremental runs -----------------------------------------------------
+
+
+def _day_bounds(day):
+    from datetime import datetime, time, timedelta, timezone
+
+    start = datetime.combine(day, time(0), tzinfo=timezone.utc)
+    return start, start + timedelta(days=1)
+
+
+def run_day(
+    spark: SparkSession,
+    topic: DataFrame,
+    deliveries: DataFrame,
+    state_root: str,
+    offsets_path: str | None,
+    work: str,
+    day,
+) -> tuple[str, str]:
+    """One daily run: that day's records and deliveries plus the carried state.
+
+    Topic records whose offset is not above the highest offset already seen
+    in their partition are copies of records counted on an earlier day
+    (offsets rise with arrival inside a partition), so the carried state is
+    the key-state table plus one high-water mark per partition. Writes the
+    day's quarantine, replies, next state version and offsets; returns the
+    reply folder and the offsets folder.
+    """
+    from streamenrich.operators import state_table
+
+    start, end = _day_bounds(day)
+    in_day = (F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end))
+    day_dir = os.path.join(work, f"day={day.isoformat()}")
+    day_topic = topic.where(in_day)
+    if offsets_path is not None:
+        seen = spark.read.parquet(offsets_path)
+        day_topic = day_topic.join(F.broadcast(seen), "kafka_partition", "left").where(
+            F.col("max_offset").isNull() | (F.col("kafka_offset") > F.col("max_offset"))
+        ).drop("max_offset")
+    up = ingest.write_partitioned(ingest.decoded_updates(day_topic), os.path.join(day_dir, "updates"))
+    rq = ingest.write_partitioned(ingest.decoded_requests(deliveries.where(in_day)), os.path.join(day_dir, "requests"))
+    updates = ingest.valid_rows(spark, up, UPDATE_COLUMNS)
+    requests = ingest.valid_rows(spark, rq, REQUEST_COLUMNS)
+
+    table = state_table.StateTable(spark, state_root)
+    keys = requests.select(F.col("num1").alias("number")).distinct()
+    initial = table.read().join(keys, "number", "left_semi").select("number", "guid", F.col("updated_at").alias("arrived_at"))
+    replies_path = write_replies(answer(updates, requests, initial=initial), day_dir)
+    table.merge_updates(updates)
+
+    # Every distinct record of the day raises its partition's high-water mark, valid or not.
+    day_marks = spark.read.parquet(up).groupBy("kafka_partition").agg(F.max("kafka_offset").alias("max_offset"))
+    marks = day_marks
+    if offsets_path is not None:
+        marks = spark.read.parquet(offsets_path).unionByName(day_marks).groupBy("kafka_partition").agg(
+            F.max("max_offset").alias("max_offset")
+        )
+    new_offsets = os.path.join(day_dir, "offsets")
+    marks.write.mode("overwrite").parquet(new_offsets)
+    return replies_path, new_offsets
+
+
+def run_daily(spark: SparkSession, tables_dir: str, work: str) -> str:
+    """Run the enrich job once per UTC day of arrival, in day order, carrying the state table."""
+    session.prepare(spark)
+    topic = landed.topic_updates(spark, tables_dir)
+    deliveries = landed.request_deliveries(spark, tables_dir)
+    day_col = F.to_date("arrived_at").alias("day")
+    days = sorted(
+        r["day"] for r in topic.select(day_col).unionByName(deliveries.select(day_col)).distinct().collect()
+    )
+    state_root = os.path.join(work, "state")
+    offsets = None
+    for day in days:
+        _, offsets = run_day(spark, topic, deliveries, state_root, offsets, work, day)
+    return work
+
+
+def enrich_daily_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The union of the replies of all daily runs."""
+    work = run_daily(spark, tables_dir, session.work_dir(spark, "enrich_daily_incremental"))
+    return spark.read.parquet(os.path.join(work, "day=*", "replies")).select("delivery_id", "value")

@@ -81,7 +81,10 @@ def test_split_keys_with_initial_state(spark, tables_dir):
 
 def test_golden_timeline(spark):
     """Miss, hit, overwrite, stored null, duplicate request, key is num1, tie goes to the update."""
-    t = lambda s: datetime(2026, 3, 2, 0, 0, s)
+
+    def t(second):
+        return datetime(2026, 3, 2, 0, 0, second)
+
     updates = spark.createDataFrame(
         [(0, 2, t(2), t(2), 7, "g1"), (0, 4, t(4), t(4), 7, "g2"), (0, 8, t(8), t(8), 7, None), (1, 10, t(10), t(10), 8, "g3")],
         "kafka_partition int, kafka_offset bigint, arrived_at timestamp, produced_at timestamp, number bigint, guid string",
