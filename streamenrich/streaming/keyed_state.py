@@ -1,0 +1,119 @@
+"""The per-key state machine of the streaming enrich job.
+
+One group is one key (``number``). The state holds the key's stored value
+(the guid, a null guid being a stored null), when it was set, and, per
+topic partition, the highest offset applied for this key. Offsets rise with
+arrival inside a partition, so a record whose offset is not above that mark
+is a copy or replay of a record already applied and changes nothing; this
+keeps de-duplication state bounded by the number of partitions per key.
+
+Within a micro-batch a key's rows can arrive in several Arrow chunks and in
+any order, so all chunks of the group are concatenated and sorted before
+they are applied: by arrival time, updates before requests at equal times,
+updates by partition then offset. Keys that only miss keep no state.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+from pyspark.sql.types import (
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+UPDATE_SIDE = 0
+REQUEST_SIDE = 1
+NO_ID = -1
+
+# Columns the stateful step reads; nulls are filled before it, because Arrow
+# turns a nullable 64-bit column into float64 in pandas.
+EVENT_COLUMNS = [
+    "number",
+    "side",
+    "arrived_us",
+    "kafka_partition",
+    "kafka_offset",
+    "delivery_id",
+    "guid",
+    "num2",
+    "corr_id",
+]
+
+STATE_SCHEMA = StructType(
+    [
+        StructField("guid", StringType(), True),
+        StructField("set_us", LongType(), True),
+        StructField("marks", StringType(), True),
+    ]
+)
+
+OUTPUT_SCHEMA = StructType(
+    [
+        StructField("kind", StringType(), False),
+        StructField("number", LongType(), False),
+        StructField("arrived_us", LongType(), False),
+        StructField("kafka_partition", IntegerType(), True),
+        StructField("kafka_offset", LongType(), True),
+        StructField("delivery_id", LongType(), True),
+        StructField("guid", StringType(), True),
+        StructField("num2", LongType(), True),
+        StructField("corr_id", StringType(), True),
+        StructField("hit", BooleanType(), True),
+        StructField("update_arrived_us", LongType(), True),
+    ]
+)
+
+
+def apply_events(key, chunks: Iterator, state) -> Iterator:
+    """Apply one micro-batch of a key's events to its state; emit applied updates and answered requests."""
+    import pandas as pd
+
+    frames = [c for c in chunks if len(c)]
+    if not frames:
+        return
+    events = pd.concat(frames, ignore_index=True)
+    events = events.sort_values(["arrived_us", "side", "kafka_partition", "kafka_offset"], kind="stable")
+
+    number = int(key[0])
+    if state.exists:
+        guid, set_us, marks_text = state.get
+        marks = {int(p): int(o) for p, o in json.loads(marks_text).items()}
+        stored = True
+    else:
+        guid, set_us, marks, stored = None, None, {}, False
+    changed = False
+    out = []
+    for row in events.itertuples(index=False):
+        if row.side == UPDATE_SIDE:
+            part, off = int(row.kafka_partition), int(row.kafka_offset)
+            if off <= marks.get(part, -(2**63)):
+                continue
+            marks[part] = off
+            guid, set_us, stored, changed = row.guid, int(row.arrived_us), True, True
+            out.append(("update", number, set_us, part, off, None, guid, None, None, None, None))
+        else:
+            out.append(
+                (
+                    "request",
+                    number,
+                    int(row.arrived_us),
+                    None,
+                    None,
+                    int(row.delivery_id),
+                    guid if stored else "",
+                    int(row.num2),
+                    row.corr_id,
+                    stored,
+                    set_us if stored else None,
+                )
+            )
+    if changed:
+        state.update((guid, set_us, json.dumps({str(p): o for p, o in marks.items()})))
+    if out:
+        yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.fieldNames(), dtype=object)
