@@ -58,40 +58,48 @@ def unknown_keys(parsed: Column, allowed: list[str]) -> Column:
     return F.array_except(keys(parsed), F.array(*[F.lit(k) for k in allowed]))
 
 
-def _kind(parsed: Column, name: str) -> Column:
-    sub = F.variant_get(parsed, f"$.{name}", "variant")
-    schema = F.schema_of_variant(sub)
-    as_long = F.try_variant_get(parsed, f"$.{name}", "bigint")
-    return (
-        F.when(sub.isNull(), F.lit(MISSING))
+def field_parts(parsed: Column, name: str) -> dict[str, Column]:
+    """The three expressions a field is read with; add them as columns once, then call :func:`field_from`."""
+    path = f"$.{name}"
+    return {
+        "schema": F.schema_of_variant(F.variant_get(parsed, path, "variant")),
+        "text": F.try_variant_get(parsed, path, "string"),
+        "long": F.try_variant_get(parsed, path, "bigint"),
+    }
+
+
+def field_from(schema: Column, text: Column, numeric: Column) -> Column:
+    """One field as ``struct<kind string, text string, long bigint>``.
+
+    ``schema`` is the field's variant schema (null when the field is
+    missing), ``text`` its value cast to string, ``numeric`` its value cast
+    to a 64-bit integer. ``kind`` is the token kind; ``text`` is the field's
+    string, or the JSON text of a number or boolean; ``long`` is the value as
+    a signed 64-bit integer: integers as they are, fractions and exponents
+    truncated toward zero, strings only when they hold an integer; null when
+    it does not fit.
+    """
+    kind = (
+        F.when(schema.isNull(), F.lit(MISSING))
         .when(schema == "VOID", F.lit(NULL))
         .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit(INTEGER))
         # Decimals with scale 0 outside 64 bits come from long integer tokens;
         # every other decimal from a token with a point.
-        .when(schema.startswith("DECIMAL") & schema.endswith(",0)") & as_long.isNull(), F.lit(INTEGER))
+        .when(schema.startswith("DECIMAL") & schema.endswith(",0)") & numeric.isNull(), F.lit(INTEGER))
         .when(schema.startswith("DECIMAL"), F.lit(FRACTION))
         .when(schema.isin("DOUBLE", "FLOAT"), F.lit(EXPONENT))
         .when(schema == "STRING", F.lit(STRING))
         .when(schema == "BOOLEAN", F.lit(BOOLEAN))
-        .when(schema.startswith("OBJECT"), F.lit(OBJECT))
         .when(schema.startswith("ARRAY"), F.lit(ARRAY))
         .otherwise(F.lit(OBJECT))
     )
+    # Strings holding an integer are cast exactly; the cast gives null beyond 64 bits.
+    is_string = schema == "STRING"
+    long_value = F.when(is_string & text.rlike(INTEGER_TEXT), text.try_cast("bigint")).when(~is_string, numeric)
+    return F.struct(kind.alias("kind"), text.alias("text"), long_value.alias("long"))
 
 
 def field(parsed: Column, name: str) -> Column:
-    """One field as ``struct<kind string, text string, long bigint>``.
-
-    ``text`` is the field's string, or the JSON text of a number or boolean.
-    ``long`` is the value as a signed 64-bit integer: integers as they are,
-    fractions and exponents truncated toward zero, strings only when they
-    hold an integer; null when it does not fit.
-    """
-    kind = _kind(parsed, name)
-    text = F.try_variant_get(parsed, f"$.{name}", "string")
-    numeric = F.try_variant_get(parsed, f"$.{name}", "bigint")
-    # Strings holding an integer are cast exactly; the cast gives null beyond 64 bits.
-    long_value = F.when(kind.isin(INTEGER, FRACTION, EXPONENT), numeric).when(
-        (kind == STRING) & text.rlike(INTEGER_TEXT), text.try_cast("bigint")
-    )
-    return F.struct(kind.alias("kind"), text.alias("text"), long_value.alias("long"))
+    """One field as ``struct<kind string, text string, long bigint>`` (see :func:`field_from`)."""
+    parts = field_parts(parsed, name)
+    return field_from(parts["schema"], parts["text"], parts["long"])

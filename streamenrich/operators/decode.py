@@ -72,13 +72,20 @@ def _parsed(df: DataFrame, payload: str, fields: list[str]) -> DataFrame:
     out = df.withColumn("_text", payload_text(F.col(payload)))
     out = out.withColumn("_json", jf.parse(F.col("_text")))
     out = out.withColumn("_is_object", jf.is_object(F.col("_text"), F.col("_json")))
+    # Each field's parts are computed once as columns, then combined.
     for name in fields:
-        out = out.withColumn(f"_f_{name}", jf.field(F.col("_json"), name))
+        for part, expr in jf.field_parts(F.col("_json"), name).items():
+            out = out.withColumn(f"_{part}_{name}", expr)
+    for name in fields:
+        out = out.withColumn(
+            f"_f_{name}", jf.field_from(F.col(f"_schema_{name}"), F.col(f"_text_{name}"), F.col(f"_long_{name}"))
+        )
     return out
 
 
 def _drop_work(df: DataFrame, fields: list[str]) -> DataFrame:
-    return df.drop("_text", "_json", "_is_object", *[f"_f_{n}" for n in fields])
+    parts = [f"_{p}_{n}" for n in fields for p in ("schema", "text", "long")]
+    return df.drop("_text", "_json", "_is_object", *[f"_f_{n}" for n in fields], *parts)
 
 
 def decode_updates(records: DataFrame, value_col: str = "value") -> DataFrame:

@@ -31,6 +31,18 @@ def _status(df: DataFrame, raw: str) -> DataFrame:
     return df.withColumn(raw, F.when(F.col("error").isNotNull(), F.col(raw)))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-bound decoding over every core when the input has fewer splits than cores.
+
+    Large inputs arrive in many splits and are left alone; a few large row
+    groups are dealt round-robin so that decoding is not bound to a few tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decoded_updates(topic: DataFrame) -> DataFrame:
     """Distinct topic records (earliest copy) with typed fields, error and status."""
     records = dedup.distinct_records(topic)
@@ -38,11 +50,11 @@ def decoded_updates(topic: DataFrame) -> DataFrame:
 
 
 def decoded_requests(deliveries: DataFrame) -> DataFrame:
-    return _status(decode.decode_requests(deliveries), "body")
+    return _status(decode.decode_requests(spread(deliveries)), "body")
 
 
 def decoded_sum_requests(deliveries: DataFrame) -> DataFrame:
-    return _status(decode.decode_sum_requests(deliveries), "body")
+    return _status(decode.decode_sum_requests(spread(deliveries)), "body")
 
 
 def write_partitioned(df: DataFrame, path: str) -> str:
