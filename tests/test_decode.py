@@ -7,7 +7,6 @@ import os
 
 import brute
 import pytest
-from pyspark.sql import functions as F
 
 from streamenrich.operators import decode
 from streamenrich.sources import landed
@@ -120,4 +119,3 @@ def test_sum_decoder_edge_cases(spark):
 def test_decoding_stays_in_the_jvm(spark, sf001):
     plan = decode.decode_requests(landed.request_deliveries(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None

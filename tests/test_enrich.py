@@ -7,7 +7,6 @@ from datetime import datetime
 
 import brute
 import pytest
-from pyspark.sql import functions as F
 
 from streamenrich import session
 from streamenrich.plans import enrich
@@ -113,4 +112,3 @@ def test_golden_timeline(spark):
         10: '{"result":10,"number":8,"corr_id":null,"guid":"g3"}',
         11: '{"result":-9223372036854775808,"number":9223372036854775807,"corr_id":"o","guid":""}',
     }
-    assert F is not None
