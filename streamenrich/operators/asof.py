@@ -137,12 +137,14 @@ def lookup_latest(
         )
         # Initial values sit in slice -1 for split keys and in slice 0 otherwise;
         # their null time sorts them before every update of the slice.
-        init = init.join(F.broadcast(heavy.select("_key", F.lit(True).alias("_split"))), "_key", "left")
-        init = init.withColumn("_slice", F.when(F.col("_split"), F.lit(-1)).otherwise(F.lit(0))).drop("_split")
+        init = init.join(F.broadcast(heavy), "_key", "left")
+        init = init.withColumn("_slice", F.when(F.col("_width").isNotNull(), F.lit(-1)).otherwise(F.lit(0)))
+        init = init.drop("_t0", "_width")
         events = events.unionByName(init)
 
     # Carry rows: for every slice of a split key, the last update of all earlier slices.
-    split_events = events.join(F.broadcast(heavy.select("_key")), "_key", "left_semi")
+    # The same broadcast of the split keys serves every join, so it is computed once.
+    split_events = events.join(F.broadcast(heavy), "_key", "left_semi")
     # Only update rows take part in the running values; requests carry no value.
     update_seq = F.when(F.col("_upd").isNotNull(), F.col("_seq"))
     per_slice_aggs = [F.max_by("_upd", update_seq).alias("_last"), F.count("_req").alias("_nreq")]
