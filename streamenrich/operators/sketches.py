@@ -10,9 +10,16 @@ share is reported.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Functions of this module run in Python workers; ship them by value so that
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _fold(counts: dict, batch_counts, counters: int) -> dict:
     for key, n in batch_counts.items():

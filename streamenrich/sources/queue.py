@@ -27,9 +27,15 @@ import sys
 import time
 from datetime import datetime, timezone
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+# Functions of this module run in Python workers; ship them by value so that
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 SCHEMA = (
     "delivery_id bigint, arrived_at timestamp, consumer_tag string, redelivered boolean, "
     "correlation_id string, body binary"

@@ -16,8 +16,10 @@ updates by partition then offset. Keys that only miss keep no state.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql.types import (
     BooleanType,
     IntegerType,
@@ -27,6 +29,11 @@ from pyspark.sql.types import (
     StructType,
 )
 
+# Functions of this module run in Python workers; ship them by value so that
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 UPDATE_SIDE = 0
 REQUEST_SIDE = 1
 NO_ID = -1
