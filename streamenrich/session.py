@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +58,22 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run of one job under the checkpoint root."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int | None):
+    """Start streaming queries with ``partitions`` shuffle (and state) partitions.
+
+    A streaming query records its partition count in its checkpoint when it
+    first starts and keeps it across restarts; the session setting is
+    restored as soon as the query has started. ``None`` means the cluster's
+    default parallelism, which sizes state partitions to the cores rather
+    than to a batch-oriented default.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

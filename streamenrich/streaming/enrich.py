@@ -33,10 +33,19 @@ def _micros_to_ts(col: str) -> F.Column:
     return F.timestamp_micros(F.col(col))
 
 
-def events(topic: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+def spread(df: DataFrame, partitions: int | None) -> DataFrame:
+    """Deal rows round-robin over ``partitions`` tasks before CPU-bound decoding.
+
+    For landing folders that receive few large files per micro-batch; a
+    folder of many files is already read by many tasks and needs none.
+    """
+    return df.repartition(partitions) if partitions else df
+
+
+def events(topic: DataFrame, deliveries: DataFrame, decode_partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Decode both streams; return (keyed events of valid messages, invalid messages)."""
-    updates = decode.decode_updates(topic)
-    requests = decode.decode_requests(deliveries)
+    updates = decode.decode_updates(spread(topic, decode_partitions))
+    requests = decode.decode_requests(spread(deliveries, decode_partitions))
     valid_updates = updates.where(F.col("error").isNull()).select(
         F.col("number"),
         F.lit(keyed_state.UPDATE_SIDE).alias("side"),
@@ -139,13 +148,18 @@ def start(
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    state_partitions: int | None = None,
+    decode_partitions: int | None = None,
 ):
-    """Start the streaming enrich job; returns the ``StreamingQuery``.
+    """Start the streaming enrich job; returns the two ``StreamingQuery`` objects (replies, quarantine).
 
     ``topic`` and ``deliveries`` are streaming DataFrames of landed rows
-    (schemas of :mod:`streamenrich.schemas`).
+    (schemas of :mod:`streamenrich.schemas`). ``state_partitions`` fixes the
+    number of state-store partitions when the checkpoint is first created
+    (default: the cluster's parallelism). ``decode_partitions`` spreads
+    decoding when micro-batches arrive as few large files.
     """
-    keyed, invalid = events(topic, deliveries)
+    keyed, invalid = events(topic, deliveries, decode_partitions)
     outputs = keyed_outputs(keyed)
     invalid_cols = invalid.columns
 
@@ -169,15 +183,26 @@ def start(
     if available_now:
         quarantine = quarantine.trigger(availableNow=True)
         main = main.trigger(availableNow=True)
-    q_quarantine = quarantine.start()
-    q_main = main.start()
+    spark = topic.sparkSession
+    with session.shuffle_partitions(spark, state_partitions):
+        q_quarantine = quarantine.start()
+        q_main = main.start()
     return q_main, q_quarantine
 
 
-def run_until_done(spark: SparkSession, topic: DataFrame, deliveries: DataFrame, out_dir: str, checkpoint_dir: str):
+def run_until_done(
+    spark: SparkSession,
+    topic: DataFrame,
+    deliveries: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    decode_partitions: int | None = None,
+):
     """Process everything available now, then stop (one restartable run)."""
     session.prepare(spark)
-    q_main, q_quarantine = start(topic, deliveries, out_dir, checkpoint_dir, available_now=True)
+    q_main, q_quarantine = start(
+        topic, deliveries, out_dir, checkpoint_dir, available_now=True, decode_partitions=decode_partitions
+    )
     q_main.awaitTermination()
     q_quarantine.awaitTermination()
     return q_main

@@ -79,13 +79,16 @@ OUTPUT_SCHEMA = StructType(
 
 def apply_events(key, chunks: Iterator, state) -> Iterator:
     """Apply one micro-batch of a key's events to its state; emit applied updates and answered requests."""
+    import numpy as np
     import pandas as pd
 
     frames = [c for c in chunks if len(c)]
     if not frames:
         return
-    events = pd.concat(frames, ignore_index=True)
-    events = events.sort_values(["arrived_us", "side", "kafka_partition", "kafka_offset"], kind="stable")
+    events = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    cols = {c: events[c].to_numpy() for c in EVENT_COLUMNS}
+    # np.lexsort sorts by the last key first: arrival, side, partition, offset.
+    order = np.lexsort((cols["kafka_offset"], cols["kafka_partition"], cols["side"], cols["arrived_us"]))
 
     number = int(key[0])
     if state.exists:
@@ -95,32 +98,36 @@ def apply_events(key, chunks: Iterator, state) -> Iterator:
     else:
         guid, set_us, marks, stored = None, None, {}, False
     changed = False
-    out = []
-    for row in events.itertuples(index=False):
-        if row.side == UPDATE_SIDE:
-            part, off = int(row.kafka_partition), int(row.kafka_offset)
+    out = {name: [] for name in OUTPUT_SCHEMA.fieldNames()}
+
+    def emit(kind, at, part, off, did, g, n2, cid, hit, upd_at):
+        for name, value in zip(out, (kind, number, at, part, off, did, g, n2, cid, hit, upd_at)):
+            out[name].append(value)
+
+    side, arrived, part_col, off_col = cols["side"], cols["arrived_us"], cols["kafka_partition"], cols["kafka_offset"]
+    guid_col, did_col, num2_col, cid_col = cols["guid"], cols["delivery_id"], cols["num2"], cols["corr_id"]
+    for i in order:
+        if side[i] == UPDATE_SIDE:
+            part, off = int(part_col[i]), int(off_col[i])
             if off <= marks.get(part, -(2**63)):
                 continue
             marks[part] = off
-            guid, set_us, stored, changed = row.guid, int(row.arrived_us), True, True
-            out.append(("update", number, set_us, part, off, None, guid, None, None, None, None))
+            guid, set_us, stored, changed = guid_col[i], int(arrived[i]), True, True
+            emit("update", set_us, part, off, None, guid, None, None, None, None)
         else:
-            out.append(
-                (
-                    "request",
-                    number,
-                    int(row.arrived_us),
-                    None,
-                    None,
-                    int(row.delivery_id),
-                    guid if stored else "",
-                    int(row.num2),
-                    row.corr_id,
-                    stored,
-                    set_us if stored else None,
-                )
+            emit(
+                "request",
+                int(arrived[i]),
+                None,
+                None,
+                int(did_col[i]),
+                guid if stored else "",
+                int(num2_col[i]),
+                cid_col[i],
+                stored,
+                set_us if stored else None,
             )
     if changed:
         state.update((guid, set_us, json.dumps({str(p): o for p, o in marks.items()})))
-    if out:
-        yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.fieldNames(), dtype=object)
+    if out["kind"]:
+        yield pd.DataFrame({name: pd.Series(values, dtype=object) for name, values in out.items()})

@@ -21,9 +21,17 @@ from streamenrich.operators import decode
 from streamenrich.plans import sum as sum_jobs
 
 
-def start(deliveries: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Start the streaming adding job over a stream of landed deliveries."""
+def start(
+    deliveries: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True, decode_partitions: int | None = None
+):
+    """Start the streaming adding job over a stream of landed deliveries.
+
+    ``decode_partitions`` spreads decoding when micro-batches arrive as few
+    large files.
+    """
     spark = deliveries.sparkSession
+    if decode_partitions:
+        deliveries = deliveries.repartition(decode_partitions)
     decoded = decode.decode_sum_requests(deliveries)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -54,8 +62,10 @@ def start(deliveries: DataFrame, out_dir: str, checkpoint_dir: str, available_no
     return writer.start()
 
 
-def run_until_done(spark: SparkSession, deliveries: DataFrame, out_dir: str, checkpoint_dir: str):
+def run_until_done(
+    spark: SparkSession, deliveries: DataFrame, out_dir: str, checkpoint_dir: str, decode_partitions: int | None = None
+):
     session.prepare(spark)
-    query = start(deliveries, out_dir, checkpoint_dir, available_now=True)
+    query = start(deliveries, out_dir, checkpoint_dir, available_now=True, decode_partitions=decode_partitions)
     query.awaitTermination()
     return query

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from streamenrich import session
 from streamenrich.operators import decode, state_table
 from streamenrich.streaming import keyed_state
 
@@ -103,7 +104,8 @@ def start_upsert_latest(topic: DataFrame, table_root: str, checkpoint_dir: str,
     writer = applied.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with session.shuffle_partitions(spark, None):
+        return writer.start()
 
 
 def start_request_counts(
@@ -125,7 +127,8 @@ def start_request_counts(
     writer = counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with session.shuffle_partitions(spark, None):
+        return writer.start()
 
 
 def start_answer_totals(answers: DataFrame, table_root: str, checkpoint_dir: str, available_now: bool = True):
@@ -144,7 +147,8 @@ def start_answer_totals(answers: DataFrame, table_root: str, checkpoint_dir: str
     writer = totals.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with session.shuffle_partitions(spark, None):
+        return writer.start()
 
 
 STATE_DDL = "number bigint, guid string, updated_at timestamp"
