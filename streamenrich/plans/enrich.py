@@ -134,12 +134,6 @@ def enrich_warm_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(run_batch(spark, tables_dir, work, warm_start=True))
 
 
-def answers_for(spark: SparkSession, tables_dir: str, name: str, **kwargs) -> DataFrame:
-    """Ingest into a fresh work folder and return the looked-up requests."""
-    inputs = load_inputs(spark, tables_dir, session.work_dir(spark, name))
-    return answer(inputs.updates, inputs.requests, **kwargs)
-
-
 # Fail-fast mode -------------------------------------------------------------
 
 MESSAGE_ORDER = ["arrived_at", "side", "kafka_partition", "kafka_offset", "delivery_id"]

@@ -90,3 +90,27 @@ def int32_overflow_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         arithmetic.exact_sum_int32(a, b).alias("exact_sum"),
         arithmetic.sum_int32(a, b).alias("result"),
     )
+
+
+def sum_duplicate_corr_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation ids repeated among the adding service's valid deliveries.
+
+    The service answers every delivery, so a client retry or a broker
+    redelivery yields several replies with one corr_id; ``results`` tells
+    whether those replies even agree.
+    """
+    session.prepare(spark)
+    path = ingest.ingest_sum_requests(spark, tables_dir, session.work_dir(spark, "sum_duplicate_corr_ids"))
+    valid = ingest.valid_rows(spark, path).where(F.col("corr_id").isNotNull())
+    result = arithmetic.sum_int32(F.col("num1"), F.col("num2"))
+    return (
+        valid.groupBy("corr_id")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count_if(F.col("redelivered")).alias("redelivered"),
+            F.countDistinct(result).alias("results"),
+            F.min("arrived_at").alias("first_arrived_at"),
+            F.max("arrived_at").alias("last_arrived_at"),
+        )
+        .where(F.col("deliveries") >= 2)
+    )

@@ -235,3 +235,29 @@ def test_hourly_lag_percentiles(spark, world):
         want.append((hour, len(lags), nearest(0.5), nearest(0.99), lags[-1], sum(1 for x in lags if x > 3_600_000_000)))
     got = rows(monitoring.update_arrival_lag(spark, tables_dir), "hour", "records", "p50_us", "p99_us", "max_us", "late_records")
     assert got == sorted(want)
+
+
+def test_record_key_and_sum_corr_id_reports(spark, world):
+    tables_dir, w = world
+    keys = {}
+    for r in landed.topic_updates(spark, tables_dir).collect():
+        rid = (r["kafka_partition"], r["kafka_offset"])
+        if rid not in keys or r["arrived_at"] < keys[rid][0]:
+            keys[rid] = (r["arrived_at"], r["record_key"])
+    want = sorted(
+        (u["p"], u["o"], brute.body_text(keys[(u["p"], u["o"])][1]), u["number"])
+        for u in w.updates
+        if keys[(u["p"], u["o"])][1] is not None and brute.body_text(keys[(u["p"], u["o"])][1]) != str(u["number"])
+    )
+    got = rows(quality.record_key_mismatch(spark, tables_dir), "kafka_partition", "kafka_offset", "record_key", "number")
+    assert got == want
+    groups = defaultdict(list)
+    for r in landed.sum_deliveries(spark, tables_dir).collect():
+        err, values = brute.decode_sum(r["body"])
+        if err is None and values["corr_id"] is not None:
+            groups[values["corr_id"]].append((r["redelivered"], brute.wrap(values["num1"] + values["num2"], 32)))
+    want = sorted(
+        (cid, len(g), sum(1 for red, _ in g if red), len({res for _, res in g})) for cid, g in groups.items() if len(g) >= 2
+    )
+    got = rows(sum_jobs.sum_duplicate_corr_ids(spark, tables_dir), "corr_id", "deliveries", "redelivered", "results")
+    assert got == want
