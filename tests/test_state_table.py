@@ -1,0 +1,32 @@
+"""The versioned key-state table: merges insert, overwrite (null included) and are idempotent."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+from datetime import datetime
+
+from streamenrich.operators import state_table
+
+
+def t(second):
+    return datetime(2026, 3, 2, 0, 0, second)
+
+
+def test_merge_inserts_overwrites_and_is_idempotent(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="state-"), "state")
+    table = state_table.StateTable(spark, root)
+    assert table.read().count() == 0
+    table.initialize(
+        spark.createDataFrame([(1, "a", t(0)), (2, "b", t(0)), (3, None, t(0))], "number bigint, guid string, updated_at timestamp")
+    )
+    updates = spark.createDataFrame(
+        [(0, 1, t(5), 2, "b2"), (0, 2, t(6), 2, None), (1, 1, t(7), 4, "d"), (1, 2, t(7), 4, "d2")],
+        "kafka_partition int, kafka_offset bigint, arrived_at timestamp, number bigint, guid string",
+    )
+    table.merge_updates(updates)
+    first = sorted(tuple(r) for r in table.read().collect())
+    assert first == [(1, "a", t(0)), (2, None, t(6)), (3, None, t(0)), (4, "d2", t(7))]
+    table.merge_updates(updates)
+    assert sorted(tuple(r) for r in table.read().collect()) == first
+    assert table.versions() == [1, 2, 3]
