@@ -48,14 +48,14 @@ def is_object(text: Column, parsed: Column) -> Column:
     return parsed.isNotNull() & text.rlike(JSON_WHITESPACE_THEN_OBJECT)
 
 
-def keys(parsed: Column) -> Column:
-    """Field names of a parsed object, each once."""
-    return F.map_keys(F.try_variant_get(parsed, "$", "map<string,variant>"))
+def keys(text: Column) -> Column:
+    """Field names of the object at the start of ``text`` (a streaming scan; no values are built)."""
+    return F.json_object_keys(text)
 
 
-def unknown_keys(parsed: Column, allowed: list[str]) -> Column:
-    """Field names outside ``allowed``."""
-    return F.array_except(keys(parsed), F.array(*[F.lit(k) for k in allowed]))
+def unknown_keys(text: Column, allowed: list[str]) -> Column:
+    """Field names outside ``allowed``, each once; only meaningful where the text parsed."""
+    return F.array_except(keys(text), F.array(*[F.lit(k) for k in allowed]))
 
 
 def field_parts(parsed: Column, name: str) -> dict[str, Column]:

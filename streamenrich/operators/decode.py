@@ -96,7 +96,7 @@ def decode_updates(records: DataFrame, value_col: str = "value") -> DataFrame:
     """
     df = _parsed(records, value_col, UPDATE_FIELDS)
     number, guid = F.col("_f_number"), F.col("_f_guid")
-    unknown = F.size(jf.unknown_keys(F.col("_json"), UPDATE_FIELDS)) > 0
+    unknown = F.size(jf.unknown_keys(F.col("_text"), UPDATE_FIELDS)) > 0
     error = (
         F.when(F.col(value_col).isNull() | ~F.col("_is_object"), F.lit(MALFORMED))
         .when(unknown, F.lit(UNKNOWN_FIELD))
@@ -122,7 +122,7 @@ def decode_requests(deliveries: DataFrame, body_col: str = "body") -> DataFrame:
     df = _parsed(deliveries, body_col, REQUEST_FIELDS)
     n1, n2 = F.col("_f_num1"), F.col("_f_num2")
     cid, ts = F.col("_f_corr_id"), F.col("_f_timestamp")
-    unknown = F.size(jf.unknown_keys(F.col("_json"), REQUEST_FIELDS)) > 0
+    unknown = F.size(jf.unknown_keys(F.col("_text"), REQUEST_FIELDS)) > 0
     error = (
         F.when(F.col(body_col).isNull() | ~F.col("_is_object"), F.lit(MALFORMED))
         .when(unknown, F.lit(UNKNOWN_FIELD))
