@@ -36,36 +36,47 @@ def _lag_us() -> F.Column:
     return F.unix_micros(F.col("arrived_at")) - F.unix_micros(F.col("produced_at"))
 
 
-def update_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+def update_arrival_lag(spark: SparkSession, tables_dir: str, bucket_us: int = 1000) -> DataFrame:
     """Hourly producer-to-consumer lag of valid updates: nearest-rank p50 and p99, max, late records.
 
-    Lags are counted per (hour, lag) first, so equal lags collapse on the map
-    side; the nearest rank is then found with a running count per hour.
+    Exact in two passes, so no task orders a whole hour: lags are first
+    counted per (hour, ``bucket_us`` bucket) with partial aggregation and a
+    running count over those buckets finds, per hour and percentile, the
+    bucket holding the target rank and the rank inside it; then only the rows
+    of those buckets are ordered.
     """
     (updates,) = _typed(spark, tables_dir, "update_arrival_lag")
     lags = updates.select(F.date_trunc("hour", "arrived_at").alias("hour"), _lag_us().alias("lag_us"))
-    counts = lags.groupBy("hour", "lag_us").agg(F.count(F.lit(1)).alias("n"))
-    hour = Window.partitionBy("hour")
-    upto = hour.orderBy("lag_us").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("cum", F.sum("n").over(upto)).withColumn("total", F.sum("n").over(hour))
-
-    def nearest_rank(q: float) -> F.Column:
-        return F.min(F.when(F.col("cum") >= F.ceil(F.col("total") * F.lit(q)), F.col("lag_us")))
-
-    return ranked.groupBy("hour").agg(
-        F.sum("n").alias("records"),
-        nearest_rank(0.5).alias("p50_us"),
-        nearest_rank(0.99).alias("p99_us"),
+    lags = lags.withColumn("bucket", F.floor(F.col("lag_us") / F.lit(bucket_us)))
+    per_hour = lags.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("records"),
         F.max("lag_us").alias("max_us"),
-        F.sum(F.when(F.col("lag_us") > F.lit(LATE_US), F.col("n")).otherwise(F.lit(0))).alias("late_records"),
-    ).select(
-        "hour",
-        F.col("records").cast("bigint"),
-        "p50_us",
-        "p99_us",
-        "max_us",
-        F.col("late_records").cast("bigint"),
+        F.count_if(F.col("lag_us") > F.lit(LATE_US)).alias("late_records"),
     )
+    buckets = lags.groupBy("hour", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    upto = Window.partitionBy("hour").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    buckets = buckets.withColumn("cum", F.sum("n").over(upto)).join(per_hour.select("hour", "records"), "hour")
+    # Nearest rank: the smallest lag with at least q of the hour's lags at or below it.
+    targets = None
+    for q in (0.5, 0.99):
+        k = F.greatest(F.lit(1), F.ceil(F.col("records") * F.lit(q)))
+        found = buckets.where((F.col("cum") >= k) & (F.col("cum") - F.col("n") < k)).select(
+            "hour", "bucket", F.lit(q).alias("q"), (k - (F.col("cum") - F.col("n"))).alias("rank_in_bucket")
+        )
+        targets = found if targets is None else targets.unionByName(found)
+    # Two buckets per hour at most: the broadcast side is bounded by the number of hours.
+    inside = lags.join(F.broadcast(targets), ["hour", "bucket"])
+    order = Window.partitionBy("hour", "q").orderBy("lag_us")
+    picked = (
+        inside.withColumn("rn", F.row_number().over(order))
+        .where(F.col("rn") == F.col("rank_in_bucket"))
+        .groupBy("hour")
+        .agg(
+            F.max(F.when(F.col("q") == 0.5, F.col("lag_us"))).alias("p50_us"),
+            F.max(F.when(F.col("q") == 0.99, F.col("lag_us"))).alias("p99_us"),
+        )
+    )
+    return per_hour.join(picked, "hour").select("hour", "records", "p50_us", "p99_us", "max_us", "late_records")
 
 
 def lag_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
