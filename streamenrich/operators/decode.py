@@ -174,3 +174,26 @@ def decode_sum_requests(deliveries: DataFrame, body_col: str = "body") -> DataFr
         .withColumn("corr_id", F.when(valid & (cid["kind"] == jf.STRING), cid["text"]))
     )
     return _drop_work(df, fields)
+
+
+def validated(decoded: DataFrame, on_error: str = "flag", describe: list[str] | None = None) -> DataFrame:
+    """Apply an error policy to decoded messages.
+
+    ``"flag"`` returns every row with its ``error`` column (for quarantine).
+    ``"fail"`` makes the job fail when any row is invalid, as the original
+    services do: the check is a filter that raises inside the plan, so column
+    pruning cannot skip it, and the error names the message by ``describe``
+    columns. The surviving rows are the valid ones.
+    """
+    if on_error == "flag":
+        return decoded
+    if on_error != "fail":
+        raise ValueError(f"on_error must be 'flag' or 'fail', not {on_error!r}")
+    label = F.concat_ws(
+        " ",
+        F.lit("invalid message:"),
+        F.col("error"),
+        *[F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("null"))) for c in (describe or [])],
+    )
+    check = F.when(F.col("error").isNotNull(), F.raise_error(label)).otherwise(F.lit(True)).cast("boolean")
+    return decoded.where(check)

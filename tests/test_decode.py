@@ -119,3 +119,13 @@ def test_sum_decoder_edge_cases(spark):
 def test_decoding_stays_in_the_jvm(spark, sf001):
     plan = decode.decode_requests(landed.request_deliveries(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_fail_policy_stops_on_an_invalid_message(spark):
+    ok = spark.createDataFrame([(1, bytearray(b'{"num1":1,"num2":2}'))], "id int, body binary")
+    assert decode.validated(decode.decode_requests(ok), "fail", ["id"]).count() == 1
+    bad = spark.createDataFrame([(1, bytearray(b'{"num1":1,"num2":2}')), (2, bytearray(b'{"num1":1'))], "id int, body binary")
+    flagged = decode.validated(decode.decode_requests(bad), "flag")
+    assert sorted((r["id"], r["error"]) for r in flagged.collect()) == [(1, None), (2, "malformed")]
+    with pytest.raises(Exception, match="invalid message: malformed id=2"):
+        decode.validated(decode.decode_requests(bad), "fail", ["id"]).select("id").collect()
