@@ -78,11 +78,17 @@ class StateTable:
             return self.spark.createDataFrame([], schemas.STATE)
         return self.spark.read.schema(schemas.STATE).parquet(os.path.join(self.root, f"version={version}"))
 
+    def _all_versions(self) -> list[int]:
+        fs, path = self._fs()
+        if not fs.exists(path):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(path)]
+        return [int(n.split("=", 1)[1]) for n in names if n.startswith("version=")]
+
     def write_version(self, df: DataFrame) -> int:
-        version = self.current_version() + 1
-        df.select("number", "guid", "updated_at").write.mode("overwrite").parquet(
-            os.path.join(self.root, f"version={version}")
-        )
+        """Write the next version; numbers of interrupted writes are skipped, never reused."""
+        version = max(self._all_versions(), default=0) + 1
+        df.select("number", "guid", "updated_at").write.parquet(os.path.join(self.root, f"version={version}"))
         return version
 
     def initialize(self, df: DataFrame) -> int:

@@ -104,7 +104,7 @@ def snapshot_as_initial(snapshot: DataFrame) -> DataFrame:
 def write_replies(answers: DataFrame, out_dir: str) -> str:
     """Write reply texts, one row per answered delivery, to ``out_dir/replies``."""
     path = os.path.join(out_dir, "replies")
-    answers.select("delivery_id", "value").write.mode("overwrite").parquet(path)
+    answers.select("delivery_id", "value").write.parquet(path)
     return path
 
 
@@ -246,7 +246,7 @@ def run_day(
             F.max("max_offset").alias("max_offset")
         )
     new_offsets = os.path.join(day_dir, "offsets")
-    marks.write.mode("overwrite").parquet(new_offsets)
+    marks.write.parquet(new_offsets)
     return replies_path, new_offsets
 
 

@@ -58,7 +58,7 @@ def decoded_sum_requests(deliveries: DataFrame) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").partitionBy("status").parquet(path)
+    df.write.partitionBy("status").parquet(path)
     return path
 
 

@@ -201,7 +201,7 @@ def audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = enrich.load_inputs(spark, tables_dir, work)
     answers = enrich.answer(inputs.updates, inputs.requests)
     path = os.path.join(work, "audit")
-    audit_rows(inputs.updates, answers).write.mode("overwrite").partitionBy("kind").parquet(path)
+    audit_rows(inputs.updates, answers).write.partitionBy("kind").parquet(path)
     return spark.read.parquet(path).select(*AUDIT_COLUMNS)
 
 

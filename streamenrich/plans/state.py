@@ -104,7 +104,7 @@ def daily_state_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     work, updates = _updates(spark, tables_dir, "daily_state_rollforward")
     changes_path = os.path.join(work, "changes")
-    daily_changes(updates).write.mode("overwrite").partitionBy("day").parquet(changes_path)
+    daily_changes(updates).write.partitionBy("day").parquet(changes_path)
     changes = spark.read.parquet(changes_path)
     table = state_table.StateTable(spark, os.path.join(work, "state"))
     days = [r["day"] for r in changes.select("day").distinct().orderBy("day").collect()]

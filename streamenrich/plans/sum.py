@@ -27,7 +27,7 @@ def answer(valid: DataFrame) -> DataFrame:
 
 def write_replies(answers: DataFrame, out_dir: str) -> str:
     path = os.path.join(out_dir, "replies")
-    answers.write.mode("overwrite").parquet(path)
+    answers.write.parquet(path)
     return path
 
 

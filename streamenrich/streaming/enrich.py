@@ -9,7 +9,7 @@ The state lives in Spark's checkpointed state store, so a restart on the
 same checkpoint resumes with every key's stored value.
 
 Every micro-batch's output is written by ``foreachBatch`` into folders keyed
-by batch id (overwritten on retry, so a replayed batch is written once):
+by batch id (each folder is published once, so a replayed batch is written once):
 ``replies`` (delivery id and reply text), ``answers`` (per-request outcome,
 for monitoring queries that follow the job), ``audit`` (update, search and
 response rows) and ``quarantine`` (invalid messages with their error kind).
@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from streamenrich import session
 from streamenrich.functions import arithmetic, replies
 from streamenrich.operators import decode
+from streamenrich.sources.outputs import publish_once
 from streamenrich.streaming import keyed_state
 
 
@@ -160,16 +161,19 @@ def start(
     decoding when micro-batches arrive as few large files.
     """
     keyed, invalid = events(topic, deliveries, decode_partitions)
-    outputs = keyed_outputs(keyed)
+    applied = keyed_outputs(keyed)
     invalid_cols = invalid.columns
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         name = f"batch={batch_id}"
         answered = reply_rows(batch)
-        answered.select("delivery_id", "value").write.mode("overwrite").parquet(os.path.join(out_dir, "replies", name))
-        answered.drop("value").write.mode("overwrite").parquet(os.path.join(out_dir, "answers", name))
-        audit_rows(batch).write.mode("overwrite").parquet(os.path.join(out_dir, "audit", name))
+        spark = batch.sparkSession
+        publish_once(
+            spark, answered.select("delivery_id", "value").write.parquet, os.path.join(out_dir, "replies", name)
+        )
+        publish_once(spark, answered.drop("value").write.parquet, os.path.join(out_dir, "answers", name))
+        publish_once(spark, audit_rows(batch).write.parquet, os.path.join(out_dir, "audit", name))
         batch.unpersist()
 
     # Invalid messages leave through their own sink; they never reach the state.
@@ -179,7 +183,7 @@ def start(
         .option("path", os.path.join(out_dir, "quarantine"))
         .option("checkpointLocation", os.path.join(checkpoint_dir, "quarantine"))
     )
-    main = outputs.writeStream.foreachBatch(write_batch).option("checkpointLocation", os.path.join(checkpoint_dir, "replies"))
+    main = applied.writeStream.foreachBatch(write_batch).option("checkpointLocation", os.path.join(checkpoint_dir, "replies"))
     if available_now:
         quarantine = quarantine.trigger(availableNow=True)
         main = main.trigger(availableNow=True)

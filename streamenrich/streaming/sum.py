@@ -2,7 +2,7 @@
 
 Each micro-batch decodes its deliveries, writes the reply texts of the
 valid ones and quarantines the rest, all by ``foreachBatch`` into folders
-keyed by batch id (overwritten on retry, so each batch is written once),
+keyed by batch id (each published once, so a retried batch is written once),
 and records per-batch metrics: rows read, replies written and the
 wall-clock milliseconds spent on the batch. Without state, a restart on the
 same checkpoint continues with the next unprocessed input file.
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from streamenrich import session
 from streamenrich.operators import decode
 from streamenrich.plans import sum as sum_jobs
+from streamenrich.sources import outputs
 
 
 def start(
@@ -39,10 +40,9 @@ def start(
         batch = batch.persist()
         name = f"batch={batch_id}"
         valid = batch.where(F.col("error").isNull())
-        sum_jobs.answer(valid).write.mode("overwrite").parquet(os.path.join(out_dir, "replies", name))
-        batch.where(F.col("error").isNotNull()).select("delivery_id", "arrived_at", "error", "body").write.mode(
-            "overwrite"
-        ).parquet(os.path.join(out_dir, "quarantine", name))
+        outputs.publish_once(spark, sum_jobs.answer(valid).write.parquet, os.path.join(out_dir, "replies", name))
+        quarantine = batch.where(F.col("error").isNotNull()).select("delivery_id", "arrived_at", "error", "body")
+        outputs.publish_once(spark, quarantine.write.parquet, os.path.join(out_dir, "quarantine", name))
         stats = batch.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("error").isNull()).alias("replies"),
@@ -54,7 +54,7 @@ def start(
             [(batch_id, stats["batch_day"], stats["rows"], stats["replies"], elapsed)],
             "batch_id bigint, batch_day date, rows bigint, replies bigint, duration_ms bigint",
         )
-        metrics.write.mode("overwrite").parquet(os.path.join(out_dir, "metrics", name))
+        outputs.publish_once(spark, metrics.write.parquet, os.path.join(out_dir, "metrics", name))
 
     writer = decoded.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:

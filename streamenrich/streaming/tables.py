@@ -10,8 +10,8 @@
 * :func:`start_answer_totals` keeps running totals of replies, hits and
   misses over the enrich job's answers.
 
-Table versions are named by batch id and written whole, so a batch that is
-retried rewrites the same version.
+Table versions are named by batch id and published once, so a batch that
+is retried leaves the version it completed.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from streamenrich import session
 from streamenrich.operators import decode, state_table
+from streamenrich.sources import outputs
 from streamenrich.streaming import keyed_state
 
 
@@ -36,7 +37,7 @@ def _versioned_merge(spark: SparkSession, root: str, batch_id: int, changed: Dat
     else:
         old = spark.read.parquet(previous)
         merged = old.join(changed.select(*key), key, "left_anti").unionByName(changed)
-    merged.write.mode("overwrite").parquet(target)
+    outputs.publish_once(spark, merged.write.parquet, target)
 
 
 def _latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
@@ -142,7 +143,7 @@ def start_answer_totals(answers: DataFrame, table_root: str, checkpoint_dir: str
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table_root, f"version={batch_id:012d}"))
+        outputs.publish_once(spark, batch.write.parquet, os.path.join(table_root, f"version={batch_id:012d}"))
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
