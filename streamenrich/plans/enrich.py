@@ -17,13 +17,14 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich import session
 from streamenrich.functions import arithmetic, replies
-from streamenrich.operators import asof
+from streamenrich.operators import asof, state_table
 from streamenrich.plans import failfast, ingest
 from streamenrich.sources import landed
 
@@ -192,8 +193,6 @@ def enrich_job_fail_fast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _day_bounds(day):
-    from datetime import datetime, time, timedelta, timezone
-
     start = datetime.combine(day, time(0), tzinfo=timezone.utc)
     return start, start + timedelta(days=1)
 
@@ -216,8 +215,6 @@ def run_day(
     day's quarantine, replies, next state version and offsets; returns the
     reply folder and the offsets folder.
     """
-    from streamenrich.operators import state_table
-
     start, end = _day_bounds(day)
     in_day = (F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end))
     day_dir = os.path.join(work, f"day={day.isoformat()}")
