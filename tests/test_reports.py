@@ -261,3 +261,34 @@ def test_record_key_and_sum_corr_id_reports(spark, world):
     )
     got = rows(sum_jobs.sum_duplicate_corr_ids(spark, tables_dir), "corr_id", "deliveries", "redelivered", "results")
     assert got == want
+
+
+def test_timeline_and_time_buckets(spark, world):
+    tables_dir, w = world
+    events = defaultdict(list)
+    for u in w.updates:
+        events[u["number"]].append(((u["at"], 0, u["p"], u["o"]), (0, u["p"], u["o"], None)))
+    for r in w.requests:
+        events[r["num1"]].append(((r["at"], 1, r["id"], 0), (1, None, None, r["id"])))
+    want = []
+    for key, evs in events.items():
+        for pos, (_, (side, p, o, did)) in enumerate(sorted(evs, key=lambda e: e[0]), start=1):
+            want.append((key, pos, side, p, o, did))
+    got = rows(reports.key_timeline(spark, tables_dir), "number", "position", "side", "kafka_partition", "kafka_offset", "delivery_id")
+    assert got == sorted(want)
+    per_hour = defaultdict(lambda: [0, 0])
+    for r in w.requests:
+        h = per_hour[r["at"].replace(minute=0, second=0, microsecond=0)]
+        h[0] += 1
+        h[1] += not w.answers[r["id"]]["hit"]
+    got = rows(reports.miss_rate_by_hour(spark, tables_dir), "hour", "requests", "misses", "miss_rate")
+    assert got == sorted((h, n, m, m / n) for h, (n, m) in per_hour.items())
+    per_minute = defaultdict(lambda: [0, 0, 0])
+    for r in landed.request_deliveries(spark, tables_dir).collect():
+        per_minute[r["arrived_at"].replace(second=0, microsecond=0)][0] += 1
+    for r in w.requests:
+        m = per_minute[r["at"].replace(second=0, microsecond=0)]
+        m[1] += 1
+        m[2] += not w.answers[r["id"]]["hit"]
+    got = rows(reports.requests_per_minute(spark, tables_dir), "minute", "deliveries", "valid", "misses")
+    assert got == sorted((k, *v) for k, v in per_minute.items())
