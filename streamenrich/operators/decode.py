@@ -180,8 +180,8 @@ def validated(decoded: DataFrame, on_error: str = "flag", describe: list[str] |
     """Apply an error policy to decoded messages.
 
     ``"flag"`` returns every row with its ``error`` column (for quarantine).
-    ``"fail"`` makes the job fail when any row is invalid, as the original
-    services do: the check is a filter that raises inside the plan, so column
+    ``"fail"`` makes the job fail when any row is invalid, as the services do
+    in their strict mode: the check is a filter that raises inside the plan, so column
     pruning cannot skip it, and the error names the message by ``describe``
     columns. The surviving rows are the valid ones.
     """

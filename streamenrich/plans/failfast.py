@@ -1,6 +1,6 @@
 """Fail-fast mode: answer messages in arrival order and stop at the first invalid one.
 
-This is the error handling of the original services: one malformed message,
+In this mode the services handle errors strictly: one malformed message,
 wrong type or null operand stops the job, and nothing after it is answered.
 Here the stop point is found with one aggregation over the validated
 messages (the minimum of an ordering struct among invalid ones), the
