@@ -9,7 +9,7 @@ import brute
 import pytest
 
 from streamenrich import session
-from streamenrich.plans import enrich
+from streamenrich.plans import enrich, failfast
 from streamenrich.sources import landed
 
 
@@ -112,3 +112,13 @@ def test_golden_timeline(spark):
         10: '{"result":10,"number":8,"corr_id":null,"guid":"g3"}',
         11: '{"result":-9223372036854775808,"number":9223372036854775807,"corr_id":"o","guid":""}',
     }
+
+
+def test_fail_fast_raises_naming_the_first_invalid_message(spark, tables_dir):
+    with pytest.raises(failfast.JobStopped) as stopped:
+        enrich.run_fail_fast(spark, tables_dir, session.work_dir(spark, "fail-fast"))
+    message = stopped.value.message
+    assert message["error"] in ("malformed", "unknown_field", "missing_required", "bad_type", "out_of_range")
+    assert stopped.value.source in ("update", "request")
+    replies = spark.read.parquet(stopped.value.replies_path)
+    assert replies.count() == enrich.enrich_job_fail_fast(spark, tables_dir).count()
