@@ -9,7 +9,9 @@ recomputing a long lineage.
 
 from __future__ import annotations
 
+import functools
 import os
+import re
 import tempfile
 import uuid
 from contextlib import contextmanager
@@ -41,19 +43,25 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and work tables.
 
-    The cluster's ``spark.checkpoint.dir`` is used when set. Only where it is
-    unset (a local session, as in tests) is a private folder made and set.
+    The cluster's ``spark.checkpoint.dir`` is used when set. Where it is unset
+    a private temporary folder is made once per process, for a local session
+    only: on a cluster no machine's own folder is visible to the executors.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="streamenrich-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that the whole cluster shares")
+        root = _local_root()
+    context.setCheckpointDir(root)
     return root
 
 
+@functools.cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="streamenrich-")
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run of one job under the checkpoint root."""
     root = checkpoint_root(spark)
