@@ -27,3 +27,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def whole_text(column: Column | str) -> Column:
     """The text as valid UTF-8; null counts as empty."""
     return F.coalesce(F.make_valid_utf8(F.col(column) if isinstance(column, str) else column), F.lit(""))
+
+
+def text_key(column: Column | str = "text") -> Column:
+    """A 64-bit hash of a row's text, which with ``doc_id`` tells the rows of a table apart."""
+    return F.xxhash64(whole_text(column))
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``dropped`` (doc_id, text_key) names; null ids compare as equal.
+
+    Rows of equal id and text are treated alike.
+    """
+    gone = dropped.select(F.col("doc_id").alias("_gone_id"), F.col("text_key").alias("_gone_key")).distinct()
+    same = docs["doc_id"].eqNullSafe(gone["_gone_id"]) & (text_key(docs["text"]) == gone["_gone_key"])
+    return docs.join(gone, same, "left_anti")
