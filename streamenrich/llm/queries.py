@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich import session
-from streamenrich.llm import bpe, token_files
+from streamenrich.llm import bpe, exact_dedup, personal_data, simhash, token_files, url_filter
 from streamenrich.llm.tables import read, whole_text
 
 END_OF_DOCUMENT = 2
+SHINGLE_WORDS, MAX_BITS = 3, 2
+NEW_BATCH = "pmod(xxhash64(doc_id), 2) = 1"
 
 
 def tokenizer_definition(folder: str | None = None) -> str:
@@ -38,3 +40,38 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+# Host and path prefix of every rule; the longest that fits a page decides.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge the url of every page by the site rules."""
+    return url_filter.judge(read(spark, folder, "pages"), URL_RULES)
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Equal texts among all documents, half of them taken as a stored snapshot and half as a new batch."""
+    found = exact_dedup.duplicates(read(spark, folder, "documents"), F.expr(NEW_BATCH))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all documents by their SimHash fingerprints."""
+    return simhash.near_duplicates(read(spark, folder, "documents"), SHINGLE_WORDS, MAX_BITS).drop("text_key")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the strict forms, and all spans."""
+    found = personal_data.find(read(spark, folder, "documents"))
+    kinds = F.transform("base", lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    base, spans = personal_data.as_text(F.col("base")), personal_data.as_text(F.col("spans"))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), spans.alias("spans"))
