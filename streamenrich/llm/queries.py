@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich import session
-from streamenrich.llm import bpe, exact_dedup, personal_data, simhash, token_files, url_filter
-from streamenrich.llm.tables import read, whole_text
+from streamenrich.llm import bpe, exact_dedup, language, licenses, neighbours, packing, personal_data, simhash, token_files, url_filter
+from streamenrich.llm.tables import read, stored, text_key, whole_text
 
 END_OF_DOCUMENT = 2
 SHINGLE_WORDS, MAX_BITS = 3, 2
@@ -75,3 +75,34 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     base, spans = personal_data.as_text(F.col("base")), personal_data.as_text(F.col("spans"))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return neighbours.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def license_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return licenses.scan(read(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, and whether it is sure enough to keep."""
+    return language.identified(language.of_documents(read(spark, folder, "documents"))).drop("text_key")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page from its text, lang attribute, address suffix and host."""
+    found = language.identified(language.of_pages(read(spark, folder, "pages"), url_filter.host_of(F.coalesce("url", F.lit("")))))
+    return found.withColumnRenamed("doc_id", "page_id").drop("text_key")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents, measured in tokens, into training sequences."""
+    return packed_documents(read(spark, folder, "documents"))
+
+
+def packed_documents(docs: DataFrame) -> DataFrame:
+    tokens = bpe.token_count(whole_text("text"), tokenizer_definition()).alias("n_tokens")
+    return packing.packed(stored(docs.select("doc_id", text_key().alias("text_key"), tokens), "token-counts"))
