@@ -36,7 +36,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     """Replace personal data in the texts by its kind."""
     found = personal_data.find(docs).filter(F.size("spans") > 0)
     found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
-    found = stored(found.dropDuplicates(["_id", "_key"]), "personal-data")
+    found = stored(found.dropDuplicates(["_id", "_key"]), "personal-data").hint("merge")
     same = docs["doc_id"].eqNullSafe(found["_id"]) & (text_key(docs["text"]) == found["_key"])
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(personal_data.masked(whole_text("text"), F.col("_spans")))
     masked = docs.join(found, same, "left").withColumn("text", text)

@@ -65,7 +65,8 @@ def duplicates(docs: DataFrame, is_new: Column, digest=sha256) -> DataFrame:
     repeated = stored(groups.filter("rows > 1").select("digest").union(in_both).distinct(), "repeated-digests")
 
     texts = docs.select("doc_id", text.alias("text")).withColumn("digest", digest(F.col("text")))
-    alike = texts.join(repeated, "digest", "left_semi").groupBy("digest", "text")
+    # A sort-merge join whatever the size: the repeated digests grow with the corpus.
+    alike = texts.join(repeated.hint("merge"), "digest", "left_semi").groupBy("digest", "text")
     alike = stored(alike.agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "equal-texts")
     per_digest = alike.groupBy("digest").agg(F.count("*").alias("texts"), F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"))
     per_digest = stored(per_digest, "text-groups")

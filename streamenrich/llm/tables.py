@@ -37,8 +37,9 @@ def text_key(column: Column | str = "text") -> Column:
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``dropped`` (doc_id, text_key) names; null ids compare as equal.
 
-    Rows of equal id and text are treated alike.
+    Rows of equal id and text are treated alike. The removed rows grow with the
+    corpus, so they are joined by sorting and merging at every size.
     """
-    gone = dropped.select(F.col("doc_id").alias("_gone_id"), F.col("text_key").alias("_gone_key")).distinct()
+    gone = dropped.select(F.col("doc_id").alias("_gone_id"), F.col("text_key").alias("_gone_key")).distinct().hint("merge")
     same = docs["doc_id"].eqNullSafe(gone["_gone_id"]) & (text_key(docs["text"]) == gone["_gone_key"])
     return docs.join(gone, same, "left_anti")
