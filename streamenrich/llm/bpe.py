@@ -121,18 +121,6 @@ def encoded(text: Column, definition: str) -> Column:
     return encode(text)
 
 
-def token_count(text: Column, definition: str) -> Column:
-    """How many tokens a text has."""
-
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = BytePairCodec(definition)
-        for texts in batches:
-            yield texts.map(lambda text: len(codec.encode(text)) // 4)
-
-    return count(text)
-
-
 def decoded(ids: Column, definition: str) -> Column:
     """The text that a column of token ids stands for; invalid UTF-8 becomes U+FFFD."""
 

@@ -10,18 +10,38 @@ pack side by side and a repeated task packs the same way.
 
 from __future__ import annotations
 
+import base64
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamenrich.llm.bpe import PIECES
+
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 SEQUENCE_COST = 64  # tokens that opening a sequence of any length is worth
 GROUP_ROWS = 20_000
 
 
+def token_count(text: Column, ranks: str) -> Column:
+    """How many tokens a text has; ``ranks`` is the text of a byte-level BPE rank file."""
+
+    @F.pandas_udf("long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        import tiktoken
+
+        pairs = (line.split() for line in ranks.splitlines())
+        merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        encoding = tiktoken.Encoding("sequence lengths", pat_str=PIECES, mergeable_ranks=merges, special_tokens={})
+        for texts in batches:
+            yield texts.map(lambda text: len(encoding.encode_ordinary(text)))
+
+    return count(text)
+
+
 def pack(lengths: np.ndarray, permitted: tuple[int, ...] = SEQUENCE_LENGTHS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For pieces no longer than the largest permitted length: bin, start within it, and the bin's length."""
     order = np.argsort(-lengths, kind="stable")

@@ -17,9 +17,14 @@ SHINGLE_WORDS, MAX_BITS = 3, 2
 NEW_BATCH = "pmod(xxhash64(doc_id), 2) = 1"
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The text of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
 def tokenizer_definition(folder: str | None = None) -> str:
-    """The byte-level BPE tokenizer file of ``folder``, by default the one TOKENIZER_DIR names."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    """The byte-level BPE tokenizer."""
+    return tokenizer_file("byte_bpe_50k.json", folder)
 
 
 def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,5 +109,5 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(docs: DataFrame) -> DataFrame:
-    tokens = bpe.token_count(whole_text("text"), tokenizer_definition()).alias("n_tokens")
+    tokens = packing.token_count(whole_text("text"), tokenizer_file("byte_bpe_50k.tiktoken")).alias("n_tokens")
     return packing.packed(stored(docs.select("doc_id", text_key().alias("text_key"), tokens), "token-counts"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,8 +47,8 @@ def library_encoder(definition: str) -> WordCache:
     added = tuple(token["content"] for token in parts["added_tokens"])
 
     def encode_all(texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in found]
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in found]
 
     # An empty mark is found in every text, which is then encoded whole.
     return WordCache(encode_all, added if by_word and not parts["normalizer"] else ("",))

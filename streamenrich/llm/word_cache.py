@@ -1,17 +1,17 @@
 """Encode texts word by word, remembering the ids of words already seen.
 
-Byte-level BPE splitters attach a single space to the word after it, and no
-token crosses the start of such a word. A text can therefore be cut before
-every space that stands alone between two visible characters, and each piece
-encoded once however often it occurs. Texts with other white space around
-their spaces are encoded whole.
+Byte-level BPE splitters attach a single space to the word after it, keep a
+single line break apart, and part letters from the full stop or comma behind
+them. A text can therefore be cut before every space or line break that stands
+alone between two visible characters, and each word encoded once however often
+it occurs. Texts with other white space between words are encoded whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-MAX_WORDS = 300_000
+MAX_WORDS = 250_000
 
 
 class WordCache:
@@ -21,20 +21,32 @@ class WordCache:
         self.encode_all = encode_all
         self.never_split = never_split  # strings with ids of their own, found before any splitting
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.points = dict(zip(",.", encode_all([",", "."])))
 
     def encode(self, text: str) -> bytes:
-        first, *words = text.split(" ")
+        first, *words = text.replace("\n", " \n").split(" ")
         if any(mark in text for mark in self.never_split) or first[-1:].isspace() or (words and not first):
             return self.encode_all([text])[0]
         known = self.known
         ids = [known.get(word) for word in words]
         if None in ids:
-            new = [word for word in dict.fromkeys(words) if word not in known]
-            if any(not word or word[0].isspace() or word[-1].isspace() for word in new):
+            new = {word for word in words if word not in known}
+            if any(not (visible := word.removeprefix("\n")) or visible[0].isspace() or visible[-1].isspace() for word in new):
                 return self.encode_all([text])[0]
-            if len(known) + len(new) > MAX_WORDS:
-                known.clear()  # only speed depends on what is remembered
-                new = list(dict.fromkeys(words))
-            known.update(zip(new, self.encode_all([" " + word for word in new]), strict=True))
+            if len(known) + 2 * len(new) > MAX_WORDS:
+                # Forget words not met since the last time; only speed depends on them.
+                self.older, self.known = known, {}
+                known, new = self.known, set(words)
+            known.update((word, self.older[word]) for word in new if word in self.older)
+            self._learn({word for word in new if word not in known})
             ids = [known[word] for word in words]
         return self.encode_all([first])[0] + b"".join(ids)
+
+    def _learn(self, new: set[str]) -> None:
+        pointed = {word for word in new if word[-1] in self.points and word[-2:-1].isalpha()}
+        stems = list((new - pointed) | {stem for word in pointed if (stem := word[:-1]) not in self.known})
+        spaced = [stem if stem[0] == "\n" else " " + stem for stem in stems]
+        self.known.update(zip(stems, self.encode_all(spaced), strict=True))
+        for word in pointed:
+            self.known[word] = self.known[word[:-1]] + self.points[word[-1]]
