@@ -37,8 +37,13 @@ def triples(text: str) -> np.ndarray:
 
 
 def trained(rows: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages and the log-likelihood of each triple, from at most ``TRAINING_ROWS`` rows (text, declared)."""
-    sample = rows.filter("declared is not null and text <> ''").orderBy(F.xxhash64("text"), "declared").limit(TRAINING_ROWS)
+    """Languages and the log-likelihood of each triple, from at most ``TRAINING_ROWS`` rows (doc_id, text, declared)."""
+    labelled = rows.filter("declared is not null and text <> ''")
+    # A hash picks about twice the rows before they are ordered, so one task never gathers more.
+    share = min(1.0, 2 * TRAINING_ROWS / max(1, labelled.count()))
+    number = F.xxhash64("doc_id", "text")
+    drawn = labelled.filter(number <= int(share * (2**64 - 1)) - 2**63)
+    sample = drawn.orderBy(number, "declared").limit(TRAINING_ROWS).select("declared", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -78,7 +83,7 @@ def identified(rows: DataFrame) -> DataFrame:
     value of its own. A table without declared languages identifies none.
     """
     rows = rows.withColumn("text", whole_text("text")).withColumn("declared", primary(F.col("declared")))
-    languages, model = trained(rows.select("text", "declared"))
+    languages, model = trained(rows.select("doc_id", "text", "declared"))
     if not languages:
         return rows.select("doc_id", text_key().alias("text_key"), F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("chance"), F.lit(False).alias("kept"))
     fields = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("declared", "suffix", "host", "domain")]
