@@ -42,7 +42,7 @@ def trained(rows: DataFrame) -> tuple[list[str], np.ndarray]:
     # A hash picks about twice the rows before they are ordered, so one task never gathers more.
     share = min(1.0, 2 * TRAINING_ROWS / max(1, labelled.count()))
     number = F.xxhash64("doc_id", "text")
-    drawn = labelled.filter(number <= int(share * (2**64 - 1)) - 2**63)
+    drawn = labelled.filter(number <= min(int(share * 2**64) - 2**63, 2**63 - 1))
     sample = drawn.orderBy(number, "declared").limit(TRAINING_ROWS).select("declared", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
