@@ -30,7 +30,7 @@ OBJECT = "object"
 ARRAY = "array"
 
 # A string holding an integer: optional minus sign, ASCII digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 JSON_WHITESPACE_THEN_OBJECT = r"^[ \t\n\r]*\{"
 

@@ -35,13 +35,14 @@ def latest_per_key(updates: DataFrame, order: list[str] | None = None) -> DataFr
 
 
 def merge(state: DataFrame, latest: DataFrame) -> DataFrame:
-    """Overwrite keys present in ``latest`` (null guid included), keep the others, insert new ones."""
+    """Take keys from ``latest`` (null guid included) unless the state holds a later value; keep the others."""
     incoming = latest.select("number", F.lit(True).alias("_new"), F.col("guid").alias("_guid"), F.col("updated_at").alias("_at"))
     joined = state.select("number", "guid", "updated_at").join(incoming, "number", "full")
+    newer = F.col("_new") & (F.col("updated_at").isNull() | (F.col("_at") >= F.col("updated_at")))
     return joined.select(
         "number",
-        F.when(F.col("_new"), F.col("_guid")).otherwise(F.col("guid")).alias("guid"),
-        F.when(F.col("_new"), F.col("_at")).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(newer, F.col("_guid")).otherwise(F.col("guid")).alias("guid"),
+        F.when(newer, F.col("_at")).otherwise(F.col("updated_at")).alias("updated_at"),
     )
 
 

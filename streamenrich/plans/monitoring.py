@@ -128,22 +128,18 @@ def hot_keys_approx(spark: SparkSession, tables_dir: str, support: float = 0.01,
 
 
 def distinct_keys_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct keys updated, requested, and in both, from HyperLogLog sketches.
-
-    The intersection comes from the union sketch by inclusion and exclusion.
-    """
+    """Approximate distinct keys updated, requested, and in both, from theta sketches."""
     updates, requests = _typed(spark, tables_dir, "distinct_keys_approx", updates=True, requests=True)
-    lg = 16
-    keys = updates.select(F.col("number").alias("k"), F.lit(True).alias("u")).unionByName(
-        requests.select(F.col("num1").alias("k"), F.lit(False).alias("u"))
-    )
-    est = keys.agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("u"), F.col("k")), lg)).alias("a"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(~F.col("u"), F.col("k")), lg)).alias("b"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("k"), lg)).alias("ab"),
+    keys = updates.select("number", F.lit(None).cast("bigint").alias("num1")).union(
+        requests.select(F.lit(None).cast("bigint"), "num1")
     )
-    return est.select(
-        F.col("a").cast("double").alias("keys_updated"),
-        F.col("b").cast("double").alias("keys_requested"),
-        F.greatest(F.lit(0.0), (F.col("a") + F.col("b") - F.col("ab")).cast("double")).alias("keys_both"),
+    return distinct_and_common(keys, "number", "num1").toDF("keys_updated", "keys_requested", "keys_both")
+
+
+def distinct_and_common(rows: DataFrame, one: str, other: str) -> DataFrame:
+    """Approximate distinct non-null values of two columns, and how many they share."""
+    sketches = rows.agg(F.theta_sketch_agg(one, 20).alias("one"), F.theta_sketch_agg(other, 20).alias("other"))
+    both = F.theta_intersection("one", "other")
+    return sketches.select(
+        *(F.theta_sketch_estimate(sketch).cast("double").alias(name) for name, sketch in (("one", "one"), ("other", "other"), ("both", both)))
     )

@@ -160,6 +160,7 @@ def start(
     (default: the cluster's parallelism). ``decode_partitions`` spreads
     decoding when micro-batches arrive as few large files.
     """
+    session.prepare(topic.sparkSession)
     keyed, invalid = events(topic, deliveries, decode_partitions)
     applied = keyed_outputs(keyed)
     invalid_cols = invalid.columns

@@ -30,7 +30,7 @@ def start(
     ``decode_partitions`` spreads decoding when micro-batches arrive as few
     large files.
     """
-    spark = deliveries.sparkSession
+    spark = session.prepare(deliveries.sparkSession)
     if decode_partitions:
         deliveries = deliveries.repartition(decode_partitions)
     decoded = decode.decode_sum_requests(deliveries)

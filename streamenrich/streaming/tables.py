@@ -110,14 +110,16 @@ def start_upsert_latest(topic: DataFrame, table_root: str, checkpoint_dir: str,
 
 
 def start_request_counts(
-    deliveries: DataFrame, table_root: str, checkpoint_dir: str, lateness: str = "1 hour", available_now: bool = True
+    deliveries: DataFrame, table_root: str, checkpoint_dir: str, available_now: bool = True
 ):
-    """Per UTC minute of arrival: deliveries and valid requests, updated per micro-batch."""
+    """Per UTC minute of arrival: deliveries and valid requests, updated per micro-batch.
+
+    Every delivery counts, however late it lands; the state is one row per minute.
+    """
     spark = deliveries.sparkSession
     decoded = decode.decode_requests(deliveries).select("arrived_at", "error")
     counts = (
-        decoded.withWatermark("arrived_at", lateness)
-        .groupBy(F.window("arrived_at", "1 minute").alias("w"))
+        decoded.groupBy(F.window("arrived_at", "1 minute").alias("w"))
         .agg(F.count(F.lit(1)).alias("deliveries"), F.count_if(F.col("error").isNull()).alias("valid"))
         .select(F.col("w.start").alias("minute"), "deliveries", "valid")
     )

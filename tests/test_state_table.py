@@ -30,3 +30,12 @@ def test_merge_inserts_overwrites_and_is_idempotent(spark):
     table.merge_updates(updates)
     assert sorted(tuple(r) for r in table.read().collect()) == first
     assert table.versions() == [1, 2, 3]
+
+
+def test_an_older_update_merged_later_changes_nothing(spark):
+    table = state_table.StateTable(spark, os.path.join(tempfile.mkdtemp(prefix="state-"), "state"))
+    schema = "kafka_partition int, kafka_offset bigint, arrived_at timestamp, number bigint, guid string"
+    table.initialize(spark.createDataFrame([], "number bigint, guid string, updated_at timestamp"))
+    table.merge_updates(spark.createDataFrame([(0, 2, t(9), 1, "new")], schema))
+    table.merge_updates(spark.createDataFrame([(0, 1, t(3), 1, "old"), (0, 3, t(3), 2, "other")], schema))
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, "new", t(9)), (2, "other", t(3))]
