@@ -6,11 +6,12 @@ the end of the first value so that trailing text is ignored, and keeps the
 last occurrence of a repeated field (``spark.sql.variant.allowDuplicateKeys``,
 set by :func:`streamenrich.session.prepare`).
 
-The type a token was written with survives in the variant: integer tokens
-within 64 bits are integral, other integer tokens and plain fractions are
-decimals, tokens with an exponent are doubles. :func:`field` reads one field
-as a struct of its token kind, its value as a 64-bit integer where it has
-one, and its text.
+A variant keeps a number's value but not how it was written: ``1.50`` comes
+back as ``1.5`` and ``1e2`` as ``100.0``, and long tokens are rounded. Messages
+with such numbers are parsed a second time with every number in quotes, which
+gives the tokens as they stand in the message. :func:`field_from` reads one
+field as a struct of its token kind, its value as a 64-bit integer where it
+has one, and its text.
 """
 
 from __future__ import annotations
@@ -34,8 +35,11 @@ INTEGER_TEXT = r"^-?[0-9]+\z"
 
 JSON_WHITESPACE_THEN_OBJECT = r"^[ \t\n\r]*\{"
 
-LONG_MIN = -(2**63)
-LONG_MAX = 2**63 - 1
+# Everything before a number token outside strings, and the token.
+NUMBER_AFTER_OTHERS = r'(?s)\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+
+LONG_DIGITS = 19
+FAR_EXPONENT = 10**12  # stands for any exponent with more digits
 
 
 def parse(text: Column) -> Column:
@@ -59,7 +63,7 @@ def unknown_keys(text: Column, allowed: list[str]) -> Column:
 
 
 def field_parts(parsed: Column, name: str) -> dict[str, Column]:
-    """The three expressions a field is read with; add them as columns once, then call :func:`field_from`."""
+    """The expressions a field is read with; add them as columns once, then call :func:`field_from`."""
     path = f"$.{name}"
     return {
         "schema": F.schema_of_variant(F.variant_get(parsed, path, "variant")),
@@ -68,26 +72,56 @@ def field_parts(parsed: Column, name: str) -> dict[str, Column]:
     }
 
 
-def field_from(schema: Column, text: Column, numeric: Column) -> Column:
+def rewritten(schema: Column, text: Column, message: Column) -> Column:
+    """True when the variant may show a field's number otherwise than ``message`` has it."""
+    minus_zero = (schema == "BIGINT") & (text == "0") & message.contains("-0")
+    return F.coalesce(schema.startswith("DECIMAL") | schema.isin("DOUBLE", "FLOAT") | minus_zero, F.lit(False))
+
+
+def parse_quoted(message: Column) -> Column:
+    """The first JSON value of ``message`` with every number as a string of its token."""
+    return F.try_parse_json(F.regexp_replace(message, NUMBER_AFTER_OTHERS, '$1"$2"'))
+
+
+def number_token(quoted: Column, name: str) -> Column:
+    """The token of a numeric field, from :func:`parse_quoted`."""
+    return F.try_variant_get(quoted, f"$.{name}", "string")
+
+
+def truncated(token: Column) -> Column:
+    """A number token as a 64-bit integer, truncated toward zero exactly; null when it does not fit."""
+    fraction = F.regexp_extract(token, r"\.([0-9]+)", 1)
+    digits = F.regexp_replace(F.concat(F.regexp_extract(token, "^-?([0-9]+)", 1), fraction), "^0+", "")
+    minus, power = (F.regexp_extract(token, "[eE][+]?(-?)0*([0-9]*)$", part) for part in (1, 2))
+    size = F.when(power == "", F.lit(0)).when(F.length(power) > 12, F.lit(FAR_EXPONENT)).otherwise(power.try_cast("bigint"))
+    exponent = F.when(minus == "-", -size).otherwise(size)
+    # How many digits stand before the point once the exponent is applied.
+    whole = F.length(digits) - F.length(fraction) + exponent
+    value = F.rpad(digits, F.least(whole, F.lit(LONG_DIGITS)).cast("int"), F.lit("0"))
+    return (
+        F.when((digits == "") | (whole <= 0), F.lit(0).cast("bigint"))
+        .when(whole <= LONG_DIGITS, F.concat(F.regexp_extract(token, "^-?", 0), value).try_cast("bigint"))
+    )
+
+
+def field_from(schema: Column, text: Column, numeric: Column, token: Column) -> Column:
     """One field as ``struct<kind string, text string, long bigint>``.
 
     ``schema`` is the field's variant schema (null when the field is
     missing), ``text`` its value cast to string, ``numeric`` its value cast
-    to a 64-bit integer. ``kind`` is the token kind; ``text`` is the field's
-    string, or the JSON text of a number or boolean; ``long`` is the value as
-    a signed 64-bit integer: integers as they are, fractions and exponents
-    truncated toward zero, strings only when they hold an integer; null when
-    it does not fit.
+    to a 64-bit integer, ``token`` its number token where the variant may
+    show it otherwise, else null. ``kind`` is the token kind; ``text`` is the
+    field's string, or the JSON text of a number or boolean; ``long`` is the
+    value as a signed 64-bit integer: integers as they are, fractions and
+    exponents truncated toward zero, strings only when they hold an integer;
+    null when it does not fit.
     """
     kind = (
         F.when(schema.isNull(), F.lit(MISSING))
         .when(schema == "VOID", F.lit(NULL))
-        .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit(INTEGER))
-        # Decimals with scale 0 outside 64 bits come from long integer tokens;
-        # every other decimal from a token with a point.
-        .when(schema.startswith("DECIMAL") & schema.endswith(",0)") & numeric.isNull(), F.lit(INTEGER))
-        .when(schema.startswith("DECIMAL"), F.lit(FRACTION))
-        .when(schema.isin("DOUBLE", "FLOAT"), F.lit(EXPONENT))
+        .when(token.rlike("[eE]"), F.lit(EXPONENT))
+        .when(token.contains("."), F.lit(FRACTION))
+        .when(token.isNotNull() | schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit(INTEGER))
         .when(schema == "STRING", F.lit(STRING))
         .when(schema == "BOOLEAN", F.lit(BOOLEAN))
         .when(schema.startswith("ARRAY"), F.lit(ARRAY))
@@ -95,11 +129,9 @@ def field_from(schema: Column, text: Column, numeric: Column) -> Column:
     )
     # Strings holding an integer are cast exactly; the cast gives null beyond 64 bits.
     is_string = schema == "STRING"
-    long_value = F.when(is_string & text.rlike(INTEGER_TEXT), text.try_cast("bigint")).when(~is_string, numeric)
-    return F.struct(kind.alias("kind"), text.alias("text"), long_value.alias("long"))
-
-
-def field(parsed: Column, name: str) -> Column:
-    """One field as ``struct<kind string, text string, long bigint>`` (see :func:`field_from`)."""
-    parts = field_parts(parsed, name)
-    return field_from(parts["schema"], parts["text"], parts["long"])
+    long_value = (
+        F.when(token.isNotNull(), truncated(token))
+        .when(is_string & text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
+        .when(~is_string, numeric)
+    )
+    return F.struct(kind.alias("kind"), F.coalesce(token, text).alias("text"), long_value.alias("long"))

@@ -116,6 +116,28 @@ def test_sum_decoder_edge_cases(spark):
         assert brute.decode_sum(body)[0] == want, body
 
 
+# Number tokens whose value or wording a floating-point reading would change.
+NUMBER_TOKENS = [
+    "1.0", "1.50", "1e2", "1E+2", "-0", "-0.0", "0.001e3", "19e-1", "-1.99", "9223372036854775807", "9223372036854775808",
+    "9223372036854775807.9", "9223372036854775808e0", "-9223372036854775808e0", "9007199254740993e0", "922337203685477580.7e1",
+    "99999999999999999999.0", "9" * 43, "0." + "1" * 43, "1e-9999999999999", "0e99999", "1e0000000000000000001", "1E400",
+]
+
+
+def test_number_tokens_keep_their_wording_and_exact_value(spark):
+    # Made-up messages: strings beside the token hold digits, quotes and backslashes.
+    closed = [f'{{"timestamp":"a\\\\\\"1.5","num1":{token},"num2":"7","corr_id":{token}}} 1.5"'.encode() for token in NUMBER_TOKENS]
+    closed += [b'{"num1":"12\\n","num2":1}', b'{"num1":2.50,"num1":3,"num2":-0,"corr_id":"' + b'\\"1' * 20_000 + b'"}']
+    df = spark.createDataFrame([(bytearray(body),) for body in closed], "body binary")
+    columns = ["num1", "num2"], ["corr_id", "timestamp"]
+    rows = decode.decode_requests(df).select("body", "error", *columns[0], *columns[1], "num1_form", "num2_form").collect()
+    bad = _check_closed(rows, brute.decode_request, *columns, "body")
+    assert not bad, bad
+    df = spark.createDataFrame([(bytearray(f'{{"num1":{token},"num2":1,"x":{{"num1":2.5}}}}'.encode()),) for token in NUMBER_TOKENS], "body binary")
+    for row in decode.decode_sum_requests(df).select("body", "error").collect():
+        assert row["error"] == brute.decode_sum(row["body"])[0], bytes(row["body"])
+
+
 def test_decoding_stays_in_the_jvm(spark, sf001):
     plan = decode.decode_requests(landed.request_deliveries(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
