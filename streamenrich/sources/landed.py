@@ -41,15 +41,15 @@ def state_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "state_snapshot")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = 1) -> DataFrame:
     """Read a landing folder of one input as a stream.
 
     Files are taken oldest first, ``files_per_batch`` per micro-batch, so a
     folder that receives one file per arrival window is replayed in arrival
     order and every micro-batch stays bounded however large the input grows.
+    ``None`` takes all files that have landed in one micro-batch.
     """
-    return (
-        spark.readStream.schema(schemas.TABLES[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)

@@ -29,6 +29,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``."""
+    fs, p = _path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder of the job's own to ``target``; one that doesn't exist is passed over."""
+    fs, source_path = _path(spark, source)
+    if not fs.exists(source_path):
+        return
+    _, target_path = _path(spark, target)
+    fs.mkdirs(target_path.getParent())
+    if not fs.rename(source_path, target_path):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def publish_once(spark: SparkSession, write: Callable[[str], None], path: str) -> bool:
     """Make ``path`` hold the output of ``write(folder)`` exactly once; return whether this call wrote it."""
     fs, target = _path(spark, path)
