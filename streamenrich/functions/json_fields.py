@@ -72,20 +72,14 @@ def field_parts(parsed: Column, name: str) -> dict[str, Column]:
     }
 
 
-def rewritten(schema: Column, text: Column, message: Column) -> Column:
-    """True when the variant may show a field's number otherwise than ``message`` has it."""
-    minus_zero = (schema == "BIGINT") & (text == "0") & message.contains("-0")
-    return F.coalesce(schema.startswith("DECIMAL") | schema.isin("DOUBLE", "FLOAT") | minus_zero, F.lit(False))
-
-
-def parse_quoted(message: Column) -> Column:
-    """The first JSON value of ``message`` with every number as a string of its token."""
-    return F.try_parse_json(F.regexp_replace(message, NUMBER_AFTER_OTHERS, '$1"$2"'))
+def number_token(schema: Column, text: Column, message: Column, name: str) -> Column:
+    """The token of a field whose number the variant may show otherwise than ``message`` has it, else null.
 
-
-def number_token(quoted: Column, name: str) -> Column:
-    """The token of a numeric field, from :func:`parse_quoted`."""
-    return F.try_variant_get(quoted, f"$.{name}", "string")
+    Few messages have such fields; only those are parsed again, with every number in quotes.
+    """
+    minus_zero = (schema == "BIGINT") & (text == "0") & message.contains("-0")
+    quoted = F.try_parse_json(F.regexp_replace(message, NUMBER_AFTER_OTHERS, '$1"$2"'))
+    return F.when(schema.rlike("^(DECIMAL|DOUBLE|FLOAT)") | minus_zero, F.try_variant_get(quoted, f"$.{name}", "string"))
 
 
 def truncated(token: Column) -> Column:
@@ -130,7 +124,8 @@ def field_from(schema: Column, text: Column, numeric: Column, token: Column) ->
     # Strings holding an integer are cast exactly; the cast gives null beyond 64 bits.
     is_string = schema == "STRING"
     long_value = (
-        F.when(token.isNotNull(), truncated(token))
+        # The lambda names the token once, so that a filter pushed below the decoding stays small.
+        F.when(token.isNotNull(), F.transform(F.array(token), truncated)[0])
         .when(is_string & text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
         .when(~is_string, numeric)
     )

@@ -25,8 +25,6 @@ JSON type. Everything is a built-in expression; no Python runs per row.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,11 +78,9 @@ def _parsed(df: DataFrame, payload: str, fields: list[str]) -> DataFrame:
     for name in fields:
         for part, expr in jf.field_parts(F.col("_json"), name).items():
             out = out.withColumn(f"_{part}_{name}", expr)
-    rewritten = {name: jf.rewritten(F.col(f"_schema_{name}"), F.col(f"_text_{name}"), F.col("_text")) for name in fields}
-    # Few messages need their number tokens, so only those are parsed again.
-    out = out.withColumn("_quoted", F.when(reduce(Column.__or__, rewritten.values()), jf.parse_quoted(F.col("_text"))))
     for name in fields:
-        out = out.withColumn(f"_token_{name}", F.when(rewritten[name], jf.number_token(F.col("_quoted"), name)))
+        token = jf.number_token(F.col(f"_schema_{name}"), F.col(f"_text_{name}"), F.col("_text"), name)
+        out = out.withColumn(f"_token_{name}", token)
     for name in fields:
         parts = [F.col(f"_{part}_{name}") for part in FIELD_PARTS]
         out = out.withColumn(f"_f_{name}", jf.field_from(*parts))
@@ -93,7 +89,7 @@ def _parsed(df: DataFrame, payload: str, fields: list[str]) -> DataFrame:
 
 def _drop_work(df: DataFrame, fields: list[str]) -> DataFrame:
     parts = [f"_{p}_{n}" for n in fields for p in FIELD_PARTS]
-    return df.drop("_text", "_json", "_is_object", "_quoted", *[f"_f_{n}" for n in fields], *parts)
+    return df.drop("_text", "_json", "_is_object", *[f"_f_{n}" for n in fields], *parts)
 
 
 def decode_updates(records: DataFrame, value_col: str = "value") -> DataFrame:
