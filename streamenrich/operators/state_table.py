@@ -1,11 +1,12 @@
 """A stored key-state table: one row per key with its value and when it was set.
 
 The table lives in a folder on shared storage as numbered versions
-(``version=1``, ``version=2``, ...). A merge reads the current version,
-applies updates last-write-wins per key and writes the next version in one
-job; the new version becomes current only once it is complete, so an
-interrupted merge leaves the table as it was, and a re-run writes the same
-content again. Nothing ever expires or is deleted.
+(``version=1``, ``version=2``, ...). A version holds the keys changed since the
+one before, and every ``FULL_EVERY``-th holds all keys, so a merge writes in
+proportion to its changes and a read opens a bounded number of versions. A
+version appears once it is complete: an interrupted merge leaves the table as it
+was, and repeating it under the same number changes nothing. Nothing ever
+expires or is deleted.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich import schemas
+from streamenrich.sources import outputs
 
+FULL_EVERY = 16
+VERSIONED = "number bigint, guid string, updated_at timestamp, version bigint"
 SEQUENCE = ["arrived_at", "kafka_partition", "kafka_offset"]
 
 
@@ -53,49 +57,43 @@ class StateTable:
         self.spark = spark
         self.root = root
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
-
     def versions(self) -> list[int]:
-        fs, path = self._fs()
-        if not fs.exists(path):
+        if not outputs.exists(self.spark, self.root):
             return []
-        out = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("version=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+        return sorted(int(name.split("=", 1)[1]) for name in outputs.folders(self.spark, self.root) if name.startswith("version="))
 
     def current_version(self) -> int:
-        versions = self.versions()
-        return versions[-1] if versions else 0
+        return max(self.versions(), default=0)
+
+    def _path(self, version: int) -> str:
+        return os.path.join(self.root, f"version={version}")
 
     def read(self, version: int | None = None) -> DataFrame:
-        version = self.current_version() if version is None else version
-        if version == 0:
+        """All keys as of ``version``, by default the current one."""
+        held = [v for v in self.versions() if version is None or v <= version]
+        if not held:
             return self.spark.createDataFrame([], schemas.STATE)
-        return self.spark.read.schema(schemas.STATE).parquet(os.path.join(self.root, f"version={version}"))
-
-    def _all_versions(self) -> list[int]:
-        fs, path = self._fs()
-        if not fs.exists(path):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(path)]
-        return [int(n.split("=", 1)[1]) for n in names if n.startswith("version=")]
-
-    def write_version(self, df: DataFrame) -> int:
-        """Write the next version; numbers of interrupted writes are skipped, never reused."""
-        version = max(self._all_versions(), default=0) + 1
-        df.select("number", "guid", "updated_at").write.parquet(os.path.join(self.root, f"version={version}"))
+        full = max((v for v in held if v % FULL_EVERY == 1), default=held[0])
+        parts = [self._path(v) for v in held if v >= full]
+        if len(parts) == 1:
+            return self.spark.read.schema(schemas.STATE).parquet(*parts)
+        rows = self.spark.read.schema(VERSIONED).option("basePath", self.root).parquet(*parts)
+        newest = F.max_by(F.struct("guid", "updated_at"), F.struct("updated_at", "version"))
+        return rows.groupBy("number").agg(newest.alias("_last")).select("number", "_last.guid", "_last.updated_at")
+
+    def merge_latest(self, latest: DataFrame, version: int | None = None) -> int:
+        """Write ``latest`` (one row per key: ``number, guid, updated_at``) as the next version, or as ``version``."""
+        version = version or self.current_version() + 1
+        changes = latest.select("number", "guid", "updated_at")
+        if version % FULL_EVERY == 1 and version > 1:
+            changes = merge(self.read(version - 1), changes)
+        outputs.publish_once(self.spark, changes.write.parquet, self._path(version))
         return version
 
     def initialize(self, df: DataFrame) -> int:
         """Start the table from rows ``number, guid, updated_at`` (such as a saved snapshot)."""
-        return self.write_version(df)
+        return self.merge_latest(df, 1)
 
-    def merge_updates(self, updates: DataFrame) -> int:
+    def merge_updates(self, updates: DataFrame, version: int | None = None) -> int:
         """Merge typed updates (``number, guid, arrived_at`` and sequence columns)."""
-        return self.write_version(merge(self.read(), latest_per_key(updates)))
+        return self.merge_latest(latest_per_key(updates), version)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from streamenrich import session
 from streamenrich.functions import arithmetic, replies
-from streamenrich.operators import asof, state_table
+from streamenrich.operators import asof, dedup, state_table
 from streamenrich.plans import failfast, ingest
 from streamenrich.sources import landed
 
@@ -218,13 +218,9 @@ def run_day(
     start, end = _day_bounds(day)
     in_day = (F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end))
     day_dir = os.path.join(work, f"day={day.isoformat()}")
+    seen = spark.read.parquet(offsets_path) if offsets_path else None
     day_topic = topic.where(in_day)
-    if offsets_path is not None:
-        seen = spark.read.parquet(offsets_path)
-        day_topic = day_topic.join(F.broadcast(seen), "kafka_partition", "left").where(
-            F.col("max_offset").isNull() | (F.col("kafka_offset") > F.col("max_offset"))
-        ).drop("max_offset")
-    up = ingest.write_partitioned(ingest.decoded_updates(day_topic), os.path.join(day_dir, "updates"))
+    up = ingest.write_partitioned(ingest.typed_updates(dedup.unseen(day_topic, seen)), os.path.join(day_dir, "updates"))
     rq = ingest.write_partitioned(ingest.decoded_requests(deliveries.where(in_day)), os.path.join(day_dir, "requests"))
     updates = ingest.valid_rows(spark, up, UPDATE_COLUMNS)
     requests = ingest.valid_rows(spark, rq, REQUEST_COLUMNS)
@@ -235,15 +231,8 @@ def run_day(
     replies_path = write_replies(answer(updates, requests, initial=initial), day_dir)
     table.merge_updates(updates)
 
-    # Every distinct record of the day raises its partition's high-water mark, valid or not.
-    day_marks = spark.read.parquet(up).groupBy("kafka_partition").agg(F.max("kafka_offset").alias("max_offset"))
-    marks = day_marks
-    if offsets_path is not None:
-        marks = spark.read.parquet(offsets_path).unionByName(day_marks).groupBy("kafka_partition").agg(
-            F.max("max_offset").alias("max_offset")
-        )
     new_offsets = os.path.join(day_dir, "offsets")
-    marks.write.parquet(new_offsets)
+    dedup.highest_offsets(spark.read.parquet(up), seen).write.parquet(new_offsets)
     return replies_path, new_offsets
 
 

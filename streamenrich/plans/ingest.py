@@ -45,7 +45,10 @@ def spread(df: DataFrame) -> DataFrame:
 
 def decoded_updates(topic: DataFrame) -> DataFrame:
     """Distinct topic records (earliest copy) with typed fields, error and status."""
-    records = dedup.distinct_records(topic)
+    return typed_updates(dedup.distinct_records(topic))
+
+
+def typed_updates(records: DataFrame) -> DataFrame:
     return _status(decode.decode_updates(records), "value")
 
 
@@ -67,10 +70,6 @@ def valid_rows(spark: SparkSession, path: str, columns: list[str] | None = None)
     return df.select(*columns) if columns else df
 
 
-def quarantine_rows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("status") != VALID)
-
-
 def ingest_updates(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """Decode, validate and de-duplicate the landed update topic into ``out_dir/updates``."""
     path = os.path.join(out_dir, "updates")

@@ -42,8 +42,8 @@ def update_arrival_lag(spark: SparkSession, tables_dir: str, bucket_us: int = 10
     Exact in two passes, so no task orders a whole hour: lags are first
     counted per (hour, ``bucket_us`` bucket) with partial aggregation and a
     running count over those buckets finds, per hour and percentile, the
-    bucket holding the target rank and the rank inside it; then only the rows
-    of those buckets are ordered.
+    bucket holding the target rank and the rank inside it; then only the
+    distinct lags of those buckets are ordered.
     """
     (updates,) = _typed(spark, tables_dir, "update_arrival_lag")
     lags = updates.select(F.date_trunc("hour", "arrived_at").alias("hour"), _lag_us().alias("lag_us"))
@@ -65,11 +65,12 @@ def update_arrival_lag(spark: SparkSession, tables_dir: str, bucket_us: int = 10
         )
         targets = found if targets is None else targets.unionByName(found)
     # Two buckets per hour at most: the broadcast side is bounded by the number of hours.
-    inside = lags.join(F.broadcast(targets), ["hour", "bucket"])
-    order = Window.partitionBy("hour", "q").orderBy("lag_us")
+    # A bucket holds at most ``bucket_us`` distinct lags, however many rows share them.
+    inside = lags.groupBy("hour", "bucket", "lag_us").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(targets), ["hour", "bucket"])
+    order = Window.partitionBy("hour", "q").orderBy("lag_us").rowsBetween(Window.unboundedPreceding, 0)
     picked = (
-        inside.withColumn("rn", F.row_number().over(order))
-        .where(F.col("rn") == F.col("rank_in_bucket"))
+        inside.withColumn("cum", F.sum("n").over(order))
+        .where((F.col("cum") >= F.col("rank_in_bucket")) & (F.col("cum") - F.col("n") < F.col("rank_in_bucket")))
         .groupBy("hour")
         .agg(
             F.max(F.when(F.col("q") == 0.5, F.col("lag_us"))).alias("p50_us"),

@@ -110,7 +110,7 @@ def daily_state_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = [r["day"] for r in changes.select("day").distinct().orderBy("day").collect()]
     for day in days:
         day_rows = changes.where(F.col("day") == F.lit(day)).select("number", "guid", "updated_at")
-        table.write_version(state_table.merge(table.read(), day_rows))
+        table.merge_latest(day_rows)
     return changes.select("day", "number", "guid", "updates")
 
 

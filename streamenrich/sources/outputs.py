@@ -5,8 +5,9 @@ folder exists) is enough. Streaming micro-batches and table versions must be
 idempotent under retries: :func:`publish_once` writes into an attempt folder
 beside the target (its name starts with ``_``, so readers ignore it) and
 renames it into place, which is atomic on HDFS-like and local file systems.
-If the target already exists, an earlier attempt completed it and nothing is
-written. Only the job's own attempt folder is ever removed.
+If the target is complete, an earlier attempt made it and nothing is written; a
+half-moved one, which a file system without atomic renames can leave, is an
+error. Only the job's own attempt folder is ever removed.
 """
 
 from __future__ import annotations
@@ -35,6 +36,14 @@ def folders(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
 
 
+def newest(spark: SparkSession, path: str, before: int | None = None) -> str | None:
+    """The folder ``version=N`` in ``path`` of the highest number, below ``before`` if given; None when there is none."""
+    names = folders(spark, path) if exists(spark, path) else []
+    numbers = {int(name.split("=", 1)[1]): name for name in names if name.startswith("version=")}
+    best = max((n for n in numbers if before is None or n < before), default=None)
+    return None if best is None else os.path.join(path, numbers[best])
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder of the job's own to ``target``; one that doesn't exist is passed over."""
     fs, source_path = _path(spark, source)
@@ -50,6 +59,8 @@ def publish_once(spark: SparkSession, write: Callable[[str], None], path: str) -
     """Make ``path`` hold the output of ``write(folder)`` exactly once; return whether this call wrote it."""
     fs, target = _path(spark, path)
     if fs.exists(target):
+        if not fs.exists(target.suffix("/_SUCCESS")):
+            raise OSError(f"{path} is incomplete; move it away and run again")
         return False
     parent, name = os.path.split(path.rstrip("/"))
     attempt = os.path.join(parent, f"_attempt-{name}-{uuid.uuid4().hex[:12]}")

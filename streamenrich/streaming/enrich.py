@@ -1,18 +1,18 @@
 """The enrich service as a checkpointed Structured Streaming query.
 
-Both inputs arrive as streams of landed rows (the update topic and the
-request queue). Each micro-batch decodes and validates them with the same
-expressions as the batch jobs, merges valid updates and requests into one
-stream keyed by number, and runs the per-key state machine of
-:mod:`streamenrich.streaming.keyed_state` with ``applyInPandasWithState``.
-The state lives in Spark's checkpointed state store, so a restart on the
-same checkpoint resumes with every key's stored value.
-
-Every micro-batch's output is written by ``foreachBatch`` into folders keyed
-by batch id (each folder is published once, so a replayed batch is written once):
-``replies`` (delivery id and reply text), ``answers`` (per-request outcome,
-for monitoring queries that follow the job), ``audit`` (update, search and
-response rows) and ``quarantine`` (invalid messages with their error kind).
+Both inputs arrive as streams of landed rows (the update topic and the request
+queue). The query decodes and validates them once; every micro-batch then runs
+the batch job's own lookup on what has arrived, with the key state that earlier
+micro-batches left as its starting point. The state is a table of changes beside
+the query's checkpoint (:class:`~streamenrich.operators.state_table.StateTable`)
+and the highest offset seen per topic partition, so replays of a record change
+nothing. Keys that only miss keep no state.
+
+Every output is a folder per micro-batch and is written once, also when a
+micro-batch is repeated after a failure: ``messages`` (typed, by input and
+validity), ``quarantine`` (invalid messages with their error kind), ``answers``
+(per-request outcome, for monitoring queries that follow the job), ``replies``
+(delivery id and reply text) and ``audit`` (update, search and response rows).
 """
 
 from __future__ import annotations
@@ -21,126 +21,27 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from streamenrich import session
-from streamenrich.functions import arithmetic, replies
-from streamenrich.operators import decode
-from streamenrich.sources.outputs import publish_once
-from streamenrich.streaming import keyed_state
+from streamenrich.operators import decode, dedup, state_table
+from streamenrich.plans import enrich, failfast, reports
+from streamenrich.sources import outputs, queue
 
+UPDATE_SIDE, REQUEST_SIDE = 0, 1
+MESSAGE_ID = ["delivery_id", "kafka_partition", "kafka_offset", "arrived_at", "error"]
 
-def _micros_to_ts(col: str) -> F.Column:
-    return F.timestamp_micros(F.col(col))
 
+def messages(topic: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Decode both inputs into common columns; ``payload`` keeps the bytes of invalid messages only."""
 
-def spread(df: DataFrame, partitions: int | None) -> DataFrame:
-    """Deal rows round-robin over ``partitions`` tasks before CPU-bound decoding.
+    def typed(rows: DataFrame, side: int, raw: str, *columns: str) -> DataFrame:
+        invalid = F.col("error").isNotNull()
+        payload = F.when(invalid, F.col(raw)).alias("payload")
+        return rows.select(F.lit(side).alias("side"), (~invalid).alias("valid"), "error", payload, "arrived_at", *columns)
 
-    For landing folders that receive few large files per micro-batch; a
-    folder of many files is already read by many tasks and needs none.
-    """
-    return df.repartition(partitions) if partitions else df
-
-
-def events(topic: DataFrame, deliveries: DataFrame, decode_partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Decode both streams; return (keyed events of valid messages, invalid messages)."""
-    updates = decode.decode_updates(spread(topic, decode_partitions))
-    requests = decode.decode_requests(spread(deliveries, decode_partitions))
-    valid_updates = updates.where(F.col("error").isNull()).select(
-        F.col("number"),
-        F.lit(keyed_state.UPDATE_SIDE).alias("side"),
-        F.unix_micros("arrived_at").alias("arrived_us"),
-        F.col("kafka_partition"),
-        F.col("kafka_offset"),
-        F.lit(keyed_state.NO_ID).cast("bigint").alias("delivery_id"),
-        F.col("guid"),
-        F.lit(0).cast("bigint").alias("num2"),
-        F.lit(None).cast("string").alias("corr_id"),
-    )
-    valid_requests = requests.where(F.col("error").isNull()).select(
-        F.col("num1").alias("number"),
-        F.lit(keyed_state.REQUEST_SIDE).alias("side"),
-        F.unix_micros("arrived_at").alias("arrived_us"),
-        F.lit(keyed_state.NO_ID).cast("int").alias("kafka_partition"),
-        F.lit(keyed_state.NO_ID).cast("bigint").alias("kafka_offset"),
-        F.col("delivery_id"),
-        F.lit(None).cast("string").alias("guid"),
-        F.col("num2"),
-        F.col("corr_id"),
-    )
-    invalid = updates.where(F.col("error").isNotNull()).select(
-        F.lit("update").alias("source"),
-        F.lit(None).cast("bigint").alias("delivery_id"),
-        "kafka_partition",
-        "kafka_offset",
-        "arrived_at",
-        "error",
-        F.col("value").alias("payload"),
-    ).unionByName(
-        requests.where(F.col("error").isNotNull()).select(
-            F.lit("request").alias("source"),
-            "delivery_id",
-            F.lit(None).cast("int").alias("kafka_partition"),
-            F.lit(None).cast("bigint").alias("kafka_offset"),
-            "arrived_at",
-            "error",
-            F.col("body").alias("payload"),
-        )
-    )
-    return valid_updates.unionByName(valid_requests), invalid
-
-
-def keyed_outputs(keyed: DataFrame) -> DataFrame:
-    """Run the per-key state machine over the merged event stream."""
-    return keyed.groupBy("number").applyInPandasWithState(
-        keyed_state.apply_events,
-        keyed_state.OUTPUT_SCHEMA,
-        keyed_state.STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
-def reply_rows(outputs: DataFrame) -> DataFrame:
-    """Answered requests with their reply text and outcome."""
-    req = outputs.where(F.col("kind") == "request")
-    value = replies.enriched_reply(
-        arithmetic.sum_int64(F.col("number"), F.col("num2")), F.col("number"), F.col("corr_id"), F.col("guid")
-    )
-    return req.select(
-        "delivery_id",
-        value.alias("value"),
-        "number",
-        _micros_to_ts("arrived_us").alias("arrived_at"),
-        "hit",
-        "guid",
-        "corr_id",
-        _micros_to_ts("update_arrived_us").alias("update_arrived_at"),
-    )
-
-
-def audit_rows(outputs: DataFrame) -> DataFrame:
-    """Update, search and (on a hit) response rows of one micro-batch."""
-
-    def null(t):
-        return F.lit(None).cast(t)
-
-    at = _micros_to_ts("arrived_us").alias("arrived_at")
-    stored = outputs.where(F.col("kind") == "update").select(
-        F.lit("update").alias("kind"), at, null("bigint").alias("delivery_id"), "kafka_partition", "kafka_offset",
-        "number", null("string").alias("corr_id"), "guid",
-    )
-    req = outputs.where(F.col("kind") == "request")
-    searches = req.select(
-        F.lit("search").alias("kind"), at, "delivery_id", null("int").alias("kafka_partition"),
-        null("bigint").alias("kafka_offset"), "number", "corr_id", null("string").alias("guid"),
-    )
-    responses = req.where(F.col("hit")).select(
-        F.lit("response").alias("kind"), at, "delivery_id", null("int").alias("kafka_partition"),
-        null("bigint").alias("kafka_offset"), null("bigint").alias("number"), "corr_id", "guid",
-    )
-    return stored.unionByName(searches).unionByName(responses)
+    updates = typed(decode.decode_updates(topic), UPDATE_SIDE, "value", "kafka_partition", "kafka_offset", "number", "guid")
+    requests = typed(decode.decode_requests(deliveries), REQUEST_SIDE, "body", "delivery_id", "redelivered", "num1", "num2", "corr_id")
+    return updates.unionByName(requests, allowMissingColumns=True)
 
 
 def start(
@@ -149,65 +50,76 @@ def start(
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    state_partitions: int | None = None,
-    decode_partitions: int | None = None,
+    initial: DataFrame | None = None,
+    seen: DataFrame | None = None,
+    fail_fast: bool = False,
+    reply_queue: dict | None = None,
 ):
-    """Start the streaming enrich job; returns the two ``StreamingQuery`` objects (replies, quarantine).
-
-    ``topic`` and ``deliveries`` are streaming DataFrames of landed rows
-    (schemas of :mod:`streamenrich.schemas`). ``state_partitions`` fixes the
-    number of state-store partitions when the checkpoint is first created
-    (default: the cluster's parallelism). ``decode_partitions`` spreads
-    decoding when micro-batches arrive as few large files.
+    """Start the streaming enrich job over streams of landed rows; returns its ``StreamingQuery``.
+
+    A new checkpoint starts from the key state ``initial`` (``number, guid,
+    updated_at``) and the topic positions ``seen`` (``kafka_partition,
+    max_offset``) of an earlier run, by default from none. With ``fail_fast``
+    the job answers what came before the first invalid message and then stops
+    with an error that names it. ``reply_queue`` holds connection options of
+    :func:`streamenrich.sources.queue.publish`; replies are then also sent there,
+    again if the job fails between sending a micro-batch and noting it as sent.
     """
-    session.prepare(topic.sparkSession)
-    keyed, invalid = events(topic, deliveries, decode_partitions)
-    applied = keyed_outputs(keyed)
-    invalid_cols = invalid.columns
+    spark = session.prepare(topic.sparkSession)
+    keys = state_table.StateTable(spark, os.path.join(checkpoint_dir, "keys"))
+    offsets = dedup.SeenOffsets(spark, os.path.join(checkpoint_dir, "offsets-seen"))
+    # Version 1 of both tables is the starting point; micro-batch n writes version n + 2.
+    if initial is not None:
+        keys.initialize(initial)
+    if seen is not None:
+        offsets.write(seen, 1)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        name = f"batch={batch_id}"
-        answered = reply_rows(batch)
-        spark = batch.sparkSession
-        publish_once(
-            spark, answered.select("delivery_id", "value").write.parquet, os.path.join(out_dir, "replies", name)
-        )
-        publish_once(spark, answered.drop("value").write.parquet, os.path.join(out_dir, "answers", name))
-        publish_once(spark, audit_rows(batch).write.parquet, os.path.join(out_dir, "audit", name))
-        batch.unpersist()
-
-    # Invalid messages leave through their own sink; they never reach the state.
-    quarantine = (
-        invalid.select(*invalid_cols)
-        .writeStream.format("parquet")
-        .option("path", os.path.join(out_dir, "quarantine"))
-        .option("checkpointLocation", os.path.join(checkpoint_dir, "quarantine"))
-    )
-    main = applied.writeStream.foreachBatch(write_batch).option("checkpointLocation", os.path.join(checkpoint_dir, "replies"))
+        version = batch_id + 2
+
+        def write(rows: DataFrame, kind: str, by: tuple[str, ...] = ()) -> DataFrame:
+            path = os.path.join(out_dir, kind, f"batch={batch_id}")
+            outputs.publish_once(spark, rows.write.partitionBy(*by).parquet, path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        rows = write(batch, "messages", ("side", "valid"))
+        write(rows.where(~F.col("valid")).select(source_name(), *MESSAGE_ID, "payload"), "quarantine")
+        known = offsets.before(version)
+        topic_rows, requests = rows.where(F.col("side") == UPDATE_SIDE), rows.where(F.col("side") == REQUEST_SIDE)
+        records = dedup.unseen(topic_rows, known)
+        stop = None
+        if fail_fast:
+            invalid = records.select(*requests.columns).unionByName(requests).where(~F.col("valid"))
+            stop = failfast.first_invalid(invalid, enrich.MESSAGE_ORDER, [])
+        in_time = F.col("valid") & failfast.before(enrich.MESSAGE_ORDER, stop)
+        updates, requests = records.where(in_time), requests.where(in_time)
+
+        asked = requests.select(F.col("num1").alias("number")).distinct()
+        held = keys.read(version - 1).join(asked, "number", "left_semi").withColumnRenamed("updated_at", "arrived_at")
+        answers = write(enrich.answer(updates, requests, initial=held), "answers")
+        replies = write(answers.select("delivery_id", "value"), "replies")
+        write(reports.audit_rows(updates, answers), "audit")
+        if reply_queue is not None and not outputs.exists(spark, os.path.join(out_dir, "sent", f"batch={batch_id}")):
+            queue.publish(replies, **reply_queue)
+            write(replies.agg(F.count("value").alias("replies")), "sent")
+        if stop is not None:
+            raise failfast.JobStopped("update" if stop["side"] == UPDATE_SIDE else "request", stop, os.path.join(out_dir, "replies"))
+        keys.merge_updates(updates, version)
+        offsets.write(dedup.highest_offsets(topic_rows, known), version)
+
+    decoded = messages(topic, deliveries)
+    writer = decoded.writeStream.foreachBatch(write_batch).option("checkpointLocation", os.path.join(checkpoint_dir, "query"))
     if available_now:
-        quarantine = quarantine.trigger(availableNow=True)
-        main = main.trigger(availableNow=True)
-    spark = topic.sparkSession
-    with session.shuffle_partitions(spark, state_partitions):
-        q_quarantine = quarantine.start()
-        q_main = main.start()
-    return q_main, q_quarantine
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
-def run_until_done(
-    spark: SparkSession,
-    topic: DataFrame,
-    deliveries: DataFrame,
-    out_dir: str,
-    checkpoint_dir: str,
-    decode_partitions: int | None = None,
-):
-    """Process everything available now, then stop (one restartable run)."""
-    session.prepare(spark)
-    q_main, q_quarantine = start(
-        topic, deliveries, out_dir, checkpoint_dir, available_now=True, decode_partitions=decode_partitions
-    )
-    q_main.awaitTermination()
-    q_quarantine.awaitTermination()
-    return q_main
+def source_name() -> F.Column:
+    return F.when(F.col("side") == UPDATE_SIDE, "update").otherwise("request").alias("source")
+
+
+def run_until_done(spark: SparkSession, topic: DataFrame, deliveries: DataFrame, out_dir: str, checkpoint_dir: str, **options):
+    """Process everything available now, then stop (one restartable run); ``options`` as for :func:`start`."""
+    query = start(topic, deliveries, out_dir, checkpoint_dir, **options)
+    query.awaitTermination()
+    return query

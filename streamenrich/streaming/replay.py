@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich import session
+from streamenrich.operators.state_table import StateTable
 from streamenrich.plans.ingest import spread
 from streamenrich.sources import landed, outputs
 from streamenrich.streaming import enrich, sum as sum_stream, tables
@@ -70,14 +71,14 @@ def replay_sum(spark: SparkSession, folder: str, window: str = BY_DAY) -> str:
     return work
 
 
-def replay_table(spark: SparkSession, folder: str, name: str, start: Callable, schema: str) -> DataFrame:
-    """Run a job that keeps a result table over all windows of one input; return the table."""
+def replay_table(spark: SparkSession, folder: str, name: str, start: Callable) -> str:
+    """Run a job that keeps a result table over all windows of one input; return the table's folder."""
     session.prepare(spark)
     work = session.work_dir(spark, f"{name}-replay")
     table = os.path.join(work, "table")
     for _ in windows(spark, folder, [name], work):
         start(stream(spark, work, name), table, os.path.join(work, "checkpoint")).awaitTermination()
-    return tables.read_latest(spark, table, schema)
+    return table
 
 
 def enrich_job_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,9 +125,10 @@ def processing_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Latest value per key, kept by a streaming job over the update topic."""
-    return replay_table(spark, folder, "topic_updates", tables.start_upsert_latest, tables.STATE_DDL)
+    return StateTable(spark, replay_table(spark, folder, "topic_updates", tables.start_upsert_latest)).read()
 
 
 def requests_per_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries and valid requests per minute, kept by a streaming job over the request queue."""
-    return replay_table(spark, folder, "request_deliveries", tables.start_request_counts, tables.COUNTS_DDL)
+    table = replay_table(spark, folder, "request_deliveries", tables.start_request_counts)
+    return tables.read_latest(spark, table, tables.COUNTS_DDL)

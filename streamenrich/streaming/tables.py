@@ -1,12 +1,11 @@
 """Streaming queries that keep result tables up to date per micro-batch.
 
 * :func:`start_upsert_latest` keeps the latest value per key from the update
-  topic, with the same per-key state machine as the enrich job (so replays
-  of a record change nothing), and merges each micro-batch's changed keys
-  into a versioned state table.
+  topic: each micro-batch's changed keys go into a versioned state table, and
+  replays of a record change nothing.
 * :func:`start_request_counts` counts deliveries and valid requests per
-  minute with a watermarked streaming aggregation; each micro-batch's
-  updated minutes are merged into a versioned result table.
+  minute with a streaming aggregation; each micro-batch's updated minutes
+  are merged into a versioned result table.
 * :func:`start_answer_totals` keeps running totals of replies, hits and
   misses over the enrich job's answers.
 
@@ -20,93 +19,49 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from streamenrich import session
-from streamenrich.operators import decode, state_table
+from streamenrich.operators import decode, dedup, state_table
 from streamenrich.sources import outputs
-from streamenrich.streaming import keyed_state
 
 
 def _versioned_merge(spark: SparkSession, root: str, batch_id: int, changed: DataFrame, key: list[str]) -> None:
     """Write version ``batch_id`` of the table: the previous version with ``changed`` rows replacing theirs."""
-    target = os.path.join(root, f"version={batch_id:012d}")
-    previous = _latest_version(spark, root, before=batch_id)
-    if previous is None:
-        merged = changed
-    else:
-        old = spark.read.parquet(previous)
-        merged = old.join(changed.select(*key), key, "left_anti").unionByName(changed)
-    outputs.publish_once(spark, merged.write.parquet, target)
-
-
-def _latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    best = None
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if not name.startswith("version=") or not fs.exists(status.getPath().suffix("/_SUCCESS")):
-            continue
-        number = int(name.split("=", 1)[1])
-        if before is not None and number >= before:
-            continue
-        if best is None or number > best[0]:
-            best = (number, status.getPath().toString())
-    return best[1] if best else None
+    previous = outputs.newest(spark, root, before=batch_id)
+    changed = changed.persist()
+    merged = changed
+    if previous is not None:
+        merged = spark.read.parquet(previous).join(changed.select(*key), key, "left_anti").unionByName(changed)
+    outputs.publish_once(spark, merged.write.parquet, os.path.join(root, f"version={batch_id}"))
+    changed.unpersist()
 
 
 def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The newest complete version of a result table, or an empty table."""
-    path = _latest_version(spark, root)
-    if path is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    """The newest version of a result table, or an empty table."""
+    path = outputs.newest(spark, root)
+    return spark.read.parquet(path) if path else spark.createDataFrame([], schema)
 
 
 def start_upsert_latest(topic: DataFrame, table_root: str, checkpoint_dir: str, available_now: bool = True):
-    """Maintain ``number, guid, updated_at`` for every key of the update topic."""
-    spark = topic.sparkSession
+    """Maintain ``number, guid, updated_at`` for every key of the update topic as a state table under ``table_root``."""
+    spark = session.prepare(topic.sparkSession)
+    table = state_table.StateTable(spark, table_root)
+    offsets = dedup.SeenOffsets(spark, os.path.join(checkpoint_dir, "offsets-seen"))
     updates = decode.decode_updates(topic).where(F.col("error").isNull())
-    keyed = updates.select(
-        "number",
-        F.lit(keyed_state.UPDATE_SIDE).alias("side"),
-        F.unix_micros("arrived_at").alias("arrived_us"),
-        "kafka_partition",
-        "kafka_offset",
-        F.lit(keyed_state.NO_ID).cast("bigint").alias("delivery_id"),
-        "guid",
-        F.lit(0).cast("bigint").alias("num2"),
-        F.lit(None).cast("string").alias("corr_id"),
-    )
-    applied = keyed.groupBy("number").applyInPandasWithState(
-        keyed_state.apply_events,
-        keyed_state.OUTPUT_SCHEMA,
-        keyed_state.STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    updates = updates.select("kafka_partition", "kafka_offset", "arrived_at", "number", "guid")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = state_table.latest_per_key(
-            batch.select(
-                "number",
-                "guid",
-                F.timestamp_micros("arrived_us").alias("arrived_at"),
-                "kafka_partition",
-                "kafka_offset",
-            )
-        ).select("number", "guid", "updated_at")
-        _versioned_merge(spark, table_root, batch_id, latest, ["number"])
-
-    writer = applied.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+        version = batch_id + 1
+        batch = batch.persist()
+        known = offsets.before(version)
+        table.merge_updates(dedup.unseen(batch, known), version)
+        offsets.write(dedup.highest_offsets(batch, known), version)
+        batch.unpersist()
+
+    writer = updates.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with session.shuffle_partitions(spark, None):
-        return writer.start()
+    return writer.start()
 
 
 def start_request_counts(
@@ -154,7 +109,6 @@ def start_answer_totals(answers: DataFrame, table_root: str, checkpoint_dir: str
         return writer.start()
 
 
-STATE_DDL = "number bigint, guid string, updated_at timestamp"
 COUNTS_DDL = "minute timestamp, deliveries bigint, valid bigint"
 TOTALS_DDL = "replies bigint, hits bigint, misses bigint, null_hits bigint"
 

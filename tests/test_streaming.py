@@ -3,15 +3,17 @@ state and never repeat a reply, replays change nothing, misses keep no state."""
 
 from __future__ import annotations
 
-import glob
 import json
 import os
 import tempfile
 from datetime import datetime, timedelta
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from streamenrich import schemas
+from streamenrich.operators import state_table
 from streamenrich.plans import enrich, ingest
 from streamenrich.plans import sum as sum_jobs
 from streamenrich.sources import landed
@@ -101,7 +103,7 @@ def test_enrich_stream_equals_batch_across_a_restart(spark):
     audit = spark.read.parquet(os.path.join(work, "out", "audit", "batch=*"))
     kinds = {r["kind"]: r["n"] for r in audit.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert kinds == {"update": 5, "search": 9, "response": 6}
-    quarantine = spark.read.parquet(os.path.join(work, "out", "quarantine")).collect()
+    quarantine = spark.read.parquet(os.path.join(work, "out", "quarantine", "batch=*")).collect()
     assert sorted(r["error"] for r in quarantine) == ["malformed", "malformed"]
 
 
@@ -118,8 +120,26 @@ def test_keys_that_only_miss_keep_no_state(spark):
         os.path.join(work, "checkpoint"),
     )
     assert all(json.loads(v)["guid"] == "" for v in _stream_replies(spark, os.path.join(work, "out")).values())
-    state = spark.read.format("statestore").load(os.path.join(work, "checkpoint", "replies"))
-    assert state.count() == 0
+    assert state_table.StateTable(spark, os.path.join(work, "checkpoint", "keys")).read().count() == 0
+
+
+def test_strict_stream_answers_up_to_the_first_invalid_message(spark):
+    work = tempfile.mkdtemp(prefix="enrich-strict-")
+    for i in range(3):
+        _land(spark, os.path.join(work, "topic"), UPDATES[i], schemas.TOPIC_UPDATES, i)
+        _land(spark, os.path.join(work, "requests"), REQUESTS[i], schemas.REQUEST_DELIVERIES, i)
+    for _ in range(2):  # a restart stops at the same message and repeats no reply
+        with pytest.raises(StreamingQueryException, match="first invalid request message.*malformed"):
+            enrich_stream.run_until_done(
+                spark,
+                _stream(spark, os.path.join(work, "topic"), "topic_updates"),
+                _stream(spark, os.path.join(work, "requests"), "request_deliveries"),
+                os.path.join(work, "out"),
+                os.path.join(work, "checkpoint"),
+                fail_fast=True,
+            )
+    got = _stream_replies(spark, os.path.join(work, "out"))
+    assert sorted(got) == [1, 2, 3, 4, 5]
 
 
 def test_sum_stream_restart_neither_loses_nor_repeats(spark):
@@ -156,6 +176,5 @@ def test_upsert_stream_ignores_replays(spark):
         _stream(spark, folder, "topic_updates"), os.path.join(work, "state"), os.path.join(work, "checkpoint")
     )
     query.awaitTermination()
-    table = stream_tables.read_latest(spark, os.path.join(work, "state"), stream_tables.STATE_DDL)
+    table = state_table.StateTable(spark, os.path.join(work, "state")).read()
     assert sorted((r["number"], r["guid"]) for r in table.collect()) == [(7, "g3"), (8, None)]
-    assert glob.glob(os.path.join(work, "state", "version=*"))
