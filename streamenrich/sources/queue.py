@@ -3,11 +3,19 @@
 A queue cannot be replayed, while a Spark source must be able to re-read any
 micro-batch after a failure. :class:`QueueLandingSource` bridges the two:
 every micro-batch is an *epoch*; each of ``consumers`` input partitions of
-an epoch drains at most ``max_messages`` deliveries with its own connection,
-writes them as one file into the landing folder (write to a temporary name,
-then rename), and only then acknowledges them. A retried task finds the
-file and re-reads it instead of consuming again, so a delivery is
-acknowledged only after it is landed and is never lost by a task failure.
+an epoch drains at most ``max_messages`` deliveries with its own connection and
+lands them in the landing folder, from where a retried task re-reads them.
+
+``ack`` chooses when messages are acknowledged. ``"landed"`` (the default) waits
+until they are landed, so no failure loses one. ``"auto"`` acknowledges on
+delivery: a task that fails before landing loses what it had received.
+
+The landing folder needs a shared file system with atomic renames (a path or a
+URI). Every attempt of a task lands a folder of its own name, and only the first
+takes its place in the epoch; the others leave their messages unacknowledged, so
+the queue delivers them again in a later epoch. A restarted query continues with
+the epoch after the highest landed one; a new checkpoint first replays all that
+was landed before.
 
 The client library is imported lazily. ``client`` names a factory
 ``module:function`` (importable, or found in the folder ``client_path``) that receives the source options and returns an object
@@ -22,9 +30,9 @@ from __future__ import annotations
 
 import importlib
 import json
-import os
 import sys
 import time
+import uuid
 from datetime import datetime, timezone
 
 from pyspark import cloudpickle
@@ -36,6 +44,8 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+MAX_CONSUMERS, MAX_MESSAGES = 1 << 10, 1 << 20  # of an epoch; they leave 33 bits of a delivery id for the epoch
+
 SCHEMA = (
     "delivery_id bigint, arrived_at timestamp, consumer_tag string, redelivered boolean, "
     "correlation_id string, body binary"
@@ -66,12 +76,13 @@ class _AmqpClient:
         self.connection = pika.BlockingConnection(params)
         self.channel = self.connection.channel()
         self.queue = options["queue"]
+        self.auto_ack = options.get("ack") == "auto"
 
     def pending(self) -> int:
         return self.channel.queue_declare(queue=self.queue, passive=True).method.message_count
 
     def get(self):
-        method, props, body = self.channel.basic_get(self.queue, auto_ack=False)
+        method, props, body = self.channel.basic_get(self.queue, auto_ack=self.auto_ack)
         if method is None:
             return None
         return method.delivery_tag, body, method.redelivered, getattr(props, "correlation_id", None)
@@ -96,13 +107,31 @@ class _Epoch(InputPartition):
         self.consumer = consumer
 
 
+def file_system(path: str):
+    """The file system of a path or URI, and the path inside it."""
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(path)
+
+
 class QueueLandingReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.options = dict(options)
-        self.landing = self.options["landing"]
+        self.landing = self.options["landing"].rstrip("/")
         self.consumers = int(self.options.get("consumers", "1"))
         self.max_messages = int(self.options.get("max_messages", "10000"))
-        self.epoch = 0
+        if self.consumers > MAX_CONSUMERS or self.max_messages > MAX_MESSAGES:
+            raise ValueError(f"at most {MAX_CONSUMERS} consumers and {MAX_MESSAGES} max_messages")
+        if self.options.get("ack", "landed") not in ("landed", "auto"):
+            raise ValueError("ack is 'landed' or 'auto'")
+        self.epoch = self.next_epoch()
+
+    def next_epoch(self) -> int:
+        from pyarrow.fs import FileSelector
+
+        files, root = file_system(self.landing)
+        names = [info.base_name for info in files.get_file_info(FileSelector(root, allow_not_found=True))]
+        return max((int(name.removeprefix("epoch=")) + 1 for name in names if name.startswith("epoch=")), default=0)
 
     def initialOffset(self):
         return {"epoch": 0}
@@ -118,14 +147,19 @@ class QueueLandingReader(DataSourceStreamReader):
         return {"epoch": self.epoch}
 
     def partitions(self, start, end):
+        # After a restart the interrupted epoch is planned again before any new one.
+        self.epoch = max(self.epoch, end["epoch"])
         return [_Epoch(e, c) for e in range(start["epoch"], end["epoch"]) for c in range(self.consumers)]
 
     def read(self, partition: _Epoch):
-        path = os.path.join(self.landing, f"epoch={partition.epoch:012d}", f"consumer={partition.consumer}.jsonl")
-        if not os.path.exists(path):
-            land_batch(self.options, path, partition.epoch, partition.consumer, self.max_messages)
-        with open(path, encoding="utf-8") as handle:
-            for line in handle:
+        place = f"{self.landing}/epoch={partition.epoch:012d}/consumer={partition.consumer}"
+        if not landed_files(place):
+            land_batch(self.options, place, partition.epoch, partition.consumer, self.max_messages)
+        for path in landed_files(place):
+            files, _ = file_system(place)
+            with files.open_input_stream(path) as handle:
+                lines = handle.read().decode("utf-8").splitlines()
+            for line in lines:
                 rec = json.loads(line)
                 yield (
                     rec["delivery_id"],
@@ -137,43 +171,52 @@ class QueueLandingReader(DataSourceStreamReader):
                 )
 
     def commit(self, end):
-        """Nothing to do: deliveries were acknowledged when their file was landed."""
+        """Nothing to do: deliveries were acknowledged when they were landed, or before."""
+
 
+def landed_files(place: str) -> list[str]:
+    from pyarrow.fs import FileSelector, FileType
 
-def land_batch(options: dict, path: str, epoch: int, consumer: int, max_messages: int) -> int:
-    """Drain up to ``max_messages`` deliveries, land them as one file, then acknowledge them."""
+    files, root = file_system(place)
+    return [info.path for info in files.get_file_info(FileSelector(root, allow_not_found=True)) if info.type == FileType.File]
+
+
+def land_batch(options: dict, place: str, epoch: int, consumer: int, max_messages: int) -> bool:
+    """Drain up to ``max_messages`` deliveries and land them in ``place``; False if another attempt was first."""
     client = load_client(options)
     tag = f"{options.get('consumer_prefix', 'consumer')}-{consumer}"
-    records, last_tag = [], None
+    lines, last_tag = [], None
     try:
-        for _ in range(max_messages):
-            got = client.get()
-            if got is None:
-                break
-            delivery_tag, body, redelivered, correlation_id = got
-            now_us = int(time.time() * 1e6)
-            records.append(
-                {
-                    "delivery_id": epoch * 10**12 + consumer * 10**8 + len(records),
-                    "arrived_us": now_us,
-                    "consumer_tag": tag,
-                    "redelivered": bool(redelivered),
-                    "correlation_id": correlation_id,
-                    "body": bytes(body).hex(),
-                }
-            )
-            last_tag = delivery_tag
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        partial = path + ".landing"
-        with open(partial, "w", encoding="utf-8") as handle:
-            for rec in records:
-                handle.write(json.dumps(rec) + "\n")
-        os.replace(partial, path)
-        if last_tag is not None:
+        while len(lines) < max_messages and (got := client.get()) is not None:
+            last_tag, body, redelivered, correlation_id = got
+            record = {
+                "delivery_id": (epoch * MAX_CONSUMERS + consumer) * MAX_MESSAGES + len(lines),
+                "arrived_us": int(time.time() * 1e6),
+                "consumer_tag": tag,
+                "redelivered": bool(redelivered),
+                "correlation_id": correlation_id,
+                "body": bytes(body).hex(),
+            }
+            lines.append(json.dumps(record) + "\n")
+        files, target = file_system(place)
+        attempt = uuid.uuid4().hex
+        parent = target.rsplit("/", 1)[0]
+        own = f"{parent}/_attempt-{attempt}"
+        files.create_dir(own, recursive=True)
+        with files.open_output_stream(f"{own}/{attempt}.jsonl") as handle:
+            handle.write("".join(lines).encode("utf-8"))
+        try:
+            files.move(own, target)
+        except OSError:
+            if not landed_files(place):
+                raise
+        # Some file systems move a folder into an existing one instead of refusing.
+        first = f"{attempt}.jsonl" in {path.rsplit("/", 1)[1] for path in landed_files(place)}
+        if first and last_tag is not None and options.get("ack") != "auto":
             client.ack(last_tag, multiple=True)
     finally:
         client.close()
-    return len(records)
+    return first
 
 
 class QueueLandingSource(DataSource):

@@ -14,6 +14,8 @@ class StubQueue:
         self.landing = options.get("landing", self.dir)
         self.pending_path = os.path.join(self.dir, "pending.json")
         self.log = os.path.join(self.dir, "log.jsonl")
+        self.auto_ack = options.get("ack") == "auto"
+        self.unacknowledged = []
 
     def _load(self):
         with open(self.pending_path, encoding="utf-8") as handle:
@@ -30,17 +32,24 @@ class StubQueue:
         with open(self.pending_path, "w", encoding="utf-8") as handle:
             json.dump(items, handle)
         self._note({"event": "get", "tag": item["tag"]})
+        if not self.auto_ack:
+            self.unacknowledged.append(item)
         return item["tag"], item["body"].encode("utf-8"), item.get("redelivered", False), item.get("correlation_id")
 
     def ack(self, tag, multiple=False):
-        landed = [name for _, _, names in os.walk(self.landing) for name in names if name.endswith(".jsonl") and name.startswith("consumer=")]
+        landed = [name for _, _, names in os.walk(self.landing) for name in names if name.endswith(".jsonl") and name != "log.jsonl"]
+        self.unacknowledged = [item for item in self.unacknowledged if item["tag"] > tag]
         self._note({"event": "ack", "tag": tag, "multiple": multiple, "landed_files": len(landed)})
 
     def publish(self, body: bytes):
         self._note({"event": "publish", "body": body.decode("utf-8")})
 
     def close(self):
-        pass
+        """A closed connection gives its unacknowledged messages back to the queue."""
+        if self.unacknowledged:
+            items = [item | {"redelivered": True} for item in self.unacknowledged] + self._load()
+            with open(self.pending_path, "w", encoding="utf-8") as handle:
+                json.dump(items, handle)
 
     def _note(self, entry):
         with open(self.log, "a", encoding="utf-8") as handle:
