@@ -15,6 +15,7 @@ reaches; a task that is retried on another executor leaves no second copy.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 from array import array
@@ -26,17 +27,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamenrich.llm import simple8b
+from streamenrich.llm.bpe import byte_letters
 from streamenrich.llm.tables import stored, whole_text
 from streamenrich.llm.word_cache import WordCache
 
 FRAME_END = "\nframe.\n"
 FRAME_IDS = 1 << 19
 FILE_TEXT_BYTES = 32 << 20
+MAX_WORDS = 60_000  # more cost memory and save no time: the library is fast on rare words
 NULL_ID = np.uint64(1 << 63)
 
 
+@functools.lru_cache(1)
 def library_encoder(definition: str) -> WordCache:
-    """Encoding with the tokenizers library, without special tokens around the text."""
+    """Encoding with the tokenizers library, without special tokens around the text.
+
+    A Python worker keeps its encoder, with the words it has learnt, from task to task.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
     from tokenizers import Tokenizer
 
@@ -50,8 +57,19 @@ def library_encoder(definition: str) -> WordCache:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in found]
 
-    # An empty mark is found in every text, which is then encoded whole.
-    return WordCache(encode_all, added if by_word and not parts["normalizer"] else ("",))
+    if not by_word or parts["normalizer"]:
+        return WordCache(encode_all, ("",))  # an empty mark is found in every text, which is then encoded whole
+    letters, vocabulary = byte_letters(), parts["model"]["vocab"]
+    begins = np.zeros(1 + max(vocabulary.values()), bool)
+    begins[[number for token, number in vocabulary.items() if token[0] in (letters[ord(" ")], letters[ord("\n")])]] = True
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        """One text for all words; each begins at the token that holds its space or line break."""
+        ids = encode_all(["".join(words)])[0]
+        starts = (4 * np.flatnonzero(begins[np.frombuffer(ids, "<u4")])).tolist()
+        return [ids[start:end] for start, end in zip(starts, [*starts[1:], len(ids)])]
+
+    return WordCache(encode_all, added, encode_words, MAX_WORDS)
 
 
 def frame(doc_ids: list[int | None], ids: list[bytes]) -> bytes:

@@ -15,10 +15,21 @@ MAX_WORDS = 250_000
 
 
 class WordCache:
-    """``encode_all`` turns a list of texts into their ids, little-endian unsigned 32-bit."""
-
-    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], never_split: tuple[str, ...] = ()):
+    """``encode_all`` turns a list of texts into their ids, little-endian unsigned 32-bit.
+
+    ``encode_words`` may do the same faster for words that each start with their only space or line break.
+    """
+
+    def __init__(
+        self,
+        encode_all: Callable[[list[str]], list[bytes]],
+        never_split: tuple[str, ...] = (),
+        encode_words: Callable[[list[str]], list[bytes]] | None = None,
+        max_words: int = MAX_WORDS,
+    ):
+        self.max_words = max_words
         self.encode_all = encode_all
+        self.encode_words = encode_words or encode_all
         self.never_split = never_split  # strings with ids of their own, found before any splitting
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -29,24 +40,24 @@ class WordCache:
         if any(mark in text for mark in self.never_split) or first[-1:].isspace() or (words and not first):
             return self.encode_all([text])[0]
         known = self.known
-        ids = [known.get(word) for word in words]
-        if None in ids:
-            new = {word for word in words if word not in known}
+        new = set(words).difference(known)
+        if new:
             if any(not (visible := word.removeprefix("\n")) or visible[0].isspace() or visible[-1].isspace() for word in new):
                 return self.encode_all([text])[0]
-            if len(known) + 2 * len(new) > MAX_WORDS:
+            if len(known) + 2 * len(new) > self.max_words:
                 # Forget words not met since the last time; only speed depends on them.
                 self.older, self.known = known, {}
                 known, new = self.known, set(words)
-            known.update((word, self.older[word]) for word in new if word in self.older)
-            self._learn({word for word in new if word not in known})
-            ids = [known[word] for word in words]
-        return self.encode_all([first])[0] + b"".join(ids)
+            again = {word for word in new if word in self.older}
+            known.update((word, self.older[word]) for word in again)
+            self._learn(new - again)
+        return self.encode_all([first])[0] + b"".join(map(known.__getitem__, words))
 
     def _learn(self, new: set[str]) -> None:
-        pointed = {word for word in new if word[-1] in self.points and word[-2:-1].isalpha()}
-        stems = list((new - pointed) | {stem for word in pointed if (stem := word[:-1]) not in self.known})
-        spaced = [stem if stem[0] == "\n" else " " + stem for stem in stems]
-        self.known.update(zip(stems, self.encode_all(spaced), strict=True))
+        pointed = {word for word in new if word[-1] in ",." and word[-2:-1].isalpha()}
+        stems = list((new - pointed).union({word[:-1] for word in pointed}.difference(self.known)))
+        if stems:
+            spaced = [stem if stem[0] == "\n" else " " + stem for stem in stems]
+            self.known.update(zip(stems, self.encode_words(spaced), strict=True))
         for word in pointed:
             self.known[word] = self.known[word[:-1]] + self.points[word[-1]]
