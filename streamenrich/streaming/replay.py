@@ -9,14 +9,17 @@ sort of a whole window and may be stopped between windows.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Callable, Iterator
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich import session
 from streamenrich.operators.state_table import StateTable
+from streamenrich.plans import failfast
 from streamenrich.plans.ingest import spread
 from streamenrich.sources import landed, outputs
 from streamenrich.streaming import enrich, sum as sum_stream, tables
@@ -108,6 +111,30 @@ def hit_miss_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_latest(spark, os.path.join(work, "totals"), tables.TOTALS_DDL)
 
 
+def replies_until_stopped(spark: SparkSession, folder: str, names: list[str], run: Callable) -> DataFrame:
+    """Run a strict job over all windows until an invalid message stops it; return the replies it wrote."""
+    work = session.work_dir(spark, "strict-replay")
+    for _ in windows(spark, folder, names, work):
+        inputs = [stream(spark, work, name) for name in names]
+        try:
+            run(spark, *inputs, os.path.join(work, "out"), os.path.join(work, "checkpoint"), fail_fast=True)
+        except StreamingQueryException as error:
+            if failfast.JobStopped.__name__ not in str(error):
+                raise
+            logging.getLogger(__name__).warning("%s", error)
+            break
+    return batches(spark, work, "replies")
+
+
+def stream_fail_fast(spark: SparkSession, folder: str) -> DataFrame:
+    """What both streaming jobs answer before each stops at its first invalid message."""
+    session.prepare(spark)
+    enriched = replies_until_stopped(spark, folder, ["topic_updates", "request_deliveries"], enrich.run_until_done)
+    added = replies_until_stopped(spark, folder, ["sum_deliveries"], sum_stream.run_until_done)
+    named = [rows.select(F.lit(name).alias("service"), "delivery_id", "value") for name, rows in (("enrich", enriched), ("sum", added))]
+    return named[0].unionByName(named[1])
+
+
 def sum_job_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Replies of the streaming adding job, one micro-batch per day of arrival."""
     return batches(spark, replay_sum(spark, folder), "replies")

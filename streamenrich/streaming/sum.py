@@ -18,17 +18,23 @@ from pyspark.sql import functions as F
 
 from streamenrich import session
 from streamenrich.operators import decode
-from streamenrich.plans import sum as sum_jobs
+from streamenrich.plans import failfast, sum as sum_jobs
 from streamenrich.sources import outputs
 
 
 def start(
-    deliveries: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True, decode_partitions: int | None = None
+    deliveries: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    decode_partitions: int | None = None,
+    fail_fast: bool = False,
 ):
     """Start the streaming adding job over a stream of landed deliveries.
 
     ``decode_partitions`` spreads decoding when micro-batches arrive as few
-    large files.
+    large files. With ``fail_fast`` the job answers what came before the first
+    invalid delivery and then stops with an error that names it.
     """
     spark = session.prepare(deliveries.sparkSession)
     if decode_partitions:
@@ -39,10 +45,14 @@ def start(
         started = time.monotonic()
         batch = batch.persist()
         name = f"batch={batch_id}"
-        valid = batch.where(F.col("error").isNull())
+        stop = failfast.first_invalid(batch, sum_jobs.ORDER, []) if fail_fast else None
+        valid = batch.where(F.col("error").isNull() & failfast.before(sum_jobs.ORDER, stop))
         outputs.publish_once(spark, sum_jobs.answer(valid).write.parquet, os.path.join(out_dir, "replies", name))
         quarantine = batch.where(F.col("error").isNotNull()).select("delivery_id", "arrived_at", "error", "body")
         outputs.publish_once(spark, quarantine.write.parquet, os.path.join(out_dir, "quarantine", name))
+        if stop is not None:
+            batch.unpersist()
+            raise failfast.JobStopped("sum", stop, os.path.join(out_dir, "replies"))
         stats = batch.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("error").isNull()).alias("replies"),
@@ -63,9 +73,14 @@ def start(
 
 
 def run_until_done(
-    spark: SparkSession, deliveries: DataFrame, out_dir: str, checkpoint_dir: str, decode_partitions: int | None = None
+    spark: SparkSession,
+    deliveries: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    decode_partitions: int | None = None,
+    fail_fast: bool = False,
 ):
     session.prepare(spark)
-    query = start(deliveries, out_dir, checkpoint_dir, available_now=True, decode_partitions=decode_partitions)
+    query = start(deliveries, out_dir, checkpoint_dir, decode_partitions=decode_partitions, fail_fast=fail_fast)
     query.awaitTermination()
     return query

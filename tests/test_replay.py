@@ -41,3 +41,9 @@ def test_replayed_adding_job_equals_batch(spark, small):
 
 def test_restarted_enrich_job_equals_batch(spark, small):
     assert replies(replay.resume_enrichment(spark, small)) == replies(enrich.enrich_job_batch(spark, small))
+
+
+def test_strict_streams_answer_what_strict_batch_jobs_answer(spark, small):
+    got = sorted(tuple(row) for row in replay.stream_fail_fast(spark, small).collect())
+    want = [("enrich", *row) for row in replies(enrich.enrich_job_fail_fast(spark, small))]
+    assert got == want + [("sum", *row) for row in replies(sum_jobs.sum_job_fail_fast(spark, small))]
