@@ -8,6 +8,7 @@ depends on its own delivery only, so the plan has no shuffle at all.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +33,17 @@ def write_replies(answers: DataFrame, out_dir: str) -> str:
 
 
 def run_batch(spark: SparkSession, tables_dir: str, work: str) -> str:
-    """Ingest with quarantine, answer, and write the reply folder."""
+    """Ingest with quarantine, answer, and write the reply folder and the run's row counts and processing time."""
     session.prepare(spark)
+    started = time.monotonic()
     path = ingest.ingest_sum_requests(spark, tables_dir, work)
-    return write_replies(answer(ingest.valid_rows(spark, path)), work)
+    written = write_replies(answer(ingest.valid_rows(spark, path)), work)
+    elapsed = int((time.monotonic() - started) * 1000)
+    counts = spark.read.parquet(path).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("status") == ingest.VALID).alias("replies")
+    )
+    counts.withColumn("duration_ms", F.lit(elapsed).cast("bigint")).write.parquet(os.path.join(work, "metrics"))
+    return written
 
 
 def run_fail_fast(spark: SparkSession, tables_dir: str, work: str) -> str:

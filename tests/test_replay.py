@@ -47,3 +47,10 @@ def test_strict_streams_answer_what_strict_batch_jobs_answer(spark, small):
     got = sorted(tuple(row) for row in replay.stream_fail_fast(spark, small).collect())
     want = [("enrich", *row) for row in replies(enrich.enrich_job_fail_fast(spark, small))]
     assert got == want + [("sum", *row) for row in replies(sum_jobs.sum_job_fail_fast(spark, small))]
+
+
+def test_batch_adding_job_records_its_processing_time(spark, small):
+    work = tempfile.mkdtemp(prefix="sum-batch-") + "/run"
+    answered = spark.read.parquet(sum_jobs.run_batch(spark, small, work)).count()
+    rows, written, duration = spark.read.parquet(os.path.join(work, "metrics")).first()
+    assert (rows, written) == (landed.sum_deliveries(spark, small).count(), answered) and duration > 0
