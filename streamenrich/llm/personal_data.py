@@ -1,10 +1,11 @@
 """Personal data in texts: weak labelers vote, and their agreement trains a span classifier.
 
 E-mail addresses, IP addresses, card and phone numbers in their strict forms
-are always reported. Looser candidates (national phone numbers, long numbers
-with a wrong check digit, written-out addresses) are judged by four labelers:
-the strict pattern, lists of known prefixes and endings, the words before the
-span, and its neighbouring characters. Expectation-maximisation over the
+are always reported. Looser candidates (national phone numbers, written-out
+e-mail addresses, card numbers and IP addresses with more numbers beside them)
+are judged by four labelers: the strict pattern, lists of known prefixes and
+endings, the words before the span, and its neighbouring characters. Matches of
+a strict pattern with invalid numbers are judged too, but only to train on. Expectation-maximisation over the
 counted vote patterns estimates how reliable each labeler is; the resulting
 soft labels train a naive Bayes classifier on votes and shape, which decides
 on the loose candidates. Everything runs as built-in column functions; only
@@ -35,6 +36,9 @@ SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": CARD, "phone": "+
 NATIONAL = r"(?<![0-9+.(-])\(?[2-9][0-9]{2}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])"
 WRITTEN_OUT = r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{2,64} ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,63}\.[A-Za-z]{2,10}"
 LOOSE = f"{NATIONAL}|{WRITTEN_OUT}"
+# Numbers with enough digits after them for a card, and the first of four numbers that follow others and a dot.
+CARD_START = r"(?<![0-9])[0-9](?=(?:[ -]?+[0-9]){13})"
+IP_START = r"(?<=[0-9]\.)[0-9]++(?=\.[0-9]++\.[0-9]++\.[0-9])"
 
 # Endings of addresses, issuer and country prefixes that real data starts or ends with.
 KNOWN = {
@@ -84,6 +88,26 @@ def passes(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def inner_cards(run: Column) -> Column:
+    """Valid card numbers among the numbers of a longer run of digits, such as one before an expiry date."""
+    def starting(first: Column) -> Column:
+        ahead = F.substring(run["value"], first["start"] + 1, F.lit(39))  # 20 digits and the characters between them
+        values = F.array(*(F.regexp_extract(ahead, f"^[0-9](?:[ -]?+[0-9]){{{n - 1}}}(?![0-9])", 0) for n in range(14, 20)))
+        start = run["start"] + first["start"]
+        return F.transform(F.filter(values, lambda value: passes("card", value)), lambda value: F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value")))
+
+    return F.flatten(F.transform(located(run["value"], CARD_START), starting))
+
+
+def inner_ips(text: Column) -> Column:
+    """Valid IP addresses that follow other numbers and a dot."""
+    def starting(first: Column) -> Column:
+        value = F.regexp_extract(F.substring(text, first["start"] + 1, F.lit(64)), IP, 0)
+        return F.struct(first["start"].alias("start"), (first["start"] + F.length(value)).alias("end"), value.alias("value"))
+
+    return F.filter(F.transform(located(text, IP_START), starting), lambda span: passes("ip", span["value"]))
+
+
 def candidates(text: Column) -> Column:
     """All spans worth judging: start, end, kind, whether the strict form holds, votes and shape."""
     none = F.array().cast("array<struct<start: int, end: int, kind: string, strict: boolean, votes: array<int>, shape: string>>")
@@ -111,8 +135,13 @@ def candidates(text: Column) -> Column:
         known = F.when(kind == "phone", span["value"].rlike(KNOWN["phone"])).otherwise(span["value"].rlike(KNOWN["email"]))
         return judged(span, kind, F.lit(False), known, F.lit(0))
 
+    def inner(kind: str, sign: str, spans: Column) -> Column:
+        return F.when(text.rlike(sign), F.transform(spans, lambda span: judged(span, F.lit(kind), F.lit(False), span["value"].rlike(KNOWN[kind]), F.lit(0)))).otherwise(none)
+
     others = F.when(text.rlike(LOOSE), F.transform(located(text, LOOSE), loose)).otherwise(none)
-    return F.concat(*map(of_kind, KINDS), others)
+    failed = F.filter(located(text, CARD), lambda run: ~passes("card", run["value"]))
+    cards = inner("card", CARD, F.flatten(F.transform(failed, inner_cards)))
+    return F.concat(*map(of_kind, KINDS), others, cards, inner("ip", IP_START, inner_ips(text)))
 
 
 def soft_labels(spans: DataFrame) -> DataFrame:
@@ -202,9 +231,12 @@ def find(docs: DataFrame) -> DataFrame:
         return F.transform(ranked, lambda span: F.struct(span["start"], span["kind"], span["end"]))
 
     base = F.filter("found", lambda span: span["strict"])
-    apart = lambda span: ~F.exists("base", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
+    apart = lambda span, others: ~F.exists(others, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
     # Matches of a strict pattern with invalid numbers only teach the classifier.
-    added = F.filter("found", lambda span: (span["votes"][0] == 0) & apart(span) & (odds(span) > 1))
+    added = F.filter("found", lambda span: (span["votes"][0] == 0) & apart(span, F.col("base")) & (odds(span) > 1))
+    # Of candidates that overlap, the likeliest is added.
+    likeliest = F.transform(F.array_sort(F.transform(added, lambda span: F.struct((-odds(span)).alias("rank"), span.alias("span")))), lambda one: one["span"])
+    added = F.aggregate(likeliest, F.filter("found", lambda _: F.lit(False)), lambda taken, span: F.when(apart(span, taken), F.concat(taken, F.array(span))).otherwise(taken))
     rows = rows.withColumn("base", base)
     return rows.select("doc_id", "text_key", ordered(F.col("base")).alias("base"), ordered(F.concat("base", added)).alias("spans"))
 

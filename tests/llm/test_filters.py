@@ -89,6 +89,18 @@ def test_base_spans_stay_and_good_candidates_join_them(found):
     assert found[17].spans == "phone:5:19,phone:23:35"
 
 
+def test_cards_and_addresses_beside_other_numbers(spark):
+    # Made-up card numbers and addresses.
+    texts = {
+        "card 4111 1111 1111 1111 12/27": "card <card> 12/27", "card 4111 1111 1111 1111 123": "card <card> 123", "pay 12 5500-0000-0000-0004 now": "pay 12 <card> now",
+        "4111 1111 1111 1111 5500 0000 0000 0004": "<card> <card>", "contact 2024.192.168.1.10": "contact 2024.<ip>", "order 41111111111111111111111111": None, "1 " * 5_000: None,
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = docs.join(personal_data.find(docs), "doc_id").select("text", F.size("base").alias("base"), personal_data.masked(F.col("text"), F.col("spans")).alias("masked"))
+    got = {row.text: (row.base, row.masked) for row in rows.collect()}
+    assert got == {text: (0, masked or text) for text, masked in texts.items()}
+
+
 def test_masking_hides_every_span(found):
     assert found[2].masked == "write to <email> now"
     assert found[19].masked == "😀 <card> <phone> <email>"  # the phone form reaches over the address after it
