@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import textwrap
 
 import numpy as np
 import pytest
@@ -101,6 +102,18 @@ def test_license_blocks(spark):
     assert licenses.scan(docs.limit(0)).count() == 0
 
 
+def test_wrapped_and_neighbouring_licenses(spark):
+    # Made-up documents around real notice wordings.
+    wrapped = {name: "\n".join(" * " + line for line in textwrap.wrap(licenses.TEMPLATES[name], 76)) for name in ("MIT text", "BSD text", "Apache-2.0 header")}
+    texts = [f"/*\n{text}\n */\ncode" for text in wrapped.values()]
+    texts += ["Licensed under CC BY 4.0.\nReleased under the MIT License.\nAll rights\nreserved.", "prose " * 5_000 + "\n" + wrapped["BSD text"], wrapped["MIT text"].replace("free of charge", "for a fee of 3")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((row.doc_id, row.first_line, row.last_line, row.license) for row in licenses.scan(docs).collect() if row.confirmed)
+    ends = [text.count("\n") + 1 for text in wrapped.values()]
+    assert got[:3] == [(i, 1, end, name) for i, (name, end) in enumerate(zip(wrapped, ends))]
+    assert got[3:] == [(3, 0, 0, "CC-BY-4.0"), (3, 1, 1, "MIT"), (3, 2, 3, "all rights reserved"), (4, 1, ends[1], "BSD text")]
+
+
 @pytest.mark.parametrize("tables", ["odd", "sf0.001"])
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, data_root, tables):
     folder = os.path.join(data_root, tables)
