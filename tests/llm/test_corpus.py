@@ -36,6 +36,25 @@ def test_neighbours_when_all_buckets_are_probed(spark):
     assert neighbours.nearest(rows.limit(0), F.lit(True), 7).count() == 0
 
 
+def test_few_vectors_are_all_neighbours(spark):
+    rng = np.random.default_rng(3)
+    vectors = {i: rng.standard_normal(6).tolist() for i in range(15)}
+    rows = spark.createDataFrame([*vectors.items()], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(rows, F.col("vec_id") < 5, 20).orderBy("query_id", "rank").collect()
+    assert [tuple(r)[:3] for r in got] == [w[:3] for w in _exact(vectors, vectors, range(5), 20)]
+
+
+def test_one_long_vector_hides_no_neighbours(spark):
+    rng = np.random.default_rng(4)
+    vectors = {i: (v / np.linalg.norm(v)).tolist() for i, v in enumerate(rng.standard_normal((2_000, 16)))}
+    vectors[7] = [1000 * x for x in vectors[7]]
+    rows = spark.createDataFrame([*vectors.items()], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(rows, F.col("vec_id") % 100 == 0, 10).collect()
+    want = _exact(vectors, vectors, range(0, 2_000, 100), 10)
+    assert len(got) == len(want)
+    assert len({(r.query_id, r.vec_id) for r in got} & {(q, i) for q, _, i, _ in want}) >= 0.9 * len(want)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_neighbour_recall(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
