@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from streamenrich.llm.tables import stored, text_key, whole_text
 
-TRAINING_ROWS = 4_000
+TRAINING_ROWS = 4_000  # of each language, about
 TRIPLES = 1 << 14
 TEXT_WEIGHT = 60  # letter triples that a whole text counts for, as neighbours are not independent
 SMOOTHING = 20.0  # rows that a wider level counts for against a narrower one
@@ -37,13 +37,19 @@ def triples(text: str) -> np.ndarray:
 
 
 def trained(rows: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages and the log-likelihood of each triple, from at most ``TRAINING_ROWS`` rows (doc_id, text, declared)."""
-    labelled = rows.filter("declared is not null and text <> ''")
-    # A hash picks about twice the rows before they are ordered, so one task never gathers more.
-    share = min(1.0, 2 * TRAINING_ROWS / max(1, labelled.count()))
-    number = F.xxhash64("doc_id", "text")
-    drawn = labelled.filter(number <= min(int(share * 2**64) - 2**63, 2**63 - 1))
-    sample = drawn.orderBy(number, "declared").limit(TRAINING_ROWS).select("declared", "text")
+    """Every declared language and the log-likelihood of each triple, from ``rows`` (doc_id, text, declared).
+
+    Languages of up to ``TRAINING_ROWS`` rows are learnt from all of them, others from about as many, drawn by hash.
+    """
+    labelled = rows.filter("declared is not null and text <> ''").withColumn("number", F.xxhash64("doc_id", "text"))
+    counts = labelled.groupBy("declared").agg(F.count("*").alias("rows"), F.min("number").alias("least"))
+    last = F.when(F.col("rows") > TRAINING_ROWS, (TRAINING_ROWS / F.col("rows") * 2.0**64 - 2.0**63).cast("long")).otherwise(2**63 - 1)
+    # The least number is always drawn, also where a language has many copies of few rows.
+    counts = stored(counts.select("declared", "rows", F.greatest(last, "least").alias("last")), "language-rows")
+    sample = labelled.join(F.broadcast(counts.drop("rows")), "declared").filter("number <= last").select("declared", "text")
+    # Every task returns its own counts of all triples, so few tasks share the sample.
+    drawn = counts.agg(F.sum(F.least("rows", F.lit(TRAINING_ROWS)))).first()[0] or 0
+    sample = sample.repartition(1 + drawn // TRAINING_ROWS)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -108,6 +108,15 @@ def test_language_evidence_decides_short_texts(spark, data_root):
     assert language.identified(rows.limit(0)).count() == 0
 
 
+def test_rare_languages_are_known(spark):
+    # Made-up texts: two rows of one language among very many of another.
+    common = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("the house and the garden of the king "), "id").alias("text"), F.lit("en").alias("lang"))
+    rare = spark.createDataFrame([(-1, "talo ja kuninkaan puutarha joen rannalla", "fi"), (-2, "kuninkaan talo on joen rannalla", "fi")], common.schema)
+    docs = common.union(rare).withColumn("source", F.lit("web"))
+    got = language.identified(language.of_documents(docs)).groupBy("language").count().collect()
+    assert {row.language: row["count"] for row in got} == {"en": 60_000, "fi": 2}
+
+
 def test_license_blocks(spark):
     # Made-up documents around real notice wordings.
     mit = licenses.TEMPLATES["MIT text"]
