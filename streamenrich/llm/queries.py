@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich import session
-from streamenrich.llm import bpe, exact_dedup, language, licenses, neighbours, packing, personal_data, simhash, token_files, url_filter
+from streamenrich.llm import bpe, exact_dedup, infill, language, licenses, neighbours, packing, personal_data, simhash, token_files, toxicity, url_filter
 from streamenrich.llm.tables import read, stored, text_key, whole_text
 
 END_OF_DOCUMENT = 2
@@ -111,3 +111,23 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(docs: DataFrame) -> DataFrame:
     tokens = packing.token_count(whole_text("text"), tokenizer_file("byte_bpe_50k.tiktoken")).alias("n_tokens")
     return packing.packed(stored(docs.select("doc_id", text_key().alias("text_key"), tokens), "token-counts"))
+
+
+HELD_OUT = "coalesce(crc32(cast(doc_id as string)) % 5 = 0, true)"
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learnt from the labels of four fifths of them."""
+    learnt = read(spark, folder, "labels").select("doc_id", "toxic").filter(f"not {HELD_OUT}")
+    found = toxicity.scored(read(spark, folder, "documents"), learnt)
+    return found.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+INFILL_SEED, INFILL_PERCENT, SUFFIX_FIRST_PERCENT = 42, 50, 80
+
+
+def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as an infilling example, with digests of the example and of the text restored from it."""
+    examples = infill.rearranged(read(spark, folder, "documents"), INFILL_SEED, INFILL_PERCENT, SUFFIX_FIRST_PERCENT)
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256")]
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
