@@ -77,9 +77,10 @@ def number_token(schema: Column, text: Column, message: Column, name: str) -> Co
 
     Few messages have such fields; only those are parsed again, with every number in quotes.
     """
-    minus_zero = (schema == "BIGINT") & (text == "0") & message.contains("-0")
+    minus_zero = (text == "0") & (schema == "BIGINT") & message.contains("-0")
     quoted = F.try_parse_json(F.regexp_replace(message, NUMBER_AFTER_OTHERS, '$1"$2"'))
-    return F.when(schema.rlike("^(DECIMAL|DOUBLE|FLOAT)") | minus_zero, F.try_variant_get(quoted, f"$.{name}", "string"))
+    # DECIMAL or DOUBLE.
+    return F.when(schema.startswith("D") | minus_zero, F.try_variant_get(quoted, f"$.{name}", "string"))
 
 
 def truncated(token: Column) -> Column:

@@ -7,18 +7,10 @@ Updates and requests are merged into one timeline per key and a running
 held when it arrived. Requests never revise each other, updates win ties
 with requests, and a request before any update matches nothing.
 
-Scaling
--------
-A plain window partitioned by key puts a whole key into one task, and one
-key may hold a third of all rows. Keys with more than ``split_rows`` rows
-(counted with a partial aggregation; the list of such keys holds at most
-``total_rows / split_rows`` entries, which bounds what is broadcast) are
-split into time slices sized to about ``split_rows`` rows each. Every slice
-of a split key receives a *carry* row: the last update of all earlier
-slices, computed from one aggregate row per (key, slice). The window then
-runs per (key, slice), so no task holds more than about ``split_rows`` rows
-of one key, and all other keys keep a single window partition and need no
-carry rows. The timeline is shuffled once, on (key, slice).
+The timeline is shuffled once, by key. Keys with more rows than a task should
+order are cut into slices (:mod:`streamenrich.operators.slices`). Every slice of
+such a key receives a *carry* row: the last update of all earlier slices, taken
+from one aggregate row per slice.
 """
 
 from __future__ import annotations
@@ -28,11 +20,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SPLIT_ROWS = 2_000_000
+from streamenrich.operators.slices import DEFAULT_SPLIT_ROWS, Cuts, hot_key_cuts
 
 UPDATE_SIDE = 0
 REQUEST_SIDE = 1
 INITIAL_SIDE = -1
+CARRY_SIDE = -2
 
 
 @dataclass
@@ -54,24 +47,49 @@ class Timeline:
     by: list[str] | None = None
 
 
-def _seq(ts: Column, side: int, order: list[Column]) -> Column:
-    return F.struct(ts.alias("ts"), F.lit(side).alias("side"), *[c.alias(f"o{i}") for i, c in enumerate(order)])
+def _null_like(df: DataFrame, column: Column) -> Column:
+    return F.lit(None).cast(df.select(column.alias("c")).schema["c"].dataType)
 
 
-def heavy_keys(keys: DataFrame, ts: str, split_rows: int) -> DataFrame:
-    """Keys with more than ``split_rows`` rows, with the slice width that splits them.
+def _events(requests: DataFrame, updates: DataFrame, tl: Timeline, initial: DataFrame | None) -> DataFrame:
+    """Both inputs as ``_key, _ts, _seq, _upd, _by, _req``; ``_by`` holds the second ordering and its update."""
+    payload = F.struct(*[F.col(c) for c in tl.payload])
+    ranked = F.struct(F.struct(*[F.col(c) for c in tl.by or []]).alias("rank"), payload.alias("update")) if tl.by else F.lit(0)
+    request = F.struct(*[F.col(c) for c in requests.columns])
+    order = [F.col(c) for c in tl.update_order]
+    no_order = [_null_like(updates, c) for c in order]
+    no_payload, no_rank, no_request = _null_like(updates, payload), _null_like(updates, ranked), _null_like(requests, request)
 
-    Returns ``_key, _t0, _width``: slice ``s`` of a key covers
-    ``[_t0 + s * _width, _t0 + (s + 1) * _width)`` microseconds.
-    """
-    stats = keys.groupBy("_key").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(F.unix_micros(F.col(ts))).alias("_t0"),
-        F.max(F.unix_micros(F.col(ts))).alias("_t1"),
+    def frame(df: DataFrame, key: str, ts: Column, side: int, order: list[Column], upd: Column, by: Column, req: Column) -> DataFrame:
+        seq = F.struct(ts.alias("ts"), F.lit(side).alias("side"), *[c.alias(f"o{i}") for i, c in enumerate(order)])
+        return df.select(F.col(key).alias("_key"), ts.alias("_ts"), seq.alias("_seq"), upd.alias("_upd"), by.alias("_by"), req.alias("_req"))
+
+    events = frame(updates, tl.update_key, F.col(tl.ts), UPDATE_SIDE, order, payload, ranked, no_request)
+    events = events.unionByName(frame(requests, tl.request_key, F.col(tl.ts), REQUEST_SIDE, no_order, no_payload, no_rank, request))
+    if initial is not None:
+        # Without a time, initial values sort before every update.
+        never = F.lit(None).cast("timestamp")
+        events = events.unionByName(frame(initial, tl.update_key, never, INITIAL_SIDE, no_order, payload, no_rank, no_request))
+    return events
+
+
+def _with_carries(events: DataFrame, cuts: Cuts) -> DataFrame:
+    """Slice the hot keys and give each slice the last update, and the greatest by the second ordering, of earlier ones."""
+    events = cuts.sliced(events, F.col("_ts"))
+    types = {f.name: f.dataType for f in events.schema}
+    per_slice = events.where("_hot").groupBy("_key", "_slice").agg(
+        F.max_by("_upd", F.when(F.col("_upd").isNotNull(), F.col("_seq"))).alias("_last"),
+        F.max("_by").alias("_best"),
+        F.count("_req").alias("_requests"),
     )
-    slices = F.ceil(F.col("_n") / F.lit(split_rows))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + F.lit(1)) / slices)).cast("bigint")
-    return stats.where(F.col("_n") > F.lit(split_rows)).select("_key", "_t0", width.alias("_width"))
+    earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_slice.withColumn("_upd", F.last("_last", ignorenulls=True).over(earlier)).withColumn("_by", F.max("_best").over(earlier))
+    first = F.struct(*[F.lit(CARRY_SIDE if f.name == "side" else None).cast(f.dataType).alias(f.name) for f in types["_seq"]])
+    carried = carried.where((F.col("_requests") > 0) & F.col("_upd").isNotNull()).select(
+        "_key", F.lit(None).cast("timestamp").alias("_ts"), first.alias("_seq"), "_upd", "_by",
+        F.lit(None).cast(types["_req"]).alias("_req"), "_slice", F.lit(True).alias("_hot"),
+    )
+    return events.unionByName(carried)
 
 
 def lookup_latest(
@@ -90,107 +108,15 @@ def lookup_latest(
     update, such as a saved state snapshot.
     """
     tl = timeline or Timeline()
-    u_types = dict(updates.dtypes)
-    order_cols_u = [F.col(c) for c in tl.update_order]
-    null_order = [F.lit(None).cast(u_types[c]) for c in tl.update_order]
-    payload_u = F.struct(*[F.col(c) for c in tl.payload])
-    null_payload = F.lit(None).cast(updates.select(payload_u.alias("p")).schema["p"].dataType)
-    by_u = F.struct(*[F.col(c) for c in tl.by]) if tl.by else None
-    null_by = F.lit(None).cast(updates.select(by_u.alias("b")).schema["b"].dataType) if tl.by else None
-
-    req_struct = F.struct(*[F.col(c) for c in requests.columns])
-    null_req = F.lit(None).cast(requests.select(req_struct.alias("r")).schema["r"].dataType)
-
-    def frame(df, key, seq, upd, by, req):
-        cols = [F.col(key).alias("_key"), seq.alias("_seq"), upd.alias("_upd"), req.alias("_req")]
-        if tl.by:
-            cols.append(by.alias("_by"))
-        return df.select(*cols)
-
-    u = frame(updates, tl.update_key, _seq(F.col(tl.ts), UPDATE_SIDE, order_cols_u), payload_u, by_u, null_req)
-    r = frame(
-        requests,
-        tl.request_key,
-        _seq(F.col(tl.ts), REQUEST_SIDE, null_order),
-        null_payload,
-        null_by,
-        req_struct,
-    )
-    events = u.unionByName(r)
-
-    # Keys too large for one task, and the slice width that splits each of them.
-    heavy = heavy_keys(events.select("_key", F.col("_seq.ts").alias("ts")), "ts", split_rows)
-    # At most (rows / split_rows) keys qualify, so the broadcast side is bounded.
-    events = events.join(F.broadcast(heavy), "_key", "left")
-    slice_of = F.floor((F.unix_micros(F.col("_seq.ts")) - F.col("_t0")) / F.col("_width"))
-    events = events.withColumn("_slice", F.when(F.col("_width").isNotNull(), slice_of).otherwise(F.lit(0)))
-    events = events.drop("_t0", "_width")
-
-    if initial is not None:
-        init = frame(
-            initial,
-            tl.update_key,
-            _seq(F.lit(None).cast("timestamp"), INITIAL_SIDE, null_order),
-            F.struct(*[F.col(c) for c in tl.payload]),
-            null_by if tl.by else None,
-            null_req,
-        )
-        # Initial values sit in slice -1 for split keys and in slice 0 otherwise;
-        # their null time sorts them before every update of the slice.
-        init = init.join(F.broadcast(heavy), "_key", "left")
-        init = init.withColumn("_slice", F.when(F.col("_width").isNotNull(), F.lit(-1)).otherwise(F.lit(0)))
-        init = init.drop("_t0", "_width")
-        events = events.unionByName(init)
-
-    # Carry rows: for every slice of a split key, the last update of all earlier slices.
-    # The same broadcast of the split keys serves every join, so it is computed once.
-    split_events = events.join(F.broadcast(heavy), "_key", "left_semi")
-    # Only update rows take part in the running values; requests carry no value.
-    update_seq = F.when(F.col("_upd").isNotNull(), F.col("_seq"))
-    per_slice_aggs = [F.max_by("_upd", update_seq).alias("_last"), F.count("_req").alias("_nreq")]
-    if tl.by:
-        per_slice_aggs.append(F.max_by(F.struct("_by", "_upd"), "_by").alias("_best"))
-    per_slice = split_events.groupBy("_key", "_slice").agg(*per_slice_aggs)
-    earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_slice.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier))
-    if tl.by:
-        carry = carry.withColumn("_carry_best", F.max_by("_best", "_best._by").over(earlier))
-    carry = carry.where((F.col("_nreq") > 0) & F.col("_carry").isNotNull())
-    carry_cols = [
-        "_key",
-        _seq(F.lit(None).cast("timestamp"), INITIAL_SIDE - 1, null_order).alias("_seq"),
-        F.col("_carry").alias("_upd"),
-        null_req.alias("_req"),
-    ]
-    if tl.by:
-        carry_cols.append(F.col("_carry_best._by").alias("_by"))
-    carry_cols.append("_slice")
-    carry_rows = carry.select(*carry_cols)
-    if tl.by:
-        # The best-by row of earlier slices may differ from the last one; give it its own carry row.
-        best_rows = (
-            per_slice.withColumn("_carry_best", F.max_by("_best", "_best._by").over(earlier))
-            .where((F.col("_nreq") > 0) & F.col("_carry_best").isNotNull())
-            .select(
-                "_key",
-                _seq(F.lit(None).cast("timestamp"), INITIAL_SIDE - 2, null_order).alias("_seq"),
-                null_payload.alias("_upd"),
-                null_req.alias("_req"),
-                F.col("_carry_best._by").alias("_by"),
-                "_slice",
-                F.col("_carry_best._upd").alias("_best_upd"),
-            )
-        )
-        carry_rows = carry_rows.withColumn("_best_upd", F.col("_upd"))
-        carry_rows = carry_rows.withColumn("_by", F.lit(None).cast(carry_rows.schema["_by"].dataType))
-        events = events.withColumn("_best_upd", F.col("_upd"))
-        carry_rows = carry_rows.unionByName(best_rows)
-    events = events.unionByName(carry_rows)
-
-    running = Window.partitionBy("_key", "_slice").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
+    events = _events(requests, updates, tl, initial)
+    keys = updates.select(F.col(tl.update_key).alias("_key"), F.col(tl.ts).alias("_ts"))
+    keys = keys.unionByName(requests.select(F.col(tl.request_key).alias("_key"), F.col(tl.ts).alias("_ts")))
+    cuts = hot_key_cuts(keys, split_rows)
+    if cuts is not None:
+        events = _with_carries(events, cuts)
+    parts = ["_key"] if cuts is None else ["_key", "_slice"]
+    running = Window.partitionBy(*parts).orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
     out = events.withColumn("match", F.last("_upd", ignorenulls=True).over(running))
     if tl.by:
-        best = F.max_by(F.struct(F.col("_by"), F.col("_best_upd").alias("u")), "_by").over(running)
-        out = out.withColumn("match_by", best["u"])
-    keep = [F.col("_req.*"), "match"] + (["match_by"] if tl.by else [])
-    return out.where(F.col("_seq.side") == REQUEST_SIDE).select(*keep)
+        out = out.withColumn("match_by", F.max("_by").over(running)["update"])
+    return out.where(F.col("_seq.side") == REQUEST_SIDE).select("_req.*", "match", *(["match_by"] if tl.by else []))

@@ -1,0 +1,30 @@
+"""The latest value per key. Nothing ever expires or is deleted."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SEQUENCE = ["arrived_at", "kafka_partition", "kafka_offset"]
+
+
+def latest_per_key(updates: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """Last update per key by ``order``: ``number, guid, updated_at, updates``.
+
+    Partial aggregation runs on the map side, so a hot key costs one row
+    per task before the shuffle.
+    """
+    seq = F.struct(*[F.col(c) for c in (order or SEQUENCE)])
+    return (
+        updates.groupBy("number")
+        .agg(F.max_by(F.struct("guid", "arrived_at"), seq).alias("_last"), F.count(F.lit(1)).alias("updates"))
+        .select("number", F.col("_last.guid").alias("guid"), F.col("_last.arrived_at").alias("updated_at"), "updates")
+    )
+
+
+def merged(state: DataFrame, latest: DataFrame) -> DataFrame:
+    """``state`` (``number, guid, updated_at``) with the keys of ``latest`` (null guid included), unless it holds a later value."""
+    columns = ["number", "guid", "updated_at"]
+    rows = state.select(*columns, F.lit(0).alias("turn")).unionByName(latest.select(*columns, F.lit(1).alias("turn")))
+    newest = F.max_by(F.struct("guid", "updated_at"), F.struct("updated_at", "turn"))
+    return rows.groupBy("number").agg(newest.alias("_last")).select("number", "_last.guid", "_last.updated_at")

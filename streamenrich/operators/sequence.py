@@ -1,11 +1,9 @@
 """Ordering rows within a key: position, neighbour times and previous values.
 
 Used for version numbers of a key's values, validity intervals and the
-merged per-key timeline. Like :mod:`streamenrich.operators.asof`, keys with
-more than ``split_rows`` rows are split into time slices so that no task
-orders more than about ``split_rows`` rows of one key; per-slice aggregates
-(row count, first time, last row) stitch the slices back together, and all
-other keys stay whole.
+merged per-key timeline. Keys with more rows than a task should order are cut
+into slices (:mod:`streamenrich.operators.slices`); one aggregate row per slice
+(row count, first time, last row) stitches the slices back together.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamenrich.operators.asof import DEFAULT_SPLIT_ROWS, heavy_keys
+from streamenrich.operators.slices import DEFAULT_SPLIT_ROWS, hot_key_cuts
 
 
 def order_within_key(
@@ -31,38 +29,45 @@ def order_within_key(
     ``prev`` is a struct of the ``carry`` columns of the key's previous row,
     null for the first.
     """
-    carry = carry or []
-    seq = F.struct(*[F.col(c) for c in order])
-    heavy = heavy_keys(df.select(F.col(key).alias("_key"), F.col(ts)), ts, split_rows)
-    rows = df.withColumn("_key", F.col(key)).join(F.broadcast(heavy), "_key", "left")
-    slice_of = F.floor((F.unix_micros(F.col(ts)) - F.col("_t0")) / F.col("_width"))
-    rows = rows.withColumn("_slice", F.when(F.col("_width").isNotNull(), slice_of).otherwise(F.lit(0)))
-    rows = rows.drop("_t0", "_width").withColumn("_seq", seq)
-    if carry:
-        rows = rows.withColumn("_carry", F.struct(*[F.col(c) for c in carry]))
+    rows = df.withColumn("_key", F.col(key)).withColumn("_seq", F.struct(*[F.col(c) for c in order]))
+    rows = rows.withColumn("_carry", F.struct(*[F.col(c) for c in carry or []]) if carry else F.lit(0))
+    cuts = hot_key_cuts(rows.select("_key", F.col(ts).alias("_ts")), split_rows)
+    within = Window.partitionBy("_key").orderBy("_seq")
+    position, next_ts, prev = F.row_number(), F.lead(ts), F.lag("_carry")
+    if cuts is None:
+        out = rows.withColumn("position", position.over(within)).withColumn("next_ts", next_ts.over(within)).withColumn("prev", prev.over(within))
+    else:
+        rows = cuts.sliced(rows, F.col(ts))
+        slices = rows.where("_hot").groupBy("_key", "_slice").agg(
+            F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_first_ts"), F.max_by("_carry", "_seq").alias("_last")
+        )
+        by_slice = Window.partitionBy("_key").orderBy("_slice")
+        # One row per slice of a hot key: as bounded as the cuts are.
+        stitches = slices.select(
+            "_key", "_slice",
+            F.sum("_n").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+            F.lead("_first_ts").over(by_slice).alias("_next_first"),
+            F.lag("_last").over(by_slice).alias("_prev_last"),
+        )
+        within = Window.partitionBy("_key", "_slice").orderBy("_seq")
+        out = rows.join(F.broadcast(stitches), ["_key", "_slice"], "left")
+        out = out.withColumn("position", position.over(within) + F.coalesce("_before", F.lit(0)))
+        out = out.withColumn("next_ts", F.coalesce(next_ts.over(within), "_next_first"))
+        out = out.withColumn("prev", F.coalesce(prev.over(within), "_prev_last"))
+    return out.select(*df.columns, "position", "next_ts", *(["prev"] if carry else []))
 
-    # Per-slice summaries of split keys: rows before the slice, the next slice's
-    # first time and the previous slice's last row.
-    per_slice_aggs = [F.count(F.lit(1)).alias("_n"), F.min(F.col(ts)).alias("_first_ts")]
-    if carry:
-        per_slice_aggs.append(F.max_by("_carry", "_seq").alias("_last_carry"))
-    per_slice = rows.join(F.broadcast(heavy.select("_key")), "_key", "left_semi").groupBy("_key", "_slice").agg(
-        *per_slice_aggs
-    )
-    by_slice = Window.partitionBy("_key").orderBy("_slice")
-    stitched = per_slice.select(
-        "_key",
-        "_slice",
-        F.coalesce(F.sum("_n").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-        F.lead("_first_ts").over(by_slice).alias("_next_slice_ts"),
-        *([F.lag("_last_carry").over(by_slice).alias("_prev_slice_carry")] if carry else []),
-    )
-    rows = rows.join(stitched, ["_key", "_slice"], "left")
 
-    within = Window.partitionBy("_key", "_slice").orderBy("_seq")
-    out = rows.withColumn("position", F.row_number().over(within) + F.coalesce(F.col("_before"), F.lit(0)))
-    out = out.withColumn("next_ts", F.coalesce(F.lead(F.col(ts)).over(within), F.col("_next_slice_ts")))
-    if carry:
-        out = out.withColumn("prev", F.coalesce(F.lag("_carry").over(within), F.col("_prev_slice_carry")))
-    drop = ["_key", "_slice", "_seq", "_before", "_next_slice_ts"] + (["_carry", "_prev_slice_carry"] if carry else [])
-    return out.drop(*drop)
+def running_total(df: DataFrame, key: str, ts: str, value: str, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """Add ``total``: the sum of ``value`` over the key's rows up to this one in order of ``ts``, which no two of them share."""
+    rows = df.withColumn("_key", F.col(key))
+    cuts = hot_key_cuts(rows.select("_key", F.col(ts).alias("_ts")), split_rows)
+    upto = Window.orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
+    if cuts is None:
+        return rows.withColumn("total", F.sum(value).over(upto.partitionBy("_key"))).drop("_key")
+    rows = cuts.sliced(rows, F.col(ts))
+    earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = rows.where("_hot").groupBy("_key", "_slice").agg(F.sum(value).alias("_sum"))
+    slices = slices.select("_key", "_slice", F.sum("_sum").over(earlier).alias("_before"))
+    rows = rows.join(F.broadcast(slices), ["_key", "_slice"], "left")
+    total = F.sum(value).over(upto.partitionBy("_key", "_slice")) + F.coalesce("_before", F.lit(0))
+    return rows.withColumn("total", total).select(*df.columns, "total")

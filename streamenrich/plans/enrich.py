@@ -16,17 +16,18 @@ texts to a reply folder.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamenrich import session
+from streamenrich import schemas, session
 from streamenrich.functions import arithmetic, replies
-from streamenrich.operators import asof, dedup, state_table
+from streamenrich.operators import asof, dedup, latest
 from streamenrich.plans import failfast, ingest
-from streamenrich.sources import landed
+from streamenrich.sources import landed, outputs
 
 UPDATE_COLUMNS = ["kafka_partition", "kafka_offset", "arrived_at", "produced_at", "number", "guid"]
 REQUEST_COLUMNS = ["delivery_id", "arrived_at", "redelivered", "num1", "num2", "corr_id"]
@@ -115,12 +116,19 @@ def run_batch(
     work: str,
     warm_start: bool = False,
     split_rows: int = asof.DEFAULT_SPLIT_ROWS,
+    publish: Callable[[DataFrame], None] | None = None,
 ) -> str:
-    """The whole batch job: ingest, quarantine, look up, reply. Returns the reply folder."""
+    """The whole batch job: ingest, quarantine, look up, reply. Returns the reply folder.
+
+    ``publish`` then sends the written replies, for instance :func:`streamenrich.sources.queue.publish`.
+    """
     inputs = load_inputs(spark, tables_dir, work)
     initial = snapshot_as_initial(landed.state_snapshot(spark, tables_dir)) if warm_start else None
     answers = answer(inputs.updates, inputs.requests, initial=initial, split_rows=split_rows)
-    return write_replies(answers, work)
+    written = write_replies(answers, work)
+    if publish is not None:
+        publish(spark.read.parquet(written))
+    return written
 
 
 def enrich_job_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,43 +205,39 @@ def _day_bounds(day):
     return start, start + timedelta(days=1)
 
 
-def run_day(
-    spark: SparkSession,
-    topic: DataFrame,
-    deliveries: DataFrame,
-    state_root: str,
-    offsets_path: str | None,
-    work: str,
-    day,
-) -> tuple[str, str]:
-    """One daily run: that day's records and deliveries plus the carried state.
+@dataclass
+class Carried:
+    """What one run leaves to the next: the state table and the highest offset seen per topic partition."""
+
+    state: DataFrame
+    seen: DataFrame | None
+
+
+def run_carrying(spark: SparkSession, topic: DataFrame, deliveries: DataFrame, carried: Carried, out_dir: str) -> Carried:
+    """One run of several: its records and deliveries plus what the run before carried over.
 
     Topic records whose offset is not above the highest offset already seen
-    in their partition are copies of records counted on an earlier day
-    (offsets rise with arrival inside a partition), so the carried state is
-    the key-state table plus one high-water mark per partition. Writes the
-    day's quarantine, replies, next state version and offsets; returns the
-    reply folder and the offsets folder.
+    in their partition are copies of records counted in an earlier run
+    (offsets rise with arrival inside a partition). Writes the run's
+    quarantine, replies, next state and offsets into ``out_dir``.
     """
-    start, end = _day_bounds(day)
-    in_day = (F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end))
-    day_dir = os.path.join(work, f"day={day.isoformat()}")
-    seen = spark.read.parquet(offsets_path) if offsets_path else None
-    day_topic = topic.where(in_day)
-    up = ingest.write_partitioned(ingest.typed_updates(dedup.unseen(day_topic, seen)), os.path.join(day_dir, "updates"))
-    rq = ingest.write_partitioned(ingest.decoded_requests(deliveries.where(in_day)), os.path.join(day_dir, "requests"))
+    records = dedup.unseen(topic, carried.seen)
+    up = ingest.write_partitioned(ingest.typed_updates(records), os.path.join(out_dir, "updates"))
+    rq = ingest.write_partitioned(ingest.decoded_requests(deliveries), os.path.join(out_dir, "requests"))
     updates = ingest.valid_rows(spark, up, UPDATE_COLUMNS)
     requests = ingest.valid_rows(spark, rq, REQUEST_COLUMNS)
 
-    table = state_table.StateTable(spark, state_root)
     keys = requests.select(F.col("num1").alias("number")).distinct()
-    initial = table.read().join(keys, "number", "left_semi").select("number", "guid", F.col("updated_at").alias("arrived_at"))
-    replies_path = write_replies(answer(updates, requests, initial=initial), day_dir)
-    table.merge_updates(updates)
+    held = carried.state.join(keys, "number", "left_semi").withColumnRenamed("updated_at", "arrived_at")
+    write_replies(answer(updates, requests, initial=held), out_dir)
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(out_dir, name)
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
 
-    new_offsets = os.path.join(day_dir, "offsets")
-    dedup.highest_offsets(spark.read.parquet(up), seen).write.parquet(new_offsets)
-    return replies_path, new_offsets
+    state = kept(latest.merged(carried.state, latest.latest_per_key(updates)), "state")
+    return Carried(state, kept(dedup.highest_offsets(spark.read.parquet(up), carried.seen), "offsets"))
 
 
 def run_daily(spark: SparkSession, tables_dir: str, work: str) -> str:
@@ -245,14 +249,18 @@ def run_daily(spark: SparkSession, tables_dir: str, work: str) -> str:
     days = sorted(
         r["day"] for r in topic.select(day_col).unionByName(deliveries.select(day_col)).distinct().collect()
     )
-    state_root = os.path.join(work, "state")
-    offsets = None
+    carried = Carried(spark.createDataFrame([], schemas.STATE), None)
     for day in days:
-        _, offsets = run_day(spark, topic, deliveries, state_root, offsets, work, day)
+        start, end = _day_bounds(day)
+        in_day = (F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end))
+        out_dir = os.path.join(work, f"day={day.isoformat()}")
+        carried = run_carrying(spark, topic.where(in_day), deliveries.where(in_day), carried, out_dir)
     return work
 
 
 def enrich_daily_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The union of the replies of all daily runs."""
     work = run_daily(spark, tables_dir, session.work_dir(spark, "enrich_daily_incremental"))
+    if not outputs.exists(spark, work):
+        return spark.createDataFrame([], schemas.REPLY)
     return spark.read.parquet(os.path.join(work, "day=*", "replies")).select("delivery_id", "value")

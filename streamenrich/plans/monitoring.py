@@ -1,8 +1,8 @@
 """Monitoring at scale: delivery lag, hot keys and key cardinality.
 
 Exact reports use aggregations with map-side partial aggregation; the
-approximate ones use mergeable sketches (KLL quantiles, HyperLogLog, and
-a bounded frequent-items summary), whose memory does not grow with the
+approximate ones use mergeable sketches (KLL quantiles, theta sketches and
+frequent items), whose memory does not grow with the
 data, so they stay one pass over any volume.
 """
 
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamenrich import session
-from streamenrich.operators import sketches
 from streamenrich.plans import ingest
 
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
@@ -111,21 +110,18 @@ def hot_keys_topk(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
     )
 
 
-def hot_keys_approx(spark: SparkSession, tables_dir: str, support: float = 0.01, counters: int = 2000) -> DataFrame:
-    """Keys holding at least ``support`` of valid requests, found with bounded summaries.
+def hot_keys_approx(spark: SparkSession, tables_dir: str, support: float = 0.01, tracked: int = 50_000) -> DataFrame:
+    """Keys holding at least ``support`` of valid requests, found in one pass with bounded memory.
 
-    Each task keeps a Misra-Gries summary of at most ``counters`` keys; the
-    summaries are merged per key. Estimates undercount by at most
-    ``N / (counters + 1)``, so with 2000 counters every key at 1% or more is
-    reported, no key under 0.9% is, and every estimate is within 0.05% of N.
+    Each task tracks at most ``tracked`` keys, so that an estimate is off by
+    less than 0.01% of all requests; keys are reported from a share that much
+    below ``support``.
     """
     (requests,) = _typed(spark, tables_dir, "hot_keys_approx", updates=False, requests=True)
-    n = requests.count()
-    summary = sketches.frequent_items(requests.select(F.col("num1").alias("item")), "item", counters)
-    threshold = n * (support - 1.0 / (counters + 1))
-    return summary.where(F.col("count") >= F.lit(threshold)).select(
-        F.col("item").alias("number"), F.col("count").cast("bigint").alias("requests_est")
-    )
+    most = int(2 / support)  # no more keys than this can hold half the share
+    found = requests.agg(F.expr(f"approx_top_k(num1, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    rows = found.select("n", F.explode("top").alias("key"))
+    return rows.where(F.col("key.count") >= F.col("n") * (support - 0.0001)).select(F.col("key.item").alias("number"), F.col("key.count").alias("requests_est"))
 
 
 def distinct_keys_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

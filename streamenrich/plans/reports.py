@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich import session
-from streamenrich.operators import sequence
+from streamenrich.operators import latest, sequence
 from streamenrich.plans import enrich, ingest
 from streamenrich.sources import landed
 
@@ -68,15 +68,6 @@ def lookup_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answers.where(F.col("hit")).select("delivery_id", "number", "update_arrived_at", age.alias("age_us"))
 
 
-def _latest_guid(updates: DataFrame) -> DataFrame:
-    """Last valid update per key in sequence order: ``number, guid, updated_at, updates``."""
-    order = F.struct("arrived_at", "kafka_partition", "kafka_offset")
-    return updates.groupBy("number").agg(
-        F.max_by(F.struct("guid", "arrived_at"), order).alias("_last"),
-        F.count(F.lit(1)).alias("updates"),
-    ).select("number", F.col("_last.guid").alias("guid"), F.col("_last.arrived_at").alias("updated_at"), "updates")
-
-
 def later_update_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests whose served guid differs from the key's final value.
 
@@ -84,7 +75,7 @@ def later_update_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame
     and adaptive execution splits the partition of a hot key.
     """
     inputs, answers = _answers(spark, tables_dir, "later_update_disagreement")
-    final = _latest_guid(inputs.updates).select("number", F.lit(True).alias("_has"), F.col("guid").alias("_final"))
+    final = latest.latest_per_key(inputs.updates).select("number", F.lit(True).alias("_has"), F.col("guid").alias("_final"))
     joined = answers.join(final, "number", "left")
     final_guid = F.when(F.col("_has"), F.col("_final")).otherwise(F.lit(""))
     return joined.where(~F.col("guid").eqNullSafe(final_guid)).select(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamenrich import session
-from streamenrich.operators import sequence, state_table
+from streamenrich.operators import latest, sequence
 from streamenrich.plans import ingest
 from streamenrich.sources import landed
 
@@ -35,23 +35,20 @@ def _snapshot_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest value per key from the topic alone, with its time and the key's update count."""
     _, updates = _updates(spark, tables_dir, "upsert_latest")
-    return state_table.latest_per_key(updates)
+    return latest.latest_per_key(updates)
 
 
 def state_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all valid updates into a stored state table that starts as the saved snapshot."""
-    work, updates = _updates(spark, tables_dir, "state_table_upsert")
-    table = state_table.StateTable(spark, os.path.join(work, "state"))
-    table.initialize(_snapshot_state(spark, tables_dir))
-    table.merge_updates(updates)
-    return table.read()
+    """The saved snapshot with all valid updates merged in; merging them again changes nothing."""
+    _, updates = _updates(spark, tables_dir, "state_table_upsert")
+    return session.written(latest.merged(_snapshot_state(spark, tables_dir), latest.latest_per_key(updates)), "state")
 
 
 def state_as_of(spark: SparkSession, tables_dir: str, instant: datetime = AS_OF) -> DataFrame:
     """The value each key held at ``instant``, starting from the saved snapshot."""
     _, updates = _updates(spark, tables_dir, "state_as_of")
     before = updates.where(F.col("arrived_at") < F.lit(instant))
-    merged = state_table.merge(_snapshot_state(spark, tables_dir), state_table.latest_per_key(before))
+    merged = latest.merged(_snapshot_state(spark, tables_dir), latest.latest_per_key(before))
     return merged.select("number", "guid", F.col("updated_at").alias("set_at"))
 
 
@@ -59,8 +56,8 @@ def state_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys the topic added to, or changed in, the saved snapshot."""
     _, updates = _updates(spark, tables_dir, "state_diff")
     snapshot = _snapshot_state(spark, tables_dir).select("number", F.lit(True).alias("_old"), F.col("guid").alias("old_guid"))
-    latest = state_table.latest_per_key(updates).select("number", F.col("guid").alias("new_guid"))
-    joined = latest.join(snapshot, "number", "left")
+    current = latest.latest_per_key(updates).select("number", F.col("guid").alias("new_guid"))
+    joined = current.join(snapshot, "number", "left")
     changed = F.col("_old").isNull() | ~F.col("old_guid").eqNullSafe(F.col("new_guid"))
     return joined.where(changed).select(
         "number",
@@ -100,17 +97,16 @@ def daily_state_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Roll the state table forward a day at a time; return each day's changed keys.
 
     The per-day changes are computed in one job; the state table then
-    receives them day by day, in day order, one version per day.
+    receives them day by day, in day order.
     """
     work, updates = _updates(spark, tables_dir, "daily_state_rollforward")
     changes_path = os.path.join(work, "changes")
     daily_changes(updates).write.partitionBy("day").parquet(changes_path)
     changes = spark.read.parquet(changes_path)
-    table = state_table.StateTable(spark, os.path.join(work, "state"))
-    days = [r["day"] for r in changes.select("day").distinct().orderBy("day").collect()]
-    for day in days:
-        day_rows = changes.where(F.col("day") == F.lit(day)).select("number", "guid", "updated_at")
-        table.merge_latest(day_rows)
+    state = None
+    for day in [r["day"] for r in changes.select("day").distinct().orderBy("day").collect()]:
+        changed = changes.where(F.col("day") == F.lit(day)).select("number", "guid", "updated_at")
+        state = session.written(latest.merged(state, changed) if state is not None else changed, f"state-{day}")
     return changes.select("day", "number", "guid", "updates")
 
 
@@ -142,8 +138,7 @@ def keys_never_requested(spark: SparkSession, tables_dir: str) -> DataFrame:
     work, updates = _updates(spark, tables_dir, "keys_never_requested")
     requests = ingest.valid_rows(spark, ingest.ingest_requests(spark, tables_dir, work), ["num1"])
     requested = requests.select(F.col("num1").alias("number")).distinct()
-    latest = state_table.latest_per_key(updates)
-    return latest.join(requested, "number", "left_anti").select(
+    return latest.latest_per_key(updates).join(requested, "number", "left_anti").select(
         "number", "updates", F.col("guid").alias("last_guid"), F.col("updated_at").alias("last_arrived_at")
     )
 
@@ -174,3 +169,28 @@ def guid_shared_by_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .where(F.col("numbers") >= 2)
     )
+
+
+def compacted(records: DataFrame) -> DataFrame:
+    """The topic records (of an ingest table) that log compaction keeps.
+
+    Of all records with the same partition and key bytes the latest stays,
+    valid or not, unless it is a tombstone. Records without a key go.
+    """
+    columns = ["arrived_at", "number", "guid", "error", "tombstone"]
+    keyed = records.where(F.col("record_key").isNotNull())
+    last = keyed.groupBy("kafka_partition", "record_key").agg(F.max_by(F.struct("kafka_offset", *columns), "kafka_offset").alias("r"))
+    return last.select("kafka_partition", "r.*").where(~F.col("tombstone"))
+
+
+def topic_compaction_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys whose value a replay of the topic would lose or get wrong if the topic were compacted."""
+    session.prepare(spark)
+    records = spark.read.parquet(ingest.ingest_updates(spark, tables_dir, session.work_dir(spark, "topic_compaction_impact")))
+    # Ingest keeps the bytes of invalid records, so those without any are tombstones.
+    records = records.withColumn("tombstone", F.col("error").isNotNull() & F.col("value").isNull())
+    full, kept = (latest.latest_per_key(rows.where(F.col("error").isNull())) for rows in (records, compacted(records)))
+    kept = kept.select("number", F.col("guid").alias("compacted_guid"), F.lit(True).alias("_kept"))
+    lost = F.col("_kept").isNull()
+    changed = full.join(kept, "number", "left").where(lost | ~F.col("guid").eqNullSafe(F.col("compacted_guid")))
+    return changed.select("number", "guid", "compacted_guid", lost.alias("lost"))

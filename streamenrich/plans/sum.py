@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 import time
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich import session
@@ -20,10 +21,14 @@ from streamenrich.plans import failfast, ingest
 ORDER = ["arrived_at", "delivery_id"]
 
 
+def reply_text() -> Column:
+    """The reply to a valid typed request."""
+    return replies.sum_reply(F.col("corr_id"), arithmetic.sum_int32(F.col("num1"), F.col("num2")))
+
+
 def answer(valid: DataFrame) -> DataFrame:
     """``delivery_id, value`` for valid typed sum requests."""
-    result = arithmetic.sum_int32(F.col("num1"), F.col("num2"))
-    return valid.select("delivery_id", replies.sum_reply(F.col("corr_id"), result).alias("value"))
+    return valid.select("delivery_id", reply_text().alias("value"))
 
 
 def write_replies(answers: DataFrame, out_dir: str) -> str:
@@ -32,13 +37,18 @@ def write_replies(answers: DataFrame, out_dir: str) -> str:
     return path
 
 
-def run_batch(spark: SparkSession, tables_dir: str, work: str) -> str:
-    """Ingest with quarantine, answer, and write the reply folder and the run's row counts and processing time."""
+def run_batch(spark: SparkSession, tables_dir: str, work: str, publish: Callable[[DataFrame], None] | None = None) -> str:
+    """Ingest with quarantine, answer, and write the reply folder and the run's row counts and processing time.
+
+    ``publish`` then sends the written replies, for instance :func:`streamenrich.sources.queue.publish`.
+    """
     session.prepare(spark)
     started = time.monotonic()
     path = ingest.ingest_sum_requests(spark, tables_dir, work)
     written = write_replies(answer(ingest.valid_rows(spark, path)), work)
     elapsed = int((time.monotonic() - started) * 1000)
+    if publish is not None:
+        publish(spark.read.parquet(written))
     counts = spark.read.parquet(path).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("status") == ingest.VALID).alias("replies")
     )

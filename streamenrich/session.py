@@ -16,7 +16,7 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -68,19 +68,28 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a work table of its own and read back.
+
+    What follows re-reads finished rows when an executor is lost, does not
+    compute them twice, and is planned with the table's size known.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
-def shuffle_partitions(spark: SparkSession, partitions: int | None):
-    """Start streaming queries with ``partitions`` shuffle (and state) partitions.
-
-    A streaming query records its partition count in its checkpoint when it
-    first starts and keeps it across restarts; the session setting is
-    restored as soon as the query has started. ``None`` means the cluster's
-    default parallelism, which sizes state partitions to the cores rather
-    than to a batch-oriented default.
+def state_partitions(spark: SparkSession):
+    """Start a stateful streaming query with as many partitions as there are cores.
+
+    A streaming query records the number in its checkpoint when it first starts
+    and keeps it across restarts; the session's own setting is restored as soon
+    as the query has started.
     """
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
     try:
         yield
     finally:

@@ -16,7 +16,7 @@ import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _path(spark: SparkSession, path: str):
@@ -72,3 +72,10 @@ def publish_once(spark: SparkSession, write: Callable[[str], None], path: str) -
     # Another attempt completed the target first; remove this attempt's own folder.
     fs.delete(attempt_path, True)
     return False
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All micro-batches (``batch=N``) published in ``path``; an empty table if there are none yet."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch bigint").parquet(path).drop("batch")

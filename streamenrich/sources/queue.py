@@ -30,19 +30,23 @@ from __future__ import annotations
 
 import importlib
 import json
+import logging
 import sys
 import time
 import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, DataSourceStreamWriter, DataSourceWriter, InputPartition, WriterCommitMessage
 
 # Functions of this module run in Python workers; ship them by value so that
 # workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
 
 MAX_CONSUMERS, MAX_MESSAGES = 1 << 10, 1 << 20  # of an epoch; they leave 33 bits of a delivery id for the epoch
 
@@ -242,19 +246,77 @@ def read_queue_stream(spark, **options) -> DataFrame:
     return reader.load()
 
 
-def publish(df: DataFrame, column: str = "value", **options) -> None:
-    """Publish each text of ``column`` as one message, with no message properties.
+@dataclass
+class Sent(WriterCommitMessage):
+    """What one task published."""
 
-    One connection per partition; a retried task can publish a reply again,
-    which clients absorb by de-duplicating on the body's corr_id.
-    """
+    messages: int
+
+
+class ReplyWriter(DataSourceWriter):
+    """Publishes the texts of a one-column table, each as one message without properties, over one connection per task."""
+
+    def __init__(self, options: dict):
+        self.options = dict(options)
 
-    def send(rows):
-        client = load_client(options)
+    def write(self, iterator: Iterator[Row]) -> Sent:
+        client, messages = load_client(self.options), 0
         try:
-            for row in rows:
-                client.publish(row[column].encode("utf-8"))
+            for row in iterator:
+                client.publish(row[0].encode("utf-8"))
+                messages += 1
         finally:
             client.close()
+        return Sent(messages)
+
+    def commit(self, messages: list[Sent | None]) -> None:
+        log.info("published %d messages to %s", sum(sent.messages for sent in messages if sent), self.options.get("queue"))
+
+    def abort(self, messages: list[Sent | None]) -> None:
+        # A message can't be taken back; clients tell repeats by the corr_id in the body.
+        sent = sum(sent.messages for sent in messages if sent)
+        log.warning("publishing to %s failed after %d messages; they will be sent again", self.options.get("queue"), sent)
+
+
+class ReplyStreamWriter(ReplyWriter, DataSourceStreamWriter):
+    """The same for every micro-batch of a stream."""
+
+    def commit(self, messages: list[Sent | None], batchId: int) -> None:
+        super().commit(messages)
+
+    def abort(self, messages: list[Sent | None], batchId: int) -> None:
+        super().abort(messages)
+
+
+class ReplyQueueSink(DataSource):
+    """``write`` and ``writeStream`` in format ``reply_queue``: options ``queue``, ``client`` and connection settings."""
+
+    @classmethod
+    def name(cls):
+        return "reply_queue"
+
+    def schema(self):
+        return "value string"
+
+    def writer(self, schema, overwrite: bool) -> ReplyWriter:
+        return ReplyWriter(self.options)
+
+    def streamWriter(self, schema, overwrite: bool) -> ReplyStreamWriter:
+        return ReplyStreamWriter(self.options)
+
+
+def publish(df: DataFrame, column: str = "value", **options) -> None:
+    """Publish each text of ``column`` as one message.
+
+    A retried task can publish a reply again, which clients absorb by
+    de-duplicating on the body's corr_id.
+    """
+    df.sparkSession.dataSource.register(ReplyQueueSink)
+    df.select(column).write.format("reply_queue").mode("append").options(**{key: str(value) for key, value in options.items()}).save()
+
 
-    df.select(column).foreachPartition(send)
+def start_publishing(replies: DataFrame, checkpoint_dir: str, column: str = "value", **options):
+    """Publish each text of a stream of replies, such as the files that a streaming job writes so far."""
+    replies.sparkSession.dataSource.register(ReplyQueueSink)
+    options = {key: str(value) for key, value in options.items()} | {"checkpointLocation": checkpoint_dir}
+    return replies.select(column).writeStream.format("reply_queue").options(**options).trigger(availableNow=True).start()

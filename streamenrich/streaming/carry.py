@@ -1,0 +1,40 @@
+"""What a streaming job carries from one micro-batch to the next, as plain tables beside its checkpoint.
+
+After every micro-batch the value of each key and the highest offset of each
+topic partition are written anew, so a repeated micro-batch starts from what the
+one before it left, and stopping the job leaves a table that others can read.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from streamenrich import schemas
+from streamenrich.operators import dedup, latest
+from streamenrich.plans.enrich import Carried
+from streamenrich.sources import outputs
+
+SEEN = "kafka_partition int, max_offset bigint"
+
+
+def taken(spark: SparkSession, checkpoint: str, before: int | None = None) -> Carried:
+    """What the micro-batches (below ``before``, if given) have left; empty tables at the start."""
+    state, seen = (outputs.newest(spark, os.path.join(checkpoint, name), before) for name in ("state", "seen"))
+    return Carried(
+        spark.read.schema(schemas.STATE).parquet(state) if state else spark.createDataFrame([], schemas.STATE),
+        spark.read.schema(SEEN).parquet(seen) if seen else None,
+    )
+
+
+def leave(spark: SparkSession, checkpoint: str, version: int, state: DataFrame, seen: DataFrame) -> None:
+    for name, rows in (("state", state), ("seen", seen)):
+        outputs.publish_once(spark, rows.write.parquet, os.path.join(checkpoint, name, f"version={version}"))
+
+
+def leave_after(spark: SparkSession, checkpoint: str, version: int, held: Carried, updates: DataFrame, records: DataFrame) -> None:
+    """Bring ``held`` up to date with a micro-batch: its new valid ``updates`` and all its topic ``records``."""
+    state = latest.merged(held.state, latest.latest_per_key(updates))
+    leave(spark, checkpoint, version, state, dedup.highest_offsets(records, held.seen))

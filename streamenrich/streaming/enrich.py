@@ -2,36 +2,43 @@
 
 Both inputs arrive as streams of landed rows (the update topic and the request
 queue). The query decodes and validates them once; every micro-batch then runs
-the batch job's own lookup on what has arrived, with the key state that earlier
-micro-batches left as its starting point. The state is a table of changes beside
-the query's checkpoint (:class:`~streamenrich.operators.state_table.StateTable`)
-and the highest offset seen per topic partition, so replays of a record change
-nothing. Keys that only miss keep no state.
-
-Every output is a folder per micro-batch and is written once, also when a
-micro-batch is repeated after a failure: ``messages`` (typed, by input and
-validity), ``quarantine`` (invalid messages with their error kind), ``answers``
-(per-request outcome, for monitoring queries that follow the job), ``replies``
-(delivery id and reply text) and ``audit`` (update, search and response rows).
+the batch job's own lookup on what has arrived, starting from the key state that
+the micro-batch before left (:mod:`streamenrich.streaming.carry`). Replays of a
+record change nothing, and keys that only miss keep no state.
+
+Every micro-batch is written once, also when it is repeated after a failure, to
+``messages`` under the output folder, partitioned by ``kind``: ``update``,
+``request`` with its reply, and ``invalid`` with its error and bytes (the
+quarantine). ``metrics`` gets one row per micro-batch, and ``audit`` the job's
+log as rows, if wanted.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich import session
-from streamenrich.operators import decode, dedup, state_table
+from streamenrich.operators import decode, dedup
 from streamenrich.plans import enrich, failfast, reports
-from streamenrich.sources import outputs, queue
+from streamenrich.sources import outputs
+from streamenrich.streaming import carry
 
 UPDATE_SIDE, REQUEST_SIDE = 0, 1
-MESSAGE_ID = ["delivery_id", "kafka_partition", "kafka_offset", "arrived_at", "error"]
 
+MESSAGES = (
+    "arrived_at timestamp, kafka_partition int, kafka_offset bigint, delivery_id bigint, redelivered boolean, number bigint, num2 bigint, "
+    "corr_id string, hit boolean, guid string, update_arrived_at timestamp, value string, error string, payload binary, kind string"
+)
+AUDIT = "kind string, arrived_at timestamp, delivery_id bigint, kafka_partition int, kafka_offset bigint, number bigint, corr_id string, guid string"
+METRICS = "replies bigint, first_arrived_at timestamp, median_arrived_at timestamp, last_arrived_at timestamp, written_at timestamp"
 
-def messages(topic: DataFrame, deliveries: DataFrame) -> DataFrame:
+
+def decoded(topic: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Decode both inputs into common columns; ``payload`` keeps the bytes of invalid messages only."""
 
     def typed(rows: DataFrame, side: int, raw: str, *columns: str) -> DataFrame:
@@ -44,6 +51,23 @@ def messages(topic: DataFrame, deliveries: DataFrame) -> DataFrame:
     return updates.unionByName(requests, allowMissingColumns=True)
 
 
+def of_kind(rows: DataFrame, kind: str) -> DataFrame:
+    """``rows`` with the columns of :data:`MESSAGES`, null where they have none."""
+    columns = [column.split() for column in MESSAGES.split(", ")]
+    rows = rows.withColumn("kind", F.lit(kind))
+    return rows.select(*(F.col(name) if name in rows.columns else F.lit(None).cast(of).alias(name) for name, of in columns))
+
+
+def reply_times() -> list[F.Column]:
+    """How many requests were answered, and the first, median and last of their arrivals.
+
+    The median is the one that half of the delays lie at or below.
+    """
+    at = F.when(F.col("kind") == "request", F.unix_micros("arrived_at"))
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY if(kind = 'request', unix_micros(arrived_at), null) DESC)")
+    return [F.count(at).alias("replies"), F.min(at).alias("first"), median.alias("median"), F.max(at).alias("last")]
+
+
 def start(
     topic: DataFrame,
     deliveries: DataFrame,
@@ -53,7 +77,10 @@ def start(
     initial: DataFrame | None = None,
     seen: DataFrame | None = None,
     fail_fast: bool = False,
-    reply_queue: dict | None = None,
+    audit: bool = False,
+    publish: Callable[[DataFrame], None] | None = None,
+    ack_on_delivery: bool = False,
+    before_write: Callable[[DataFrame], None] | None = None,
 ):
     """Start the streaming enrich job over streams of landed rows; returns its ``StreamingQuery``.
 
@@ -61,61 +88,88 @@ def start(
     updated_at``) and the topic positions ``seen`` (``kafka_partition,
     max_offset``) of an earlier run, by default from none. With ``fail_fast``
     the job answers what came before the first invalid message and then stops
-    with an error that names it. ``reply_queue`` holds connection options of
-    :func:`streamenrich.sources.queue.publish`; replies are then also sent there,
-    again if the job fails between sending a micro-batch and noting it as sent.
+    with an error that names it.
+
+    ``publish`` sends the replies of a micro-batch (``delivery_id, value``), for
+    instance :func:`streamenrich.sources.queue.publish`. It is called again if
+    the job fails between sending and noting it. With ``ack_on_delivery`` the
+    queue has forgotten requests once a micro-batch has begun: if that fails,
+    its repetition applies the updates and leaves the requests unanswered.
+    ``before_write`` is called with every micro-batch before anything of it is
+    written.
     """
     spark = session.prepare(topic.sparkSession)
-    keys = state_table.StateTable(spark, os.path.join(checkpoint_dir, "keys"))
-    offsets = dedup.SeenOffsets(spark, os.path.join(checkpoint_dir, "offsets-seen"))
-    # Version 1 of both tables is the starting point; micro-batch n writes version n + 2.
-    if initial is not None:
-        keys.initialize(initial)
-    if seen is not None:
-        offsets.write(seen, 1)
+    kept = os.path.join(checkpoint_dir, "carried")
+    # Version 0 is the starting point; micro-batch n leaves version n + 1.
+    if initial is not None or seen is not None:
+        start_from = carry.taken(spark, kept, 0)
+        carry.leave(spark, kept, 0, initial if initial is not None else start_from.state, seen if seen is not None else spark.createDataFrame([], carry.SEEN))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 2
-
-        def write(rows: DataFrame, kind: str, by: tuple[str, ...] = ()) -> DataFrame:
-            path = os.path.join(out_dir, kind, f"batch={batch_id}")
-            outputs.publish_once(spark, rows.write.partitionBy(*by).parquet, path)
-            return spark.read.schema(rows.schema).parquet(path)
-
-        rows = write(batch, "messages", ("side", "valid"))
-        write(rows.where(~F.col("valid")).select(source_name(), *MESSAGE_ID, "payload"), "quarantine")
-        known = offsets.before(version)
-        topic_rows, requests = rows.where(F.col("side") == UPDATE_SIDE), rows.where(F.col("side") == REQUEST_SIDE)
-        records = dedup.unseen(topic_rows, known)
-        stop = None
+        def place(kind: str) -> str:
+            return os.path.join(out_dir, kind, f"batch={batch_id}")
+
+        def note(kind: str) -> None:
+            outputs.publish_once(spark, spark.range(1).write.parquet, place(kind))
+
+        forgotten = False
+        if ack_on_delivery and not outputs.exists(spark, place("messages")):
+            forgotten = outputs.exists(spark, place("delivered"))
+            note("delivered")
+        if before_write is not None:
+            before_write(batch)
+        outputs.publish_once(spark, batch.write.partitionBy("side", "valid").parquet, place("received"))
+        rows = spark.read.schema(batch.schema).parquet(place("received"))
+        records, requests = rows.where(F.col("side") == UPDATE_SIDE), rows.where((F.col("side") == REQUEST_SIDE) & F.lit(not forgotten))
+        held = carry.taken(spark, kept, batch_id + 1)
+        new, stop = dedup.unseen(records, held.seen), None
         if fail_fast:
-            invalid = records.select(*requests.columns).unionByName(requests).where(~F.col("valid"))
+            invalid = new.select(*requests.columns).unionByName(requests).where(~F.col("valid"))
             stop = failfast.first_invalid(invalid, enrich.MESSAGE_ORDER, [])
         in_time = F.col("valid") & failfast.before(enrich.MESSAGE_ORDER, stop)
-        updates, requests = records.where(in_time), requests.where(in_time)
-
+        updates, requests = new.where(in_time), requests.where(in_time)
         asked = requests.select(F.col("num1").alias("number")).distinct()
-        held = keys.read(version - 1).join(asked, "number", "left_semi").withColumnRenamed("updated_at", "arrived_at")
-        answers = write(enrich.answer(updates, requests, initial=held), "answers")
-        replies = write(answers.select("delivery_id", "value"), "replies")
-        write(reports.audit_rows(updates, answers), "audit")
-        if reply_queue is not None and not outputs.exists(spark, os.path.join(out_dir, "sent", f"batch={batch_id}")):
-            queue.publish(replies, **reply_queue)
-            write(replies.agg(F.count("value").alias("replies")), "sent")
+        known = held.state.join(asked, "number", "left_semi").withColumnRenamed("updated_at", "arrived_at")
+        answers = of_kind(enrich.answer(updates, requests, initial=known), "request")
+        written = answers.unionByName(of_kind(updates, "update")).unionByName(of_kind(rows.where(~F.col("valid")), "invalid"))
+        outputs.publish_once(spark, written.write.partitionBy("kind").parquet, place("messages"))
+        rows = spark.read.schema(MESSAGES).parquet(place("messages"))
+        if audit:
+            updates, answers = (rows.where(F.col("kind") == kind) for kind in ("update", "request"))
+            outputs.publish_once(spark, reports.audit_rows(updates, answers).write.parquet, place("audit"))
+        if publish is not None and not outputs.exists(spark, place("sent")):
+            publish(rows.where(F.col("kind") == "request").select("delivery_id", "value"))
+            note("sent")
+        # Two small columns of what was just written.
+        times = rows.agg(*reply_times()).first()
+        now = int(datetime.now(timezone.utc).timestamp() * 1e6)
+        taken = [times[name] for name in ("first", "median", "last")] + [now]
+        names = [column.split()[0] for column in METRICS.split(", ")][1:]
+        stamps = [F.timestamp_micros(F.lit(at).cast("bigint")).alias(name) for at, name in zip(taken, names)]
+        outputs.publish_once(spark, spark.range(1).select(F.lit(times["replies"]).alias("replies"), *stamps).write.parquet, place("metrics"))
         if stop is not None:
-            raise failfast.JobStopped("update" if stop["side"] == UPDATE_SIDE else "request", stop, os.path.join(out_dir, "replies"))
-        keys.merge_updates(updates, version)
-        offsets.write(dedup.highest_offsets(topic_rows, known), version)
+            raise failfast.JobStopped("update" if stop["side"] == UPDATE_SIDE else "request", stop, os.path.join(out_dir, "messages"))
+        carry.leave_after(spark, kept, batch_id + 1, held, rows.where(F.col("kind") == "update"), records)
 
-    decoded = messages(topic, deliveries)
-    writer = decoded.writeStream.foreachBatch(write_batch).option("checkpointLocation", os.path.join(checkpoint_dir, "query"))
+    writer = decoded(topic, deliveries).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def source_name() -> F.Column:
-    return F.when(F.col("side") == UPDATE_SIDE, "update").otherwise("request").alias("source")
+def stored_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """What a stopped job holds: ``number, guid, updated_at``."""
+    return carry.taken(spark, os.path.join(checkpoint_dir, "carried")).state
+
+
+def read(spark: SparkSession, out_dir: str, kind: str = "messages") -> DataFrame:
+    """What the job has written (``messages``, ``audit`` or ``metrics``); an empty table before its first micro-batch."""
+    schema = {"messages": MESSAGES, "audit": AUDIT, "metrics": METRICS}[kind]
+    return outputs.read_batches(spark, os.path.join(out_dir, kind), schema)
+
+
+def read_replies(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read(spark, out_dir).where(F.col("kind") == "request").select("delivery_id", "value")
 
 
 def run_until_done(spark: SparkSession, topic: DataFrame, deliveries: DataFrame, out_dir: str, checkpoint_dir: str, **options):

@@ -1,17 +1,17 @@
 """The adding service as a stateless streaming query.
 
-Each micro-batch decodes its deliveries, writes the reply texts of the
-valid ones and quarantines the rest, all by ``foreachBatch`` into folders
-keyed by batch id (each published once, so a retried batch is written once),
-and records per-batch metrics: rows read, replies written and the
-wall-clock milliseconds spent on the batch. Without state, a restart on the
-same checkpoint continues with the next unprocessed input file.
+Every micro-batch is decoded and written once to ``messages`` under the output
+folder, partitioned by ``kind``: ``reply``, and ``invalid`` with error and bytes
+(the quarantine). ``metrics`` gets one row per micro-batch: rows read, replies
+and the wall-clock milliseconds spent. Without state, a restart on the same
+checkpoint continues with the next unprocessed input file.
 """
 
 from __future__ import annotations
 
 import os
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,66 +21,80 @@ from streamenrich.operators import decode
 from streamenrich.plans import failfast, sum as sum_jobs
 from streamenrich.sources import outputs
 
+MESSAGES = "delivery_id bigint, arrived_at timestamp, value string, error string, body binary, kind string"
+METRICS = "batch_day date, rows bigint, replies bigint, duration_ms bigint"
+
+
+def messages(deliveries: DataFrame) -> DataFrame:
+    decoded = decode.decode_sum_requests(deliveries)
+    valid = F.col("error").isNull()
+    return decoded.select(
+        "delivery_id", "arrived_at", F.when(valid, sum_jobs.reply_text()).alias("value"), "error",
+        F.when(~valid, F.col("body")).alias("body"), F.when(valid, "reply").otherwise("invalid").alias("kind"),
+    )
+
 
 def start(
     deliveries: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    decode_partitions: int | None = None,
     fail_fast: bool = False,
+    publish: Callable[[DataFrame], None] | None = None,
 ):
     """Start the streaming adding job over a stream of landed deliveries.
 
-    ``decode_partitions`` spreads decoding when micro-batches arrive as few
-    large files. With ``fail_fast`` the job answers what came before the first
-    invalid delivery and then stops with an error that names it.
+    With ``fail_fast`` the job answers what came before the first invalid
+    delivery and then stops with an error that names it. ``publish`` sends the
+    replies of a micro-batch (``delivery_id, value``); it is called again if the
+    job fails between sending and noting it.
     """
     spark = session.prepare(deliveries.sparkSession)
-    if decode_partitions:
-        deliveries = deliveries.repartition(decode_partitions)
-    decoded = decode.decode_sum_requests(deliveries)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
-        batch = batch.persist()
-        name = f"batch={batch_id}"
-        stop = failfast.first_invalid(batch, sum_jobs.ORDER, []) if fail_fast else None
-        valid = batch.where(F.col("error").isNull() & failfast.before(sum_jobs.ORDER, stop))
-        outputs.publish_once(spark, sum_jobs.answer(valid).write.parquet, os.path.join(out_dir, "replies", name))
-        quarantine = batch.where(F.col("error").isNotNull()).select("delivery_id", "arrived_at", "error", "body")
-        outputs.publish_once(spark, quarantine.write.parquet, os.path.join(out_dir, "quarantine", name))
-        if stop is not None:
-            batch.unpersist()
-            raise failfast.JobStopped("sum", stop, os.path.join(out_dir, "replies"))
-        stats = batch.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("error").isNull()).alias("replies"),
-            F.to_date(F.min("arrived_at")).alias("batch_day"),
-        ).first()
-        batch.unpersist()
+
+        def place(kind: str) -> str:
+            return os.path.join(out_dir, kind, f"batch={batch_id}")
+
+        stop = None
+        if fail_fast:
+            outputs.publish_once(spark, batch.write.parquet, place("decided"))
+            batch = spark.read.schema(batch.schema).parquet(place("decided"))
+            stop = failfast.first_invalid(batch, sum_jobs.ORDER, [])
+            batch = batch.where(failfast.before(sum_jobs.ORDER, stop))
+        counts = [F.count(F.lit(1)).alias("rows"), F.count("value").alias("replies"), F.min(F.unix_date(F.to_date("arrived_at"))).alias("day")]
+        outputs.publish_once(spark, batch.write.partitionBy("kind").parquet, place("messages"))
+        rows = spark.read.schema(batch.schema).parquet(place("messages"))
+        if publish is not None and not outputs.exists(spark, place("sent")):
+            publish(rows.where(F.col("kind") == "reply").select("delivery_id", "value"))
+            outputs.publish_once(spark, spark.range(1).write.parquet, place("sent"))
+        counted = rows.agg(*counts).first()
         elapsed = int((time.monotonic() - started) * 1000)
-        metrics = spark.createDataFrame(
-            [(batch_id, stats["batch_day"], stats["rows"], stats["replies"], elapsed)],
-            "batch_id bigint, batch_day date, rows bigint, replies bigint, duration_ms bigint",
-        )
-        outputs.publish_once(spark, metrics.write.parquet, os.path.join(out_dir, "metrics", name))
+        day = F.date_from_unix_date(F.lit(counted["day"]).cast("int")).alias("batch_day")
+        numbers = {"rows": counted["rows"], "replies": counted["replies"], "duration_ms": elapsed}
+        metrics = spark.range(1).select(day, *(F.lit(number).cast("bigint").alias(name) for name, number in numbers.items()))
+        outputs.publish_once(spark, metrics.write.parquet, place("metrics"))
+        if stop is not None:
+            raise failfast.JobStopped("sum", stop, os.path.join(out_dir, "messages"))
 
-    writer = decoded.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = messages(deliveries).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def run_until_done(
-    spark: SparkSession,
-    deliveries: DataFrame,
-    out_dir: str,
-    checkpoint_dir: str,
-    decode_partitions: int | None = None,
-    fail_fast: bool = False,
-):
-    session.prepare(spark)
-    query = start(deliveries, out_dir, checkpoint_dir, decode_partitions=decode_partitions, fail_fast=fail_fast)
+def read(spark: SparkSession, out_dir: str, kind: str = "messages") -> DataFrame:
+    """What the job has written (``messages`` or ``metrics``); an empty table before its first micro-batch."""
+    return outputs.read_batches(spark, os.path.join(out_dir, kind), {"messages": MESSAGES, "metrics": METRICS}[kind])
+
+
+def read_replies(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read(spark, out_dir).where(F.col("kind") == "reply").select("delivery_id", "value")
+
+
+def run_until_done(spark: SparkSession, deliveries: DataFrame, out_dir: str, checkpoint_dir: str, **options):
+    """Process everything available now, then stop (one restartable run); ``options`` as for :func:`start`."""
+    query = start(deliveries, out_dir, checkpoint_dir, **options)
     query.awaitTermination()
     return query

@@ -1,13 +1,13 @@
 """Streaming queries that keep result tables up to date per micro-batch.
 
 * :func:`start_upsert_latest` keeps the latest value per key from the update
-  topic: each micro-batch's changed keys go into a versioned state table, and
-  replays of a record change nothing.
+  topic, as a table beside the checkpoint
+  (:mod:`streamenrich.streaming.carry`).
 * :func:`start_request_counts` counts deliveries and valid requests per
   minute with a streaming aggregation; each micro-batch's updated minutes
   are merged into a versioned result table.
 * :func:`start_answer_totals` keeps running totals of replies, hits and
-  misses over the enrich job's answers.
+  misses over the messages that the enrich job writes.
 
 Table versions are named by batch id and published once, so a batch that
 is retried leaves the version it completed.
@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich import session
-from streamenrich.operators import decode, dedup, state_table
+from streamenrich.operators import decode, dedup
 from streamenrich.sources import outputs
+from streamenrich.streaming import carry
 
 
 def _versioned_merge(spark: SparkSession, root: str, batch_id: int, changed: DataFrame, key: list[str]) -> None:
@@ -42,23 +43,19 @@ def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.parquet(path) if path else spark.createDataFrame([], schema)
 
 
-def start_upsert_latest(topic: DataFrame, table_root: str, checkpoint_dir: str, available_now: bool = True):
-    """Maintain ``number, guid, updated_at`` for every key of the update topic as a state table under ``table_root``."""
+def start_upsert_latest(topic: DataFrame, checkpoint_dir: str, available_now: bool = True):
+    """Keep the latest value of every key of the update topic; replays of a record change nothing."""
     spark = session.prepare(topic.sparkSession)
-    table = state_table.StateTable(spark, table_root)
-    offsets = dedup.SeenOffsets(spark, os.path.join(checkpoint_dir, "offsets-seen"))
-    updates = decode.decode_updates(topic).where(F.col("error").isNull())
-    updates = updates.select("kafka_partition", "kafka_offset", "arrived_at", "number", "guid")
+    kept = os.path.join(checkpoint_dir, "carried")
+    rows = decode.decode_updates(topic).select("kafka_partition", "kafka_offset", "arrived_at", "number", "guid", "error")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
+        held = carry.taken(spark, kept, batch_id + 1)
         batch = batch.persist()
-        known = offsets.before(version)
-        table.merge_updates(dedup.unseen(batch, known), version)
-        offsets.write(dedup.highest_offsets(batch, known), version)
+        carry.leave_after(spark, kept, batch_id + 1, held, dedup.unseen(batch, held.seen).where(F.col("error").isNull()), batch)
         batch.unpersist()
 
-    writer = updates.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -85,14 +82,14 @@ def start_request_counts(
     writer = counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with session.shuffle_partitions(spark, None):
+    with session.state_partitions(spark):
         return writer.start()
 
 
 def start_answer_totals(answers: DataFrame, table_root: str, checkpoint_dir: str, available_now: bool = True):
-    """Running totals over a stream of answered requests (columns ``hit``, ``guid``)."""
+    """Running totals over a stream of the enrich job's messages."""
     spark = answers.sparkSession
-    totals = answers.agg(
+    totals = answers.where(F.col("kind") == "request").agg(
         F.count(F.lit(1)).alias("replies"),
         F.count_if(F.col("hit")).alias("hits"),
         F.count_if(~F.col("hit")).alias("misses"),
@@ -105,10 +102,9 @@ def start_answer_totals(answers: DataFrame, table_root: str, checkpoint_dir: str
     writer = totals.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with session.shuffle_partitions(spark, None):
+    with session.state_partitions(spark):
         return writer.start()
 
 
 COUNTS_DDL = "minute timestamp, deliveries bigint, valid bigint"
 TOTALS_DDL = "replies bigint, hits bigint, misses bigint, null_hits bigint"
-

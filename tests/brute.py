@@ -78,7 +78,7 @@ def first_object(text: str | None) -> dict | None:
     return out
 
 
-def _kind(v, present: bool) -> str:
+def kind_of(v, present: bool) -> str:
     if not present:
         return "missing"
     if v is None:
@@ -106,7 +106,7 @@ def _json_text(v) -> str | None:
 
 def _lenient_long(v):
     """(error, value) of a lenient 64-bit integer field."""
-    kind = _kind(v, True)
+    kind = kind_of(v, True)
     if kind in ("boolean", "object", "array"):
         return "bad_type", None
     if kind == "string":
@@ -125,6 +125,11 @@ def decode_closed(raw, required: list[str], text_fields: list[str]):
     obj = first_object(body_text(raw))
     if obj is None:
         return "malformed", None, None
+    return checked(obj, required, text_fields)
+
+
+def checked(obj: dict, required: list[str], text_fields: list[str]):
+    """The same for a decoded object."""
     if set(obj) - set(required) - set(text_fields):
         return "unknown_field", None, None
     if any(obj.get(k) is None for k in required):
@@ -138,7 +143,7 @@ def decode_closed(raw, required: list[str], text_fields: list[str]):
     values = {k: v for k, (_, v) in results.items()}
     for k in text_fields:
         values[k] = _json_text(obj.get(k))
-    forms = {k: _kind(obj[k], True) for k in required}
+    forms = {k: kind_of(obj[k], True) for k in required}
     return None, values, forms
 
 

@@ -12,8 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from streamenrich import schemas
-from streamenrich.operators import state_table
+from streamenrich import schemas, session
 from streamenrich.plans import enrich, ingest
 from streamenrich.plans import sum as sum_jobs
 from streamenrich.sources import landed
@@ -63,13 +62,14 @@ def _stream(spark, folder, name):
 def _batch_replies(spark, updates, requests):
     topic = spark.createDataFrame([r for b in updates for r in b], schemas.TOPIC_UPDATES)
     deliveries = spark.createDataFrame([r for b in requests for r in b], schemas.REQUEST_DELIVERIES)
-    ups = ingest.decoded_updates(topic).where(F.col("status") == "valid").select(*enrich.UPDATE_COLUMNS)
-    reqs = ingest.decoded_requests(deliveries).where(F.col("status") == "valid").select(*enrich.REQUEST_COLUMNS)
+    # Written before they are filtered, as the batch job does.
+    ups = session.written(ingest.decoded_updates(topic), "updates").where("status = 'valid'").select(*enrich.UPDATE_COLUMNS)
+    reqs = session.written(ingest.decoded_requests(deliveries), "requests").where("status = 'valid'").select(*enrich.REQUEST_COLUMNS)
     return {r["delivery_id"]: r["value"] for r in enrich.answer(ups, reqs).collect()}
 
 
 def _stream_replies(spark, out):
-    rows = spark.read.parquet(os.path.join(out, "replies", "batch=*")).collect()
+    rows = enrich_stream.read_replies(spark, out).collect()
     ids = [r["delivery_id"] for r in rows]
     assert len(ids) == len(set(ids)), "a reply was written twice"
     return {r["delivery_id"]: r["value"] for r in rows}
@@ -86,6 +86,7 @@ def _run(spark, work, batches):
         _stream(spark, req_dir, "request_deliveries"),
         os.path.join(work, "out"),
         os.path.join(work, "checkpoint"),
+        audit=True,
     )
 
 
@@ -100,10 +101,10 @@ def test_enrich_stream_equals_batch_across_a_restart(spark):
     assert json.loads(got[5])["guid"] is None
     assert json.loads(got[1])["guid"] == ""
     assert json.loads(got[8])["result"] == -9223372036854775808 + 6
-    audit = spark.read.parquet(os.path.join(work, "out", "audit", "batch=*"))
+    audit = enrich_stream.read(spark, os.path.join(work, "out"), "audit")
     kinds = {r["kind"]: r["n"] for r in audit.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert kinds == {"update": 5, "search": 9, "response": 6}
-    quarantine = spark.read.parquet(os.path.join(work, "out", "quarantine", "batch=*")).collect()
+    quarantine = enrich_stream.read(spark, os.path.join(work, "out")).where("kind = 'invalid'").collect()
     assert sorted(r["error"] for r in quarantine) == ["malformed", "malformed"]
 
 
@@ -120,7 +121,7 @@ def test_keys_that_only_miss_keep_no_state(spark):
         os.path.join(work, "checkpoint"),
     )
     assert all(json.loads(v)["guid"] == "" for v in _stream_replies(spark, os.path.join(work, "out")).values())
-    assert state_table.StateTable(spark, os.path.join(work, "checkpoint", "keys")).read().count() == 0
+    assert enrich_stream.stored_state(spark, os.path.join(work, "checkpoint")).count() == 0
 
 
 def test_strict_stream_answers_up_to_the_first_invalid_message(spark):
@@ -158,12 +159,12 @@ def test_sum_stream_restart_neither_loses_nor_repeats(spark):
             os.path.join(work, "checkpoint"),
         )
         query.awaitTermination()
-    got = spark.read.parquet(os.path.join(work, "out", "replies", "batch=*")).collect()
+    got = sum_stream.read_replies(spark, os.path.join(work, "out")).collect()
     all_rows = spark.createDataFrame([r for b in rows for r in b], schemas.SUM_DELIVERIES)
     want = sum_jobs.answer(ingest.decoded_sum_requests(all_rows).where(F.col("status") == "valid")).collect()
     assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in want)
     assert {r["value"] for r in got} == {'{"corr_id":"a","result":-2147483648}', '{"corr_id":null,"result":3}', '{"corr_id":"�(","result":0}'}
-    metrics = spark.read.parquet(os.path.join(work, "out", "metrics", "batch=*")).collect()
+    metrics = sum_stream.read(spark, os.path.join(work, "out"), "metrics").collect()
     assert sorted((m["rows"], m["replies"]) for m in metrics) == [(2, 1), (2, 2)]
 
 
@@ -172,9 +173,6 @@ def test_upsert_stream_ignores_replays(spark):
     folder = os.path.join(work, "topic")
     for i, batch in enumerate(UPDATES):
         _land(spark, folder, batch, schemas.TOPIC_UPDATES, i)
-    query = stream_tables.start_upsert_latest(
-        _stream(spark, folder, "topic_updates"), os.path.join(work, "state"), os.path.join(work, "checkpoint")
-    )
-    query.awaitTermination()
-    table = state_table.StateTable(spark, os.path.join(work, "state")).read()
+    stream_tables.start_upsert_latest(_stream(spark, folder, "topic_updates"), os.path.join(work, "checkpoint")).awaitTermination()
+    table = enrich_stream.stored_state(spark, os.path.join(work, "checkpoint"))
     assert sorted((r["number"], r["guid"]) for r in table.collect()) == [(7, "g3"), (8, None)]
