@@ -77,10 +77,20 @@ def number_token(schema: Column, text: Column, message: Column, name: str) -> Co
 
     Few messages have such fields; only those are parsed again, with every number in quotes.
     """
-    minus_zero = (text == "0") & (schema == "BIGINT") & message.contains("-0")
+    minus_zero = (schema == "BIGINT") & (text == "0") & message.contains("-0")
     quoted = F.try_parse_json(F.regexp_replace(message, NUMBER_AFTER_OTHERS, '$1"$2"'))
-    # DECIMAL or DOUBLE.
-    return F.when(schema.startswith("D") | minus_zero, F.try_variant_get(quoted, f"$.{name}", "string"))
+    return F.when(schema.rlike("^(DECIMAL|DOUBLE|FLOAT)") | minus_zero, F.try_variant_get(quoted, f"$.{name}", "string"))
+
+
+def odd_number(schema: Column, text: Column, message: Column) -> Column:
+    """Whether the variant may show a field's number otherwise than ``message`` has it: fractions, exponents, wide numbers, -0."""
+    minus_zero = (text == "0") & (schema == "BIGINT") & message.contains("-0")
+    return F.coalesce(schema.startswith("D") | (schema == "FLOAT") | minus_zero, F.lit(False))
+
+
+def parse_numbers_as_text(message: Column) -> Column:
+    """The message as a variant whose numbers are strings, as they are written."""
+    return F.try_parse_json(F.regexp_replace(message, NUMBER_AFTER_OTHERS, '$1"$2"'))
 
 
 def truncated(token: Column) -> Column:

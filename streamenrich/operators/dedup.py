@@ -7,9 +7,13 @@ arrival time. Each record counts once, at its earliest arrival.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamenrich.sources import outputs
+
 RECORD_ID = ["kafka_partition", "kafka_offset"]
 
 
@@ -53,3 +57,18 @@ def highest_offsets(topic: DataFrame, seen: DataFrame | None) -> DataFrame:
     marks = topic.select("kafka_partition", F.col("kafka_offset").alias("max_offset"))
     marks = marks if seen is None else marks.unionByName(seen)
     return marks.groupBy("kafka_partition").agg(F.max("max_offset").alias("max_offset"))
+
+
+class SeenOffsets:
+    """Highest offset per topic partition after each micro-batch, as numbered versions under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def before(self, version: int) -> DataFrame | None:
+        path = outputs.newest(self.spark, self.root, version)
+        return self.spark.read.parquet(path) if path else None
+
+    def write(self, marks: DataFrame, version: int) -> None:
+        outputs.publish_once(self.spark, marks.write.parquet, os.path.join(self.root, f"version={version}"))

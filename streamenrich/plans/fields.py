@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from streamenrich import session
 from streamenrich.functions import json_fields
 from streamenrich.functions.text import payload_text
-from streamenrich.operators import decode, dedup
+from streamenrich.operators import dedup, formats
 from streamenrich.plans.ingest import spread
 from streamenrich.sources import landed
 
@@ -43,9 +43,9 @@ def message_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per input, field and JSON type: whether the format knows the field, how many messages carry it so, and since when."""
     session.prepare(spark)
     inputs = [
-        ("update", dedup.distinct_records(landed.topic_updates(spark, tables_dir)), "value", decode.UPDATE),
-        ("request", spread(landed.request_deliveries(spark, tables_dir)), "body", decode.REQUEST),
-        ("sum", spread(landed.sum_deliveries(spark, tables_dir)), "body", decode.REQUEST),
+        ("update", dedup.distinct_records(landed.topic_updates(spark, tables_dir)), "value", formats.UPDATE),
+        ("request", spread(landed.request_deliveries(spark, tables_dir)), "body", formats.REQUEST),
+        ("sum", spread(landed.sum_deliveries(spark, tables_dir)), "body", formats.REQUEST),
     ]
     found = None
     for source, messages, payload, form in inputs:

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich import session
-from streamenrich.operators import decode
+from streamenrich.operators import formats
 from streamenrich.plans import enrich, ingest, sum as sum_jobs
 
-MENDED_UPDATE = replace(decode.UPDATE, closed=False)
-MENDED_REQUEST = replace(decode.REQUEST, closed=False)
-MENDED_SUM_REQUEST = replace(decode.SUM_REQUEST, lenient=True)
+MENDED_UPDATE = replace(formats.UPDATE, closed=False)
+MENDED_REQUEST = replace(formats.REQUEST, closed=False)
+MENDED_SUM_REQUEST = replace(formats.SUM_REQUEST, lenient=True)
 
 MESSAGE = [
     ("delivery_id", "bigint"), ("kafka_partition", "int"), ("kafka_offset", "bigint"), ("arrived_at", "timestamp"),
@@ -28,11 +28,11 @@ MESSAGE = [
 ]
 
 
-def decoded_again(ingested: DataFrame, payload: str, form: decode.Format) -> DataFrame:
+def decoded_again(ingested: DataFrame, payload: str, form: formats.Format) -> DataFrame:
     """The quarantined rows of an ingest table with the fields and ``new_error`` that ``form`` gives them."""
     quarantined = ingested.where(F.col("status") != ingest.VALID).withColumnRenamed("error", "old_error")
     replaced = [c for name in form.fields for c in (name, f"{name}_form") if c in quarantined.columns]
-    again = decode.decode(quarantined.drop(*replaced), payload, form)
+    again = formats.decode(quarantined.drop(*replaced), payload, form)
     return again.withColumnRenamed("error", "new_error").withColumnRenamed("old_error", "error")
 
 

@@ -4,8 +4,7 @@ The rows of each table are dealt to windows of arrival in one parallel write.
 Windows then move into the landing folders that the jobs read, oldest first
 and at the same instants on all inputs, and a run on the same checkpoint takes
 each as one micro-batch of many files. So a replay of any length needs no
-sort of a whole window and may be stopped between windows. Empty tables have no
-windows, and their replay gives an empty output.
+sort of a whole window and may be stopped between windows.
 """
 
 from __future__ import annotations
@@ -13,31 +12,35 @@ from __future__ import annotations
 import logging
 import os
 from collections.abc import Callable, Iterator
-from datetime import datetime, timezone
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich import session
-from streamenrich.plans import enrich as enrich_jobs, failfast, ingest
+from streamenrich.operators.state_table import StateTable
+from streamenrich.plans import failfast
+from streamenrich.plans.ingest import spread
 from streamenrich.sources import landed, outputs
 from streamenrich.streaming import enrich, sum as sum_stream, tables
 
 BY_DAY = "date_format(arrived_at, 'yyyy-MM-dd')"
-BY_THREE_DAYS = "string(floor(unix_date(to_date(arrived_at)) / 3))"
 # A single stop at this instant, with all that arrived before it in the first window.
-STOP = datetime(2026, 3, 5, tzinfo=timezone.utc)
-ONE_STOP = f"if(arrived_at < timestamp'{STOP:%Y-%m-%d %H:%M:%S}', 'before', 'from')"
-CRASH_DAY = "2026-03-05"
+ONE_STOP = "if(arrived_at < timestamp'2026-03-05 00:00:00', 'before', 'from')"
 
+EMPTY = {
+    "replies": "delivery_id bigint, value string",
+    "audit": "kind string, arrived_at timestamp, delivery_id bigint, kafka_partition int, kafka_offset bigint, number bigint, corr_id string, guid string",
+    "metrics": "batch_day date, rows bigint, replies bigint, duration_ms bigint",
+}
 
-def windows(spark: SparkSession, folder: str, names: list[str], work: str, window: str = BY_DAY, rows: str = "true") -> Iterator[str]:
-    """Land one window of every table under ``work`` at each step, in order of the windows' names; ``rows`` chooses rows."""
+
+def windows(spark: SparkSession, folder: str, names: list[str], work: str, window: str = BY_DAY) -> Iterator[str]:
+    """Land one window of every table under ``work`` at each step, in order of the windows' names."""
     staged, landing = os.path.join(work, "staged"), os.path.join(work, "landing")
     for name in names:
-        chosen = ingest.spread(landed.read_table(spark, folder, name).where(rows)).withColumn("window", F.expr(window))
-        chosen.write.partitionBy("window").parquet(os.path.join(staged, name))
+        rows = spread(landed.read_table(spark, folder, name)).withColumn("window", F.expr(window))
+        rows.write.partitionBy("window").parquet(os.path.join(staged, name))
     for one in sorted({one for name in names for one in outputs.folders(spark, os.path.join(staged, name))}):
         for name in names:
             outputs.move(spark, os.path.join(staged, name, one), os.path.join(landing, name, one.removeprefix("window=")))
@@ -49,28 +52,20 @@ def stream(spark: SparkSession, work: str, name: str) -> DataFrame:
     return landed.stream_table(spark, os.path.join(work, "landing", name, "*"), name, files_per_batch=None)
 
 
-def output(spark: SparkSession, work: str) -> str:
-    """The jobs' output folder; fails if windows were landed and nothing was written."""
-    out = os.path.join(work, "out")
-    if outputs.exists(spark, os.path.join(work, "landing")) and not outputs.exists(spark, os.path.join(out, "messages")):
-        raise FileNotFoundError(f"the replay in {work} wrote no output")
-    return out
-
-
-def run_enrich(spark: SparkSession, work: str, **options) -> None:
-    """Run the enrich job over what has landed since its last run."""
-    topic, deliveries = stream(spark, work, "topic_updates"), stream(spark, work, "request_deliveries")
-    enrich.run_until_done(spark, topic, deliveries, os.path.join(work, "out"), os.path.join(work, "checkpoint"), **options)
+def batches(spark: SparkSession, work: str, kind: str) -> DataFrame:
+    """What the jobs wrote, on any file system: nothing if no window was landed, else it must be there."""
+    if not outputs.exists(spark, os.path.join(work, "landing")):
+        return spark.createDataFrame([], EMPTY[kind])
+    return spark.read.parquet(os.path.join(work, "out", kind, "batch=*"))
 
 
-def replay_enrich(
-    spark: SparkSession, folder: str, window: str = BY_THREE_DAYS, rows: str = "true", after: Callable[[str], None] | None = None, **options
-) -> str:
+def replay_enrich(spark: SparkSession, folder: str, window: str = BY_DAY, after: Callable[[str], None] | None = None) -> str:
     """Run the enrich job over all windows, calling ``after`` with the work folder at the end of each; return that folder."""
     session.prepare(spark)
     work = session.work_dir(spark, "enrich-replay")
-    for _ in windows(spark, folder, ["topic_updates", "request_deliveries"], work, window, rows):
-        run_enrich(spark, work, **options)
+    for _ in windows(spark, folder, ["topic_updates", "request_deliveries"], work, window):
+        topic, deliveries = stream(spark, work, "topic_updates"), stream(spark, work, "request_deliveries")
+        enrich.run_until_done(spark, topic, deliveries, os.path.join(work, "out"), os.path.join(work, "checkpoint"))
         if after:
             after(work)
     return work
@@ -81,164 +76,96 @@ def replay_sum(spark: SparkSession, folder: str, window: str = BY_DAY) -> str:
     session.prepare(spark)
     work = session.work_dir(spark, "sum-replay")
     for _ in windows(spark, folder, ["sum_deliveries"], work, window):
-        sum_stream.run_until_done(spark, stream(spark, work, "sum_deliveries"), os.path.join(work, "out"), os.path.join(work, "checkpoint"))
+        sum_stream.run_until_done(
+            spark, stream(spark, work, "sum_deliveries"), os.path.join(work, "out"), os.path.join(work, "checkpoint")
+        )
     return work
 
 
+def replay_table(spark: SparkSession, folder: str, name: str, start: Callable) -> str:
+    """Run a job that keeps a result table over all windows of one input; return the table's folder."""
+    session.prepare(spark)
+    work = session.work_dir(spark, f"{name}-replay")
+    table = os.path.join(work, "table")
+    for _ in windows(spark, folder, [name], work):
+        start(stream(spark, work, name), table, os.path.join(work, "checkpoint")).awaitTermination()
+    return table
+
+
 def enrich_job_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Replies of the streaming enrich job, from a few micro-batches in order of arrival."""
-    return enrich.read_replies(spark, output(spark, replay_enrich(spark, folder)))
+    """Replies of the streaming enrich job, one micro-batch per day of arrival."""
+    return batches(spark, replay_enrich(spark, folder), "replies")
 
 
 def resume_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Replies of the streaming enrich job stopped once and restarted on its checkpoint."""
-    return enrich.read_replies(spark, output(spark, replay_enrich(spark, folder, ONE_STOP)))
+    return batches(spark, replay_enrich(spark, folder, ONE_STOP), "replies")
 
 
 def audit_trail_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Updates, searches and responses as the streaming enrich job logs them."""
-    return enrich.read(spark, output(spark, replay_enrich(spark, folder, audit=True)), "audit")
-
-
-def reply_latency_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Per micro-batch of the streaming enrich job, how long after their arrival its replies were written."""
-    times = enrich.read(spark, output(spark, replay_enrich(spark, folder, BY_DAY)), "metrics").where("replies > 0")
-    written = F.unix_micros("written_at")
-    return times.select(
-        F.to_date("first_arrived_at").alias("batch_day"), "replies", "first_arrived_at", "last_arrived_at", "written_at",
-        (written - F.unix_micros("last_arrived_at")).alias("min_delay_us"),
-        (written - F.unix_micros("median_arrived_at")).alias("p50_delay_us"),
-        (written - F.unix_micros("first_arrived_at")).alias("max_delay_us"),
-    )
-
-
-class Crash(RuntimeError):
-    """Stands for the loss of a job in the middle of a micro-batch."""
-
-
-def enrich_service_auto_ack(spark: SparkSession, folder: str, crash_day: str = CRASH_DAY, ack_on_delivery: bool = True) -> DataFrame:
-    """Messages of the reply queue after one crash of the enrich service in the micro-batch of ``crash_day``.
-
-    Acknowledged on delivery, that day's requests are gone and stay unanswered,
-    while its updates are read again. Acknowledged after landing
-    (``ack_on_delivery=False``), the same crash loses nothing.
-    """
-    session.prepare(spark)
-    work = session.work_dir(spark, "enrich-service")
-    queue, crashed = os.path.join(work, "reply-queue"), False
-
-    def send(replies: DataFrame) -> None:
-        replies.write.mode("append").parquet(queue)
-
-    def crash(_: DataFrame) -> None:
-        raise Crash(f"crash on {crash_day}")
-
-    for day in windows(spark, folder, ["topic_updates", "request_deliveries"], work):
-        if day == f"window={crash_day}" and not crashed:
-            crashed = True
-            try:
-                run_enrich(spark, work, ack_on_delivery=ack_on_delivery, before_write=crash)
-            except StreamingQueryException as error:
-                if Crash.__name__ not in str(error):
-                    raise
-        run_enrich(spark, work, ack_on_delivery=ack_on_delivery, publish=send)
-    if not outputs.exists(spark, queue):
-        return spark.createDataFrame([], "delivery_id bigint, value string")
-    return spark.read.schema("delivery_id bigint, value string").parquet(queue)
-
-
-def stream_state_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The key state of the enrich job stopped at ``STOP``, written in the form of a saved snapshot."""
-    work = replay_enrich(spark, folder, "'before'", f"arrived_at < timestamp'{STOP:%Y-%m-%d %H:%M:%S}'")
-    if not outputs.exists(spark, os.path.join(work, "landing")):
-        return spark.createDataFrame([], "number bigint, guid string, saved_at timestamp")
-    return session.written(enrich.stored_state(spark, os.path.join(work, "checkpoint")).withColumnRenamed("updated_at", "saved_at"), "state-snapshot")
-
-
-def enrich_stream_warm_start(spark: SparkSession, folder: str) -> DataFrame:
-    """Replies of a batch run up to ``STOP`` that starts from the saved snapshot, and of the stream that takes over its state."""
-    session.prepare(spark)
-    work = session.work_dir(spark, "enrich-takeover")
-    early = F.col("arrived_at") < F.lit(STOP)
-    topic, deliveries = (read(spark, folder).where(early) for read in (landed.topic_updates, landed.request_deliveries))
-    snapshot = landed.state_snapshot(spark, folder).select("number", "guid", F.col("saved_at").alias("updated_at"))
-    left = enrich_jobs.run_carrying(spark, topic, deliveries, enrich_jobs.Carried(snapshot, None), work)
-    rows = f"arrived_at >= timestamp'{STOP:%Y-%m-%d %H:%M:%S}'"
-    streamed = replay_enrich(spark, folder, "'from'", rows, initial=left.state, seen=left.seen)
-    batch = spark.read.parquet(os.path.join(work, "replies"))
-    return batch.unionByName(enrich.read_replies(spark, output(spark, streamed)))
+    return batches(spark, replay_enrich(spark, folder), "audit")
 
 
 def hit_miss_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running totals of replies, hits and misses, brought up to date after every micro-batch of the enrich job."""
 
     def count(work: str) -> None:
-        schema = f"{enrich.MESSAGES}, batch bigint"
-        rows = spark.readStream.schema(schema).parquet(os.path.join(work, "out", "messages"))
+        answers = os.path.join(work, "out", "answers", "batch=*")
+        rows = spark.readStream.schema(spark.read.parquet(answers).schema).parquet(answers)
         tables.start_answer_totals(rows, os.path.join(work, "totals"), os.path.join(work, "checkpoint-totals")).awaitTermination()
 
     work = replay_enrich(spark, folder, after=count)
     totals = tables.read_latest(spark, os.path.join(work, "totals"), tables.TOTALS_DDL)
-    names = [column.split()[0] for column in tables.TOTALS_DDL.split(", ")]
     # There is one row of totals also before the first micro-batch.
-    return totals.agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in names))
+    return totals.agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in totals.columns))
 
 
-def replies_until_stopped(spark: SparkSession, folder: str, names: list[str], job) -> DataFrame:
+def replies_until_stopped(spark: SparkSession, folder: str, names: list[str], run: Callable) -> DataFrame:
     """Run a strict job over all windows until an invalid message stops it; return the replies it wrote."""
     work = session.work_dir(spark, "strict-replay")
     for _ in windows(spark, folder, names, work):
         inputs = [stream(spark, work, name) for name in names]
         try:
-            job.run_until_done(spark, *inputs, os.path.join(work, "out"), os.path.join(work, "checkpoint"), fail_fast=True)
+            run(spark, *inputs, os.path.join(work, "out"), os.path.join(work, "checkpoint"), fail_fast=True)
         except StreamingQueryException as error:
             if failfast.JobStopped.__name__ not in str(error):
                 raise
             logging.getLogger(__name__).warning("%s", error)
             break
-    return job.read_replies(spark, output(spark, work))
+    return batches(spark, work, "replies")
 
 
 def stream_fail_fast(spark: SparkSession, folder: str) -> DataFrame:
     """What both streaming jobs answer before each stops at its first invalid message."""
     session.prepare(spark)
-    enriched = replies_until_stopped(spark, folder, ["topic_updates", "request_deliveries"], enrich)
-    added = replies_until_stopped(spark, folder, ["sum_deliveries"], sum_stream)
+    enriched = replies_until_stopped(spark, folder, ["topic_updates", "request_deliveries"], enrich.run_until_done)
+    added = replies_until_stopped(spark, folder, ["sum_deliveries"], sum_stream.run_until_done)
     named = [rows.select(F.lit(name).alias("service"), "delivery_id", "value") for name, rows in (("enrich", enriched), ("sum", added))]
     return named[0].unionByName(named[1])
 
 
 def sum_job_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Replies of the streaming adding job, one micro-batch per day of arrival."""
-    return sum_stream.read_replies(spark, output(spark, replay_sum(spark, folder)))
+    return batches(spark, replay_sum(spark, folder), "replies")
 
 
 def sum_job_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Replies of the streaming adding job stopped once and restarted on its checkpoint."""
-    return sum_stream.read_replies(spark, output(spark, replay_sum(spark, folder, ONE_STOP)))
+    return batches(spark, replay_sum(spark, folder, ONE_STOP), "replies")
 
 
 def processing_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, replies and wall-clock time of every micro-batch of the adding job."""
-    return sum_stream.read(spark, output(spark, replay_sum(spark, folder)), "metrics")
+    return batches(spark, replay_sum(spark, folder), "metrics").select("batch_day", "rows", "replies", "duration_ms")
 
 
 def upsert_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Latest value per key, kept by a streaming job over the update topic."""
-    session.prepare(spark)
-    work = session.work_dir(spark, "latest-replay")
-    checkpoint, ran = os.path.join(work, "checkpoint"), False
-    for _ in windows(spark, folder, ["topic_updates"], work, BY_THREE_DAYS):
-        tables.start_upsert_latest(stream(spark, work, "topic_updates"), checkpoint).awaitTermination()
-        ran = True
-    return enrich.stored_state(spark, checkpoint) if ran else spark.createDataFrame([], "number bigint, guid string, updated_at timestamp")
+    return StateTable(spark, replay_table(spark, folder, "topic_updates", tables.start_upsert_latest)).read()
 
 
 def requests_per_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries and valid requests per minute, kept by a streaming job over the request queue."""
-    session.prepare(spark)
-    work = session.work_dir(spark, "counts-replay")
-    table = os.path.join(work, "table")
-    for _ in windows(spark, folder, ["request_deliveries"], work):
-        tables.start_request_counts(stream(spark, work, "request_deliveries"), table, os.path.join(work, "checkpoint")).awaitTermination()
+    table = replay_table(spark, folder, "request_deliveries", tables.start_request_counts)
     return tables.read_latest(spark, table, tables.COUNTS_DDL)
