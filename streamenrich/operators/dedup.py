@@ -66,7 +66,8 @@ class SeenOffsets:
         self.spark = spark
         self.root = root
 
-    def before(self, version: int) -> DataFrame | None:
+    def before(self, version: int | None) -> DataFrame | None:
+        """The marks as they were before ``version``; with None, the newest."""
         path = outputs.newest(self.spark, self.root, version)
         return self.spark.read.parquet(path) if path else None
 

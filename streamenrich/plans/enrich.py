@@ -22,9 +22,9 @@ from datetime import datetime, time, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamenrich import session
+from streamenrich import schemas, session
 from streamenrich.functions import arithmetic, replies
-from streamenrich.operators import asof, dedup, state_table
+from streamenrich.operators import asof, dedup, key_state
 from streamenrich.plans import failfast, ingest
 from streamenrich.sources import landed
 
@@ -197,47 +197,44 @@ def _day_bounds(day):
     return start, start + timedelta(days=1)
 
 
-def run_day(
+def run_part(
     spark: SparkSession,
     topic: DataFrame,
     deliveries: DataFrame,
-    state_root: str,
-    offsets_path: str | None,
-    work: str,
-    day,
-) -> tuple[str, str]:
-    """One daily run: that day's records and deliveries plus the carried state.
-
-    Topic records whose offset is not above the highest offset already seen
-    in their partition are copies of records counted on an earlier day
-    (offsets rise with arrival inside a partition), so the carried state is
-    the key-state table plus one high-water mark per partition. Writes the
-    day's quarantine, replies, next state version and offsets; returns the
-    reply folder and the offsets folder.
+    out_dir: str,
+    previous: str | None = None,
+    initial: DataFrame | None = None,
+) -> str:
+    """Answer one part of the messages in arrival order, continuing the run in the folder ``previous``.
+
+    The first part starts from the key state ``initial`` (``number, guid,
+    updated_at``), by default from none. Topic records whose offset is not above
+    the highest offset already seen in their partition are copies of records
+    counted before (offsets rise with arrival inside a partition), so a run
+    hands on its key state and one high-water mark per partition. Writes typed
+    messages with their quarantine, ``replies``, ``state`` and ``offsets`` into
+    ``out_dir`` and returns it.
     """
-    start, end = _day_bounds(day)
-    in_day = (F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end))
-    day_dir = os.path.join(work, f"day={day.isoformat()}")
-    seen = spark.read.parquet(offsets_path) if offsets_path else None
-    day_topic = topic.where(in_day)
-    up = ingest.write_partitioned(ingest.typed_updates(dedup.unseen(day_topic, seen)), os.path.join(day_dir, "updates"))
-    rq = ingest.write_partitioned(ingest.decoded_requests(deliveries.where(in_day)), os.path.join(day_dir, "requests"))
+    seen = spark.read.parquet(os.path.join(previous, "offsets")) if previous else None
+    if previous:
+        initial = spark.read.parquet(os.path.join(previous, "state"))
+    elif initial is None:
+        initial = spark.createDataFrame([], schemas.STATE)
+    up = ingest.write_partitioned(ingest.typed_updates(dedup.unseen(topic, seen)), os.path.join(out_dir, "updates"))
+    rq = ingest.write_partitioned(ingest.decoded_requests(deliveries), os.path.join(out_dir, "requests"))
     updates = ingest.valid_rows(spark, up, UPDATE_COLUMNS)
     requests = ingest.valid_rows(spark, rq, REQUEST_COLUMNS)
 
-    table = state_table.StateTable(spark, state_root)
     keys = requests.select(F.col("num1").alias("number")).distinct()
-    initial = table.read().join(keys, "number", "left_semi").select("number", "guid", F.col("updated_at").alias("arrived_at"))
-    replies_path = write_replies(answer(updates, requests, initial=initial), day_dir)
-    table.merge_updates(updates)
-
-    new_offsets = os.path.join(day_dir, "offsets")
-    dedup.highest_offsets(spark.read.parquet(up), seen).write.parquet(new_offsets)
-    return replies_path, new_offsets
+    held = initial.join(keys, "number", "left_semi").select("number", "guid", F.col("updated_at").alias("arrived_at"))
+    write_replies(answer(updates, requests, initial=held), out_dir)
+    key_state.merge(initial, key_state.latest_per_key(updates)).write.parquet(os.path.join(out_dir, "state"))
+    dedup.highest_offsets(spark.read.parquet(up), seen).write.parquet(os.path.join(out_dir, "offsets"))
+    return out_dir
 
 
 def run_daily(spark: SparkSession, tables_dir: str, work: str) -> str:
-    """Run the enrich job once per UTC day of arrival, in day order, carrying the state table."""
+    """Run the enrich job once per UTC day of arrival, in day order, carrying the key state."""
     session.prepare(spark)
     topic = landed.topic_updates(spark, tables_dir)
     deliveries = landed.request_deliveries(spark, tables_dir)
@@ -245,10 +242,12 @@ def run_daily(spark: SparkSession, tables_dir: str, work: str) -> str:
     days = sorted(
         r["day"] for r in topic.select(day_col).unionByName(deliveries.select(day_col)).distinct().collect()
     )
-    state_root = os.path.join(work, "state")
-    offsets = None
+    previous = None
     for day in days:
-        _, offsets = run_day(spark, topic, deliveries, state_root, offsets, work, day)
+        start, end = _day_bounds(day)
+        in_day = (F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end))
+        out_dir = os.path.join(work, f"day={day.isoformat()}")
+        previous = run_part(spark, topic.where(in_day), deliveries.where(in_day), out_dir, previous)
     return work
 
 

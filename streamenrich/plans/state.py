@@ -13,8 +13,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamenrich import session
-from streamenrich.operators import sequence, state_table
+from streamenrich import schemas, session
+from streamenrich.operators import key_state, sequence
 from streamenrich.plans import ingest
 from streamenrich.sources import landed
 
@@ -35,23 +35,21 @@ def _snapshot_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest value per key from the topic alone, with its time and the key's update count."""
     _, updates = _updates(spark, tables_dir, "upsert_latest")
-    return state_table.latest_per_key(updates)
+    return key_state.latest_per_key(updates)
 
 
 def state_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all valid updates into a stored state table that starts as the saved snapshot."""
-    work, updates = _updates(spark, tables_dir, "state_table_upsert")
-    table = state_table.StateTable(spark, os.path.join(work, "state"))
-    table.initialize(_snapshot_state(spark, tables_dir))
-    table.merge_updates(updates)
-    return table.read()
+    _, updates = _updates(spark, tables_dir, "state_table_upsert")
+    merged = key_state.merge(_snapshot_state(spark, tables_dir), key_state.latest_per_key(updates))
+    return session.written(merged, "key-state")
 
 
 def state_as_of(spark: SparkSession, tables_dir: str, instant: datetime = AS_OF) -> DataFrame:
     """The value each key held at ``instant``, starting from the saved snapshot."""
     _, updates = _updates(spark, tables_dir, "state_as_of")
     before = updates.where(F.col("arrived_at") < F.lit(instant))
-    merged = state_table.merge(_snapshot_state(spark, tables_dir), state_table.latest_per_key(before))
+    merged = key_state.merge(_snapshot_state(spark, tables_dir), key_state.latest_per_key(before))
     return merged.select("number", "guid", F.col("updated_at").alias("set_at"))
 
 
@@ -59,7 +57,7 @@ def state_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys the topic added to, or changed in, the saved snapshot."""
     _, updates = _updates(spark, tables_dir, "state_diff")
     snapshot = _snapshot_state(spark, tables_dir).select("number", F.lit(True).alias("_old"), F.col("guid").alias("old_guid"))
-    latest = state_table.latest_per_key(updates).select("number", F.col("guid").alias("new_guid"))
+    latest = key_state.latest_per_key(updates).select("number", F.col("guid").alias("new_guid"))
     joined = latest.join(snapshot, "number", "left")
     changed = F.col("_old").isNull() | ~F.col("old_guid").eqNullSafe(F.col("new_guid"))
     return joined.where(changed).select(
@@ -99,18 +97,20 @@ def daily_changes(updates: DataFrame) -> DataFrame:
 def daily_state_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Roll the state table forward a day at a time; return each day's changed keys.
 
-    The per-day changes are computed in one job; the state table then
-    receives them day by day, in day order, one version per day.
+    The per-day changes are computed in one job and then merged into the state
+    in day order. Each day's state is a table of its own, ``state/day=...``.
     """
     work, updates = _updates(spark, tables_dir, "daily_state_rollforward")
     changes_path = os.path.join(work, "changes")
     daily_changes(updates).write.partitionBy("day").parquet(changes_path)
     changes = spark.read.parquet(changes_path)
-    table = state_table.StateTable(spark, os.path.join(work, "state"))
+    state = spark.createDataFrame([], schemas.STATE)
     days = [r["day"] for r in changes.select("day").distinct().orderBy("day").collect()]
     for day in days:
         day_rows = changes.where(F.col("day") == F.lit(day)).select("number", "guid", "updated_at")
-        table.merge_latest(day_rows)
+        path = os.path.join(work, "state", f"day={day.isoformat()}")
+        key_state.merge(state, day_rows).write.parquet(path)
+        state = spark.read.parquet(path)
     return changes.select("day", "number", "guid", "updates")
 
 
@@ -142,7 +142,7 @@ def keys_never_requested(spark: SparkSession, tables_dir: str) -> DataFrame:
     work, updates = _updates(spark, tables_dir, "keys_never_requested")
     requests = ingest.valid_rows(spark, ingest.ingest_requests(spark, tables_dir, work), ["num1"])
     requested = requests.select(F.col("num1").alias("number")).distinct()
-    latest = state_table.latest_per_key(updates)
+    latest = key_state.latest_per_key(updates)
     return latest.join(requested, "number", "left_anti").select(
         "number", "updates", F.col("guid").alias("last_guid"), F.col("updated_at").alias("last_arrived_at")
     )
@@ -194,7 +194,7 @@ def topic_compaction_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = spark.read.parquet(ingest.ingest_updates(spark, tables_dir, session.work_dir(spark, "topic_compaction_impact")))
     # Ingest keeps the bytes of invalid records, so those without any are tombstones.
     records = records.withColumn("tombstone", F.col("error").isNotNull() & F.col("value").isNull())
-    full, kept = (state_table.latest_per_key(rows.where(F.col("error").isNull())) for rows in (records, compacted(records)))
+    full, kept = (key_state.latest_per_key(rows.where(F.col("error").isNull())) for rows in (records, compacted(records)))
     kept = kept.select("number", F.col("guid").alias("compacted_guid"), F.lit(True).alias("_kept"))
     lost = F.col("_kept").isNull()
     changed = full.join(kept, "number", "left").where(lost | ~F.col("guid").eqNullSafe(F.col("compacted_guid")))

@@ -3,10 +3,12 @@
 Both inputs arrive as streams of landed rows (the update topic and the request
 queue). The query decodes and validates them once; every micro-batch then runs
 the batch job's own lookup on what has arrived, with the key state that earlier
-micro-batches left as its starting point. The state is a table of changes beside
-the query's checkpoint (:class:`~streamenrich.operators.state_table.StateTable`)
-and the highest offset seen per topic partition, so replays of a record change
-nothing. Keys that only miss keep no state.
+micro-batches left as its starting point. The state is a table of changed keys
+beside the query's checkpoint (:mod:`streamenrich.operators.key_state`) and the
+highest offset seen per topic partition, so replays of a record change nothing.
+Keys that only miss keep no state. Lookups read the changes of all micro-batches
+since the job's first start; :func:`saved_state` reduces them to one row per key,
+from which a new job can start.
 
 Every output is a folder per micro-batch and is written once, also when a
 micro-batch is repeated after a failure: ``messages`` (typed, by input and
@@ -23,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich import session
-from streamenrich.operators import decode, dedup, state_table
+from streamenrich.operators import decode, dedup, key_state
 from streamenrich.plans import enrich, failfast, reports
 from streamenrich.sources import outputs, queue
 
 UPDATE_SIDE, REQUEST_SIDE = 0, 1
+KEYS, OFFSETS = "keys", "offsets-seen"
 MESSAGE_ID = ["delivery_id", "kafka_partition", "kafka_offset", "arrived_at", "error"]
 
 
@@ -66,11 +69,11 @@ def start(
     again if the job fails between sending a micro-batch and noting it as sent.
     """
     spark = session.prepare(topic.sparkSession)
-    keys = state_table.StateTable(spark, os.path.join(checkpoint_dir, "keys"))
-    offsets = dedup.SeenOffsets(spark, os.path.join(checkpoint_dir, "offsets-seen"))
-    # Version 1 of both tables is the starting point; micro-batch n writes version n + 2.
+    keys = os.path.join(checkpoint_dir, KEYS)
+    offsets = dedup.SeenOffsets(spark, os.path.join(checkpoint_dir, OFFSETS))
+    # Version 1 of the offsets is the starting point; micro-batch n writes version n + 2.
     if initial is not None:
-        keys.initialize(initial)
+        key_state.write_changes(initial, keys, key_state.START)
     if seen is not None:
         offsets.write(seen, 1)
 
@@ -95,7 +98,7 @@ def start(
         updates, requests = records.where(in_time), requests.where(in_time)
 
         asked = requests.select(F.col("num1").alias("number")).distinct()
-        held = keys.read(version - 1).join(asked, "number", "left_semi").withColumnRenamed("updated_at", "arrived_at")
+        held = key_state.held(spark, keys, batch_id, asked).withColumnRenamed("updated_at", "arrived_at")
         answers = write(enrich.answer(updates, requests, initial=held), "answers")
         replies = write(answers.select("delivery_id", "value"), "replies")
         write(reports.audit_rows(updates, answers), "audit")
@@ -104,7 +107,7 @@ def start(
             write(replies.agg(F.count("value").alias("replies")), "sent")
         if stop is not None:
             raise failfast.JobStopped("update" if stop["side"] == UPDATE_SIDE else "request", stop, os.path.join(out_dir, "replies"))
-        keys.merge_updates(updates, version)
+        key_state.write_changes(key_state.latest_per_key(updates), keys, batch_id)
         offsets.write(dedup.highest_offsets(topic_rows, known), version)
 
     decoded = messages(topic, deliveries)
@@ -114,6 +117,12 @@ def start(
     return writer.start()
 
 
+def saved_state(spark: SparkSession, checkpoint_dir: str) -> tuple[DataFrame, DataFrame | None]:
+    """Key state and topic positions of a stopped job, as :func:`start` takes them for ``initial`` and ``seen``."""
+    offsets = dedup.SeenOffsets(spark, os.path.join(checkpoint_dir, OFFSETS)).before(None)
+    return key_state.held(spark, os.path.join(checkpoint_dir, KEYS)), offsets
+
+
 def source_name() -> F.Column:
     return F.when(F.col("side") == UPDATE_SIDE, "update").otherwise("request").alias("source")
 

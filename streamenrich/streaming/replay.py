@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich import session
-from streamenrich.operators.state_table import StateTable
 from streamenrich.plans import failfast
 from streamenrich.plans.ingest import spread
 from streamenrich.sources import landed, outputs
@@ -162,7 +161,7 @@ def processing_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Latest value per key, kept by a streaming job over the update topic."""
-    return StateTable(spark, replay_table(spark, folder, "topic_updates", tables.start_upsert_latest)).read()
+    return tables.latest_values(spark, replay_table(spark, folder, "topic_updates", tables.start_upsert_latest))
 
 
 def requests_per_minute_stream(spark: SparkSession, folder: str) -> DataFrame:

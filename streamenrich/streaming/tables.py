@@ -1,8 +1,8 @@
 """Streaming queries that keep result tables up to date per micro-batch.
 
 * :func:`start_upsert_latest` keeps the latest value per key from the update
-  topic: each micro-batch's changed keys go into a versioned state table, and
-  replays of a record change nothing.
+  topic with a streaming aggregation; each micro-batch appends the keys that it
+  changed, and replays of a record change nothing.
 * :func:`start_request_counts` counts deliveries and valid requests per
   minute with a streaming aggregation; each micro-batch's updated minutes
   are merged into a versioned result table.
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich import session
-from streamenrich.operators import decode, dedup, state_table
+from streamenrich.operators import decode, key_state
 from streamenrich.sources import outputs
 
 
@@ -43,25 +43,35 @@ def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 
 def start_upsert_latest(topic: DataFrame, table_root: str, checkpoint_dir: str, available_now: bool = True):
-    """Maintain ``number, guid, updated_at`` for every key of the update topic as a state table under ``table_root``."""
+    """Maintain the latest value of every key of the update topic under ``table_root``; read it with :func:`latest_values`.
+
+    Offsets rise with arrival inside a topic partition, so the last update of a
+    key there is the one of the highest offset, at its earliest arrival. Spark's
+    state store holds that one row per key and partition; replays don't change it.
+    """
     spark = session.prepare(topic.sparkSession)
-    table = state_table.StateTable(spark, table_root)
-    offsets = dedup.SeenOffsets(spark, os.path.join(checkpoint_dir, "offsets-seen"))
     updates = decode.decode_updates(topic).where(F.col("error").isNull())
-    updates = updates.select("kafka_partition", "kafka_offset", "arrived_at", "number", "guid")
+    last = F.max_by(F.struct("guid", "arrived_at", "kafka_offset"), F.struct("kafka_offset", -F.unix_micros("arrived_at")))
+    latest = updates.groupBy("number", "kafka_partition").agg(last.alias("last")).select("number", "kafka_partition", "last.*")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        batch = batch.persist()
-        known = offsets.before(version)
-        table.merge_updates(dedup.unseen(batch, known), version)
-        offsets.write(dedup.highest_offsets(batch, known), version)
-        batch.unpersist()
-
-    writer = updates.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+        outputs.publish_once(spark, batch.write.parquet, os.path.join(table_root, f"batch={batch_id}"))
+
+    writer = latest.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with session.shuffle_partitions(spark, None):
+        return writer.start()
+
+
+def latest_values(spark: SparkSession, table_root: str) -> DataFrame:
+    """``number, guid, updated_at`` of every key, from what :func:`start_upsert_latest` has written."""
+    if not outputs.exists(spark, table_root):
+        return spark.createDataFrame([], LATEST_DDL).select("number", "guid", F.col("arrived_at").alias("updated_at"))
+    rows = spark.read.schema(LATEST_DDL).parquet(table_root)
+    newest = F.max_by(F.struct("guid", "arrived_at", "kafka_offset"), "batch")
+    rows = rows.groupBy("number", "kafka_partition").agg(newest.alias("last")).select("number", "kafka_partition", "last.*")
+    return key_state.latest_per_key(rows).drop("updates")
 
 
 def start_request_counts(
@@ -109,6 +119,7 @@ def start_answer_totals(answers: DataFrame, table_root: str, checkpoint_dir: str
         return writer.start()
 
 
+LATEST_DDL = "number bigint, kafka_partition int, guid string, arrived_at timestamp, kafka_offset bigint, batch bigint"
 COUNTS_DDL = "minute timestamp, deliveries bigint, valid bigint"
 TOTALS_DDL = "replies bigint, hits bigint, misses bigint, null_hits bigint"
 

@@ -13,7 +13,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from streamenrich import schemas
-from streamenrich.operators import state_table
 from streamenrich.plans import enrich, ingest
 from streamenrich.plans import sum as sum_jobs
 from streamenrich.sources import landed
@@ -120,7 +119,7 @@ def test_keys_that_only_miss_keep_no_state(spark):
         os.path.join(work, "checkpoint"),
     )
     assert all(json.loads(v)["guid"] == "" for v in _stream_replies(spark, os.path.join(work, "out")).values())
-    assert state_table.StateTable(spark, os.path.join(work, "checkpoint", "keys")).read().count() == 0
+    assert enrich_stream.saved_state(spark, os.path.join(work, "checkpoint"))[0].count() == 0
 
 
 def test_strict_stream_answers_up_to_the_first_invalid_message(spark):
@@ -172,9 +171,8 @@ def test_upsert_stream_ignores_replays(spark):
     folder = os.path.join(work, "topic")
     for i, batch in enumerate(UPDATES):
         _land(spark, folder, batch, schemas.TOPIC_UPDATES, i)
-    query = stream_tables.start_upsert_latest(
-        _stream(spark, folder, "topic_updates"), os.path.join(work, "state"), os.path.join(work, "checkpoint")
-    )
-    query.awaitTermination()
-    table = state_table.StateTable(spark, os.path.join(work, "state")).read()
-    assert sorted((r["number"], r["guid"]) for r in table.collect()) == [(7, "g3"), (8, None)]
+        # A restart on the same checkpoint keeps the state.
+        topic = _stream(spark, folder, "topic_updates")
+        stream_tables.start_upsert_latest(topic, os.path.join(work, "state"), os.path.join(work, "checkpoint")).awaitTermination()
+    table = stream_tables.latest_values(spark, os.path.join(work, "state"))
+    assert sorted(tuple(r) for r in table.collect()) == [(7, "g3", at(8)), (8, None, at(6))]
