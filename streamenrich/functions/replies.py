@@ -1,6 +1,6 @@
-"""Reply texts of the two services.
+"""Reply texts of the two services, and update messages.
 
-Replies are compact JSON with a fixed key order and explicit nulls. Strings
+All are compact JSON with a fixed key order and explicit nulls. Strings
 are JSON-escaped with non-ASCII characters written as they are, so guid and
 corr_id text passes through unchanged.
 """
@@ -34,6 +34,11 @@ def sum_reply(corr_id: Column, result: Column) -> Column:
     )
 
 
+def update_message(number: Column, guid: Column) -> Column:
+    """``{"number":N,"guid":G}``."""
+    return F.to_json(F.struct(number.cast("bigint").alias("number"), guid.cast("string").alias("guid")), _KEEP_NULLS)
+
+
 def served_guid(matched: Column, guid: Column) -> Column:
     """The guid a reply carries: the stored one on a hit (null stays null), "" on a miss.
 

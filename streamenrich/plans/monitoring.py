@@ -8,11 +8,11 @@ data, so they stay one pass over any volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamenrich import session
-from streamenrich.operators import sketches
+from streamenrich.operators import ranks, sketches
 from streamenrich.plans import ingest
 
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
@@ -36,50 +36,45 @@ def _lag_us() -> F.Column:
     return F.unix_micros(F.col("arrived_at")) - F.unix_micros(F.col("produced_at"))
 
 
-def update_arrival_lag(spark: SparkSession, tables_dir: str, bucket_us: int = 1000) -> DataFrame:
-    """Hourly producer-to-consumer lag of valid updates: nearest-rank p50 and p99, max, late records.
-
-    Exact in two passes, so no task orders a whole hour: lags are first
-    counted per (hour, ``bucket_us`` bucket) with partial aggregation and a
-    running count over those buckets finds, per hour and percentile, the
-    bucket holding the target rank and the rank inside it; then only the
-    distinct lags of those buckets are ordered.
-    """
+def update_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly producer-to-consumer lag of valid updates: nearest-rank p50 and p99, max, late records."""
     (updates,) = _typed(spark, tables_dir, "update_arrival_lag")
     lags = updates.select(F.date_trunc("hour", "arrived_at").alias("hour"), _lag_us().alias("lag_us"))
-    lags = lags.withColumn("bucket", F.floor(F.col("lag_us") / F.lit(bucket_us)))
     per_hour = lags.groupBy("hour").agg(
         F.count(F.lit(1)).alias("records"),
         F.max("lag_us").alias("max_us"),
         F.count_if(F.col("lag_us") > F.lit(LATE_US)).alias("late_records"),
     )
-    buckets = lags.groupBy("hour", "bucket").agg(F.count(F.lit(1)).alias("n"))
-    upto = Window.partitionBy("hour").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-    buckets = buckets.withColumn("cum", F.sum("n").over(upto)).join(per_hour.select("hour", "records"), "hour")
-    # Nearest rank: the smallest lag with at least q of the hour's lags at or below it.
-    targets = None
-    for q in (0.5, 0.99):
-        k = F.greatest(F.lit(1), F.ceil(F.col("records") * F.lit(q)))
-        found = buckets.where((F.col("cum") >= k) & (F.col("cum") - F.col("n") < k)).select(
-            "hour", "bucket", F.lit(q).alias("q"), (k - (F.col("cum") - F.col("n"))).alias("rank_in_bucket")
-        )
-        targets = found if targets is None else targets.unionByName(found)
-    # Two buckets per hour at most: the broadcast side is bounded by the number of hours.
-    # A bucket holds at most ``bucket_us`` distinct lags, however many rows share them.
-    inside = lags.groupBy("hour", "bucket", "lag_us").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(targets), ["hour", "bucket"])
-    order = Window.partitionBy("hour", "q").orderBy("lag_us").rowsBetween(Window.unboundedPreceding, 0)
-    picked = (
-        inside.withColumn("cum", F.sum("n").over(order))
-        .where((F.col("cum") >= F.col("rank_in_bucket")) & (F.col("cum") - F.col("n") < F.col("rank_in_bucket")))
-        .groupBy("hour")
-        .agg(
-            F.max(F.when(F.col("q") == 0.5, F.col("lag_us"))).alias("p50_us"),
-            F.max(F.when(F.col("q") == 0.99, F.col("lag_us"))).alias("p99_us"),
-        )
-    )
+    picked = ranks.nearest_ranks(lags, "hour", "lag_us", {"p50_us": 0.5, "p99_us": 0.99})
     return per_hour.join(picked, "hour").select("hour", "records", "p50_us", "p99_us", "max_us", "late_records")
 
 
+def client_time(text: Column) -> Column:
+    """The instant that a client's free text names in one of three forms (UTC), else null."""
+    date = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    clock = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+    dated = text.rlike(rf"\A{date}(?:T{clock}\.[0-9]{{3}}Z| {clock})\z")
+    millis = text.rlike(r"\A[0-9]{13}\z")
+    return F.when(dated, text.try_cast("timestamp")).when(millis, F.timestamp_millis(text.try_cast("bigint")))
+
+
+def request_queue_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly time between the client's own timestamp and delivery of valid requests, to see the queue back up."""
+    session.prepare(spark)
+    path = ingest.ingest_requests(spark, tables_dir, session.work_dir(spark, "request_queue_delay"))
+    requests = ingest.valid_rows(spark, path, ["arrived_at", "timestamp"])
+    delay = F.unix_micros("arrived_at") - F.unix_micros(client_time(F.col("timestamp")))
+    delays = requests.select(F.date_trunc("hour", "arrived_at").alias("hour"), delay.alias("delay_us"))
+    per_hour = delays.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count("delay_us").alias("dated"),
+        F.max("delay_us").alias("max_us"),
+        F.count_if(F.col("delay_us") > F.lit(LATE_US)).alias("stale"),
+    )
+    picked = ranks.nearest_ranks(delays, "hour", "delay_us", {"p50_us": 0.5, "p99_us": 0.99})
+    return per_hour.join(picked, "hour", "left").select("hour", "requests", "dated", "p50_us", "p99_us", "max_us", "stale")
+
+
 def lag_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles of delivery lag over the whole topic, from one KLL sketch."""
     (updates,) = _typed(spark, tables_dir, "lag_quantiles_approx")

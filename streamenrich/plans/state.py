@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamenrich import schemas, session
+from streamenrich.functions import replies
 from streamenrich.operators import key_state, sequence
 from streamenrich.plans import ingest
 from streamenrich.sources import landed
@@ -45,6 +46,13 @@ def state_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return session.written(merged, "key-state")
 
 
+def state_topic_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole key state as records of a new update topic, from which a fresh start needs nothing else."""
+    number = F.col("number")
+    records = state_table_upsert(spark, tables_dir).select(number.cast("string").alias("record_key"), replies.update_message(number, F.col("guid")).alias("value"))
+    return session.written(records, "rebuilt-topic")
+
+
 def state_as_of(spark: SparkSession, tables_dir: str, instant: datetime = AS_OF) -> DataFrame:
     """The value each key held at ``instant``, starting from the saved snapshot."""
     _, updates = _updates(spark, tables_dir, "state_as_of")

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from streamenrich import session
 from streamenrich.functions import arithmetic, replies
+from streamenrich.operators import decode
 from streamenrich.plans import failfast, ingest
+from streamenrich.sources import landed
 
 ORDER = ["arrived_at", "delivery_id"]
 
@@ -69,6 +71,21 @@ def sum_job_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(run_batch(spark, tables_dir, session.work_dir(spark, "sum_job_batch")))
 
 
+def service_upgrade_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries of the adding service whose outcome would change if the enrich service answered them."""
+    session.prepare(spark)
+    old = decode.decode_sum_requests(ingest.spread(landed.sum_deliveries(spark, tables_dir))).select(
+        "delivery_id", "body", F.col("error").alias("old_error"), arithmetic.sum_int32(F.col("num1"), F.col("num2")).alias("old_result")
+    )
+    both = decode.decode_requests(old).select(
+        "delivery_id", "old_error", F.col("error").alias("new_error"), "old_result", arithmetic.sum_int64(F.col("num1"), F.col("num2")).alias("new_result")
+    )
+    # Written first: a filter on decoded columns would otherwise decode every body again.
+    both = session.written(both, "judged-twice")
+    one_accepts = F.col("old_error").isNull() != F.col("new_error").isNull()
+    return both.where(one_accepts | (F.col("old_result") != F.col("new_result")))
+
+
 def sum_job_fail_fast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The replies the adding service publishes before it stops at the first invalid delivery."""
     try:

@@ -20,12 +20,13 @@ validity), ``quarantine`` (invalid messages with their error kind), ``answers``
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich import session
-from streamenrich.operators import decode, dedup, key_state
+from streamenrich.operators import decode, dedup, key_state, ranks
 from streamenrich.plans import enrich, failfast, reports
 from streamenrich.sources import outputs, queue
 
@@ -57,6 +58,7 @@ def start(
     seen: DataFrame | None = None,
     fail_fast: bool = False,
     reply_queue: dict | None = None,
+    delays: bool = False,
 ):
     """Start the streaming enrich job over streams of landed rows; returns its ``StreamingQuery``.
 
@@ -67,6 +69,8 @@ def start(
     with an error that names it. ``reply_queue`` holds connection options of
     :func:`streamenrich.sources.queue.publish`; replies are then also sent there,
     again if the job fails between sending a micro-batch and noting it as sent.
+    With ``delays`` the job also records how long each micro-batch's requests
+    waited for their replies (:func:`reply_delays`).
     """
     spark = session.prepare(topic.sparkSession)
     keys = os.path.join(checkpoint_dir, KEYS)
@@ -101,6 +105,8 @@ def start(
         held = key_state.held(spark, keys, batch_id, asked).withColumnRenamed("updated_at", "arrived_at")
         answers = write(enrich.answer(updates, requests, initial=held), "answers")
         replies = write(answers.select("delivery_id", "value"), "replies")
+        if delays:
+            write(reply_delays(answers, datetime.now(timezone.utc)), "delays")
         write(reports.audit_rows(updates, answers), "audit")
         if reply_queue is not None and not outputs.exists(spark, os.path.join(out_dir, "sent", f"batch={batch_id}")):
             queue.publish(replies, **reply_queue)
@@ -117,6 +123,25 @@ def start(
     return writer.start()
 
 
+def reply_delays(answers: DataFrame, written_at: datetime) -> DataFrame:
+    """One row on the time from arrival to ``written_at`` of a micro-batch's answers; none if there are no answers."""
+    delay = F.unix_micros(F.lit(written_at)) - F.unix_micros("arrived_at")
+    rows = answers.select("arrived_at", delay.alias("delay_us"), F.lit(0).alias("batch"))
+    totals = rows.groupBy("batch").agg(
+        F.count(F.lit(1)).alias("replies"),
+        F.min("arrived_at").alias("first_arrived_at"),
+        F.max("arrived_at").alias("last_arrived_at"),
+        F.min("delay_us").alias("min_delay_us"),
+        F.max("delay_us").alias("max_delay_us"),
+    )
+    # Buckets of a second: a day has few of them, and each few distinct delays.
+    both = totals.join(ranks.nearest_ranks(rows, "batch", "delay_us", {"p50_delay_us": 0.5}, bucket=1_000_000), "batch")
+    return both.select(
+        F.to_date("first_arrived_at").alias("batch_day"), "replies", "first_arrived_at", "last_arrived_at",
+        F.lit(written_at).alias("written_at"), "min_delay_us", "p50_delay_us", "max_delay_us",
+    )
+
+
 def saved_state(spark: SparkSession, checkpoint_dir: str) -> tuple[DataFrame, DataFrame | None]:
     """Key state and topic positions of a stopped job, as :func:`start` takes them for ``initial`` and ``seen``."""
     offsets = dedup.SeenOffsets(spark, os.path.join(checkpoint_dir, OFFSETS)).before(None)

@@ -18,29 +18,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich import session
-from streamenrich.plans import failfast
+from streamenrich.plans import enrich as enrich_batch, failfast
 from streamenrich.plans.ingest import spread
 from streamenrich.sources import landed, outputs
 from streamenrich.streaming import enrich, sum as sum_stream, tables
 
 BY_DAY = "date_format(arrived_at, 'yyyy-MM-dd')"
 # A single stop at this instant, with all that arrived before it in the first window.
-ONE_STOP = "if(arrived_at < timestamp'2026-03-05 00:00:00', 'before', 'from')"
+STOP = "arrived_at < timestamp'2026-03-05 00:00:00'"
+ONE_STOP = f"if({STOP}, 'before', 'from')"
 
 EMPTY = {
     "replies": "delivery_id bigint, value string",
     "audit": "kind string, arrived_at timestamp, delivery_id bigint, kafka_partition int, kafka_offset bigint, number bigint, corr_id string, guid string",
+    "delays": "batch_day date, replies bigint, first_arrived_at timestamp, last_arrived_at timestamp, written_at timestamp, min_delay_us bigint, p50_delay_us bigint, max_delay_us bigint",
     "metrics": "batch_day date, rows bigint, replies bigint, duration_ms bigint",
 }
 
 
-def windows(spark: SparkSession, folder: str, names: list[str], work: str, window: str = BY_DAY) -> Iterator[str]:
-    """Land one window of every table under ``work`` at each step, in order of the windows' names."""
+def windows(spark: SparkSession, folder: str, names: list[str], work: str, window: str = BY_DAY, only: str | None = None) -> Iterator[str]:
+    """Land one window of every table under ``work`` at each step, in order of the windows' names; with ``only``, just that one."""
     staged, landing = os.path.join(work, "staged"), os.path.join(work, "landing")
     for name in names:
         rows = spread(landed.read_table(spark, folder, name)).withColumn("window", F.expr(window))
         rows.write.partitionBy("window").parquet(os.path.join(staged, name))
     for one in sorted({one for name in names for one in outputs.folders(spark, os.path.join(staged, name))}):
+        if only not in (None, one.removeprefix("window=")):
+            continue
         for name in names:
             outputs.move(spark, os.path.join(staged, name, one), os.path.join(landing, name, one.removeprefix("window=")))
         yield one
@@ -58,13 +62,16 @@ def batches(spark: SparkSession, work: str, kind: str) -> DataFrame:
     return spark.read.parquet(os.path.join(work, "out", kind, "batch=*"))
 
 
-def replay_enrich(spark: SparkSession, folder: str, window: str = BY_DAY, after: Callable[[str], None] | None = None) -> str:
-    """Run the enrich job over all windows, calling ``after`` with the work folder at the end of each; return that folder."""
+def replay_enrich(spark: SparkSession, folder: str, window: str = BY_DAY, after: Callable[[str], None] | None = None, only: str | None = None, **options) -> str:
+    """Run the enrich job over the windows, calling ``after`` with the work folder at the end of each; return that folder.
+
+    ``options`` are those of :func:`streamenrich.streaming.enrich.start`.
+    """
     session.prepare(spark)
     work = session.work_dir(spark, "enrich-replay")
-    for _ in windows(spark, folder, ["topic_updates", "request_deliveries"], work, window):
+    for _ in windows(spark, folder, ["topic_updates", "request_deliveries"], work, window, only):
         topic, deliveries = stream(spark, work, "topic_updates"), stream(spark, work, "request_deliveries")
-        enrich.run_until_done(spark, topic, deliveries, os.path.join(work, "out"), os.path.join(work, "checkpoint"))
+        enrich.run_until_done(spark, topic, deliveries, os.path.join(work, "out"), os.path.join(work, "checkpoint"), **options)
         if after:
             after(work)
     return work
@@ -101,6 +108,30 @@ def resume_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     return batches(spark, replay_enrich(spark, folder, ONE_STOP), "replies")
 
 
+def reply_latency_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Time from a request's arrival to the writing of its reply, per micro-batch of the streaming enrich job."""
+    return batches(spark, replay_enrich(spark, folder, delays=True), "delays")
+
+
+def stream_state_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The key state of the streaming enrich job, stopped midway, as a snapshot for a job without its checkpoint."""
+    work = replay_enrich(spark, folder, ONE_STOP, only="before")
+    held, _ = enrich.saved_state(spark, os.path.join(work, "checkpoint"))
+    return session.written(held.withColumnRenamed("updated_at", "saved_at"), "exported-state")
+
+
+def enrich_stream_warm_start(spark: SparkSession, folder: str) -> DataFrame:
+    """Replies of a batch run over the retained history and of the streaming job that takes over from its key state."""
+    session.prepare(spark)
+    history = session.work_dir(spark, "enrich-history")
+    topic, deliveries = (landed.read_table(spark, folder, name).where(STOP) for name in ("topic_updates", "request_deliveries"))
+    snapshot = landed.state_snapshot(spark, folder).withColumnRenamed("saved_at", "updated_at")
+    enrich_batch.run_part(spark, topic, deliveries, history, initial=snapshot)
+    state, offsets, replies = (spark.read.parquet(os.path.join(history, name)) for name in ("state", "offsets", "replies"))
+    work = replay_enrich(spark, folder, ONE_STOP, only="from", initial=state, seen=offsets)
+    return replies.unionByName(batches(spark, work, "replies"))
+
+
 def audit_trail_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Updates, searches and responses as the streaming enrich job logs them."""
     return batches(spark, replay_enrich(spark, folder), "audit")
