@@ -1,9 +1,10 @@
 """Best-fit packing of documents into training sequences of several permitted lengths.
 
 Pieces are placed from the longest to the shortest, each into the open bin
-with the least room that takes it. Where none does, a bin opens of the size
-that costs least for each token it can still get. In the end every bin
-shrinks to the smallest permitted length that holds its contents.
+with the least room that takes it. Where none does, a bin opens. For every
+permitted length it is tried out how far the pieces that are left would fill
+it, and the length with the least cost for each token opens. In the end every
+bin shrinks to the smallest permitted length that holds its contents.
 Pieces are dealt evenly to packing groups of bounded size by a hash, so groups
 pack side by side and a repeated task packs the same way.
 """
@@ -11,7 +12,7 @@ pack side by side and a repeated task packs the same way.
 from __future__ import annotations
 
 import base64
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,10 @@ from pyspark.sql import functions as F
 from streamenrich.llm.bpe import PIECES
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
-SEQUENCE_COST = 64  # tokens that opening a sequence of any length is worth
+# What training on a sequence costs, in tokens: a fixed part, one for each token, and
+# attention, which grows with the square and equals the rest at ATTENTION_LENGTH.
+SEQUENCE_COST = 64
+ATTENTION_LENGTH = 24_576
 GROUP_ROWS = 20_000
 
 
@@ -42,28 +46,40 @@ def token_count(text: Column, ranks: str) -> Column:
     return count(text)
 
 
+def cost(length: int) -> float:
+    """What a sequence of ``length`` tokens costs to train on, full or not."""
+    return SEQUENCE_COST + length + length * length / ATTENTION_LENGTH
+
+
+def filled(room: int, ascending: list[int], left: int) -> int:
+    """Tokens that best fit puts into ``room`` from the ``left`` shortest pieces, longest first."""
+    free = room
+    while free and (left := bisect_right(ascending, free, 0, left)) and ascending[left - 1]:
+        left -= 1
+        free -= ascending[left]
+    return room - free
+
+
 def pack(lengths: np.ndarray, permitted: tuple[int, ...] = SEQUENCE_LENGTHS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For pieces no longer than the largest permitted length: bin, start within it, and the bin's length."""
     order = np.argsort(-lengths, kind="stable")
-    rest = int(lengths.sum())
+    ascending = np.sort(lengths).tolist()
     bins, starts = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     used: list[int] = []
-    size: list[int] = []
     room: list[tuple[int, int]] = []  # free tokens and bin, ascending
-    for piece in order.tolist():
+    for placed, piece in enumerate(order.tolist(), 1):
         length = int(lengths[piece])
         at = bisect_left(room, (length, -1))
         if at < len(room):
             free, chosen = room.pop(at)
         else:
             fitting = [one for one in permitted if one >= length]
-            free = min(fitting, key=lambda one: ((one + SEQUENCE_COST) / max(1, min(one, rest)), one))
+            left = len(ascending) - placed
+            free = min(fitting, key=lambda one: (cost(one) / max(1, length + filled(one - length, ascending, left)), one))
             chosen = len(used)
             used.append(0)
-            size.append(free)
         bins[piece], starts[piece] = chosen, used[chosen]
         used[chosen] += length
-        rest -= length
         if free > length:
             insort(room, (free - length, chosen))
     final = np.array(permitted)[np.searchsorted(permitted, used)] if used else np.zeros(0, np.int64)

@@ -43,3 +43,21 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     gone = dropped.select(F.col("doc_id").alias("_gone_id"), F.col("text_key").alias("_gone_key")).distinct().hint("merge")
     same = docs["doc_id"].eqNullSafe(gone["_gone_id"]) & (text_key(docs["text"]) == gone["_gone_key"])
     return docs.join(gone, same, "left_anti")
+
+
+def kept_once(docs: DataFrame, found: DataFrame, kept: Column, name: str) -> DataFrame:
+    """``docs`` without the rows that ``found`` (doc_id, text_key, one row per document) doesn't keep, and each kept one once.
+
+    Rows that repeat both id and text, such as those of a file delivered twice,
+    are one document; which of them stays is open where other columns differ.
+    """
+    rows = found.groupBy("doc_id", "text_key").agg(F.max(kept).alias("kept"), F.count("*").alias("rows"))
+    rows = stored(rows.filter("not kept or rows > 1"), name)
+    others, repeated = without(docs, rows), rows.filter("kept")
+    if repeated.isEmpty():
+        return others
+    repeated = repeated.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).hint("merge")
+    keyed = docs.withColumn("_text_key", text_key(docs["text"]))
+    same = keyed["doc_id"].eqNullSafe(repeated["_id"]) & (keyed["_text_key"] == repeated["_key"])
+    once = keyed.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_text_key"])
+    return others.unionByName(once.drop("_text_key"))

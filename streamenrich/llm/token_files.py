@@ -34,7 +34,6 @@ from streamenrich.llm.word_cache import WordCache
 FRAME_END = "\nframe.\n"
 FRAME_IDS = 1 << 19
 FILE_TEXT_BYTES = 32 << 20
-MAX_WORDS = 60_000  # more cost memory and save no time: the library is fast on rare words
 NULL_ID = np.uint64(1 << 63)
 
 
@@ -69,7 +68,7 @@ def library_encoder(definition: str) -> WordCache:
         starts = (4 * np.flatnonzero(begins[np.frombuffer(ids, "<u4")])).tolist()
         return [ids[start:end] for start, end in zip(starts, [*starts[1:], len(ids)])]
 
-    return WordCache(encode_all, added, encode_words, MAX_WORDS)
+    return WordCache(encode_all, added, encode_words)
 
 
 def frame(doc_ids: list[int | None], ids: list[bytes]) -> bytes:

@@ -81,6 +81,34 @@ def test_packing_wastes_little_and_overlaps_nothing():
     assert lengths.sum() > 0.98 * capacity
 
 
+def _least_cost(lengths, sums=()):
+    """The cheapest way to share out the pieces, by trying all."""
+    if not lengths:
+        return sum(packing.cost(min(size for size in packing.SEQUENCE_LENGTHS if size >= used)) for used in sums)
+    first, rest = lengths[0], lengths[1:]
+    ways = [(*sums[:i], sums[i] + first, *sums[i + 1 :]) for i in range(len(sums)) if sums[i] + first <= packing.SEQUENCE_LENGTHS[-1]]
+    return min(_least_cost(rest, way) for way in [*ways, (*sums, first)])
+
+
+def test_packing_is_near_the_least_cost():
+    rng = np.random.default_rng(5)
+    ratios = []
+    for _ in range(60):
+        lengths = rng.integers(1, 3_000, 6)
+        bins, _, sizes = packing.pack(lengths)
+        ratios.append(sum(map(packing.cost, dict(zip(bins.tolist(), sizes.tolist())).values())) / _least_cost(lengths.tolist()))
+    assert min(ratios) > 0.9999 and np.mean(ratios) < 1.05 and max(ratios) < 1.3
+
+
+def test_packing_opens_the_size_that_pieces_fill():
+    sizes = lambda lengths: set(packing.pack(np.array(lengths))[2].tolist())
+    assert sizes([1_000] * 500) == {1024}
+    assert sizes([1_500, 540] * 200) == {2048}
+    assert 8192 in sizes([1_150] * 700)  # seven fill it; fewer would leave much of a shorter one empty
+    mixed = np.random.default_rng(1).lognormal(6, 1.2, 5_000).astype(int).clip(1, 8192)
+    assert sizes(mixed) >= {1024, 2048, 4096, 8192}
+
+
 def test_packing_covers_every_token(spark):
     rows = [(1, 0, 20_000), (1, 0, 20_000), (2, 1, 0), (3, 2, None), (None, 3, 8192), (4, 4, 8193), (2**60, 5, 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text_key long, n_tokens long").withColumn("group", F.lit("clash"))
@@ -156,3 +184,17 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark, data_root, tables)
     assert docs.filter("text is null or text = ''").isEmpty()
     packed = corpus_pipeline.pack_sequences(spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_documents_delivered_twice_stay_once(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).withColumn("rows", F.lit("clash"))
+    nameless = docs.limit(1).select(*(F.lit(None).cast("long").alias(c) if c == "doc_id" else F.lit("text of no id").alias(c) if c == "text" else c for c in docs.columns))
+    once = docs.union(nameless)
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("exact copies", "near copies"):
+        want = corpus_pipeline.stored(stages[name](spark, once, folder), "pipeline-test")
+        got = corpus_pipeline.stored(stages[name](spark, once.union(once), folder), "pipeline-test")
+        assert got.columns == docs.columns
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+        assert stages[name](spark, docs.limit(0), folder).count() == 0
