@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamenrich.llm import exact_dedup, language, personal_data, queries, simhash
-from streamenrich.llm.tables import read, stored, text_key, whole_text, without
+from streamenrich.llm.tables import kept_once, read, stored, text_key, whole_text, without
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -22,14 +22,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents with equal texts, keep the one with the largest id."""
     found = exact_dedup.duplicates(docs, F.expr(queries.NEW_BATCH))
-    return without(docs, stored(found.filter("not kept").select("doc_id", "text_key"), "exact-copies"))
+    return kept_once(docs, found, F.col("kept"), "exact-copies")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicate documents, keep the one with the smallest id."""
     found = simhash.near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BITS)
-    copies = found.filter(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return without(docs, stored(copies.select("doc_id", "text_key"), "near-copies"))
+    return kept_once(docs, found, F.col("doc_id").eqNullSafe(F.col("component_id")), "near-copies")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
