@@ -55,3 +55,13 @@ def test_pairs_count_once_for_each_document(spark, corpus):
         words = text.lower().replace(".", "").split()
         counts[toxic].update(set(zip([None, *words], words)))
     assert sorted((row.toxic, row.ordinary) for row in found) == sorted((counts[True][pair], counts[False][pair]) for pair in counts[True] | counts[False])
+
+
+def test_expressions_beyond_the_model_count_as_well(spark, corpus, monkeypatch):
+    docs = spark.createDataFrame([row[:2] for row in [*corpus, *corpus[:30], (-1, None), (-2, "!")]], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, toxic) for i, _, toxic in corpus if i % 4], "doc_id long, toxic int")
+    whole = sorted(map(tuple, toxicity.scored(docs, labels).collect()))
+    monkeypatch.setattr(toxicity, "MAX_EXPRESSIONS", 2)
+    divided = sorted(map(tuple, toxicity.scored(docs, labels).collect()))
+    assert [row[0] for row in divided] == [row[0] for row in whole]
+    assert [row[1] for row in divided] == pytest.approx([row[1] for row in whole], abs=1e-6)
