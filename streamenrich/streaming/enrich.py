@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from streamenrich import session
 from streamenrich.operators import decode, dedup, key_state, ranks
-from streamenrich.plans import enrich, failfast, reports
+from streamenrich.plans import enrich, failfast, ingest, reports
 from streamenrich.sources import outputs, queue
 
 UPDATE_SIDE, REQUEST_SIDE = 0, 1
@@ -43,8 +43,8 @@ def messages(topic: DataFrame, deliveries: DataFrame) -> DataFrame:
         payload = F.when(invalid, F.col(raw)).alias("payload")
         return rows.select(F.lit(side).alias("side"), (~invalid).alias("valid"), "error", payload, "arrived_at", *columns)
 
-    updates = typed(decode.decode_updates(topic), UPDATE_SIDE, "value", "kafka_partition", "kafka_offset", "number", "guid")
-    requests = typed(decode.decode_requests(deliveries), REQUEST_SIDE, "body", "delivery_id", "redelivered", "num1", "num2", "corr_id")
+    updates = typed(decode.decode_updates(ingest.dealt(topic)), UPDATE_SIDE, "value", "kafka_partition", "kafka_offset", "number", "guid")
+    requests = typed(decode.decode_requests(ingest.dealt(deliveries)), REQUEST_SIDE, "body", "delivery_id", "redelivered", "num1", "num2", "corr_id")
     return updates.unionByName(requests, allowMissingColumns=True)
 
 

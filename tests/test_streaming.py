@@ -106,6 +106,18 @@ def test_enrich_stream_equals_batch_across_a_restart(spark):
     assert sorted(r["error"] for r in quarantine) == ["malformed", "malformed"]
 
 
+def test_messages_of_one_file_are_decoded_by_many_tasks(spark):
+    work = tempfile.mkdtemp(prefix="enrich-one-file-")
+    topic_dir, req_dir = os.path.join(work, "topic"), os.path.join(work, "requests")
+    _land(spark, topic_dir, [update(0, i, i, i, "g") for i in range(100)], schemas.TOPIC_UPDATES, 0)
+    _land(spark, req_dir, [request(i, i, i, 1, "x") for i in range(100)], schemas.REQUEST_DELIVERIES, 0)
+    topic, deliveries = _stream(spark, topic_dir, "topic_updates"), _stream(spark, req_dir, "request_deliveries")
+    enrich_stream.run_until_done(spark, topic, deliveries, os.path.join(work, "out"), os.path.join(work, "checkpoint"))
+    for folder in ("out/messages/batch=0/side=0", "out/messages/batch=0/side=1"):
+        files = spark.read.parquet(os.path.join(work, folder)).inputFiles()
+        assert len(files) == spark.sparkContext.defaultParallelism, folder
+
+
 def test_keys_that_only_miss_keep_no_state(spark):
     work = tempfile.mkdtemp(prefix="enrich-miss-")
     topic_dir, req_dir = os.path.join(work, "topic"), os.path.join(work, "requests")
