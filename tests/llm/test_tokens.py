@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -76,6 +77,19 @@ def test_empty_table(spark, definition):
     assert token_files.checksums(spark, path).count() == 0
 
 
+def test_a_worker_keeps_one_codec(spark, definition):
+    docs = spark.range(0, 400, 1, 40).select(F.concat(F.lit("word "), F.col("id").cast("string")).alias("text"))
+    assert docs.select(F.length(bpe.encoded(F.col("text"), definition)).alias("n")).filter("n > 0").count() == 400
+
+    def codecs(batches):
+        import gc
+
+        for _ in batches:
+            yield pd.DataFrame({"n": [sum(type(thing).__name__ == "BytePairCodec" for thing in gc.get_objects())]})
+
+    assert max(row.n for row in spark.range(0, 40, 1, 40).mapInPandas(codecs, "n int").collect()) == 1
+
+
 def test_round_trip_over_a_table(spark, data_root):
     got = queries.bpe_round_trip(spark, os.path.join(data_root, "odd"))
     docs = spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet"))
