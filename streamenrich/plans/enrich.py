@@ -220,8 +220,8 @@ def run_part(
         initial = spark.read.parquet(os.path.join(previous, "state"))
     elif initial is None:
         initial = spark.createDataFrame([], schemas.STATE)
-    up = ingest.write_partitioned(ingest.typed_updates(dedup.unseen(topic, seen)), os.path.join(out_dir, "updates"))
-    rq = ingest.write_partitioned(ingest.decoded_requests(deliveries), os.path.join(out_dir, "requests"))
+    up = ingest.write_partitioned(ingest.typed_updates(ingest.dealt(dedup.unseen(topic, seen))), os.path.join(out_dir, "updates"))
+    rq = ingest.write_partitioned(ingest.decoded_requests(ingest.dealt(deliveries)), os.path.join(out_dir, "requests"))
     updates = ingest.valid_rows(spark, up, UPDATE_COLUMNS)
     requests = ingest.valid_rows(spark, rq, REQUEST_COLUMNS)
 

@@ -113,7 +113,8 @@ def test_messages_of_one_file_are_decoded_by_many_tasks(spark):
     _land(spark, req_dir, [request(i, i, i, 1, "x") for i in range(100)], schemas.REQUEST_DELIVERIES, 0)
     topic, deliveries = _stream(spark, topic_dir, "topic_updates"), _stream(spark, req_dir, "request_deliveries")
     enrich_stream.run_until_done(spark, topic, deliveries, os.path.join(work, "out"), os.path.join(work, "checkpoint"))
-    for folder in ("out/messages/batch=0/side=0", "out/messages/batch=0/side=1"):
+    enrich.run_part(spark, spark.read.parquet(f"{topic_dir}/*"), spark.read.parquet(f"{req_dir}/*"), os.path.join(work, "part"))
+    for folder in ("out/messages/batch=0/side=0", "out/messages/batch=0/side=1", "part/updates", "part/requests"):
         files = spark.read.parquet(os.path.join(work, folder)).inputFiles()
         assert len(files) == spark.sparkContext.defaultParallelism, folder
 
