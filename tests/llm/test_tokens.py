@@ -7,12 +7,13 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from streamenrich import session
-from streamenrich.llm import bpe, queries, simple8b, token_files
+from streamenrich.llm import bpe, queries, simple8b, token_files, word_cache
 
 # Made-up texts with odd white space, scripts, controls and very long runs.
 TEXTS = [
@@ -39,6 +40,33 @@ def test_ids_equal_the_library(definition, library, encoder):
         assert np.frombuffer(codec.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text[:40]
 
 
+@pytest.mark.parametrize("slice_bytes", [50, 1 << 20])
+def test_ids_of_many_texts_equal_the_library(definition, library, monkeypatch, slice_bytes):
+    # Made-up texts: parts that could join wrongly, also from one text to the next.
+    monkeypatch.setattr(word_cache, "SLICE_BYTES", slice_bytes)
+    rng = np.random.default_rng(5)
+    parts = [*"abzé1٣ \n\t\r\x1c\x85\xa0\u3000.,!'’«漢あ😀-<", " ", " ", "\n", "'s", " the", " of.", "don't", "\n\n", "<|endoftext|>"]
+    texts = ["".join(rng.choice(parts[: len(parts) - i % 2], rng.integers(0, 30))) for i in range(3_000)]
+    want = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+    for encoder in bpe.BytePairCodec(definition).words, token_files.library_encoder(definition):
+        got = [ids for part in encoder.encoded(pa.array(["other", *texts])[1:]) for ids in part.to_pylist()]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == want
+        assert list(encoder.encoded(pa.array([], pa.string()))) == []
+
+
+def test_a_repeated_part_is_encoded_once():
+    asked = []
+
+    def encode_all(texts):
+        asked.extend(texts)
+        return [np.arange(len(text), dtype="<u4").tobytes() for text in texts]
+
+    words = word_cache.WordCache(encode_all)
+    for _ in range(2):
+        assert sum(map(len, words.encoded(pa.array(["one word!! one", "a word?? a\n\nword!! one"])))) == 2
+    assert sorted(asked) == sorted([" a\n", "\nword", " one", " word", "!!", "??", "a", "one"])
+
+
 def test_decoding_equals_the_library(definition, library):
     codec = bpe.BytePairCodec(definition)
     rng = np.random.default_rng(3)
