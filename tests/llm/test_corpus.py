@@ -44,6 +44,23 @@ def test_few_vectors_are_all_neighbours(spark):
     assert [tuple(r)[:3] for r in got] == [w[:3] for w in _exact(vectors, vectors, range(5), 20)]
 
 
+def test_repeated_rows_take_no_neighbours_place(spark):
+    rng = np.random.default_rng(5)
+    vectors = {i: (1 + rng.standard_normal(6) / 1000).tolist() for i in range(60)}  # all in one bucket
+    once, thrice = (
+        neighbours.nearest(spark.createDataFrame([*vectors.items()] * times, "vec_id long, embedding array<double>"), F.col("vec_id") < 5, 20, probed=81)
+        for times in (1, 3)
+    )
+    got = once.orderBy("query_id", "rank").collect()
+    assert len(got) == 5 * 20
+    assert thrice.orderBy("query_id", "rank").collect() == got
+
+
+def test_larger_tables_visit_fewer_buckets():
+    counts = [neighbours.probe_count(rows) for rows in (0, 500, 10_000, 50_000, 10**9)]
+    assert counts == sorted(counts, reverse=True) and counts[0] == 81 and counts[-1] < 50
+
+
 def test_one_long_vector_hides_no_neighbours(spark):
     rng = np.random.default_rng(4)
     vectors = {i: (v / np.linalg.norm(v)).tolist() for i, v in enumerate(rng.standard_normal((2_000, 16)))}
